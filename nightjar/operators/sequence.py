@@ -36,7 +36,7 @@ def attach_previous(
 ) -> DataFrame:
     """Add struct column ``out`` holding ``values`` of the previous row of the same key
     in ``order`` (null for a key's first row). ``bucket`` must be non-decreasing in
-    ``order`` (a time bucket of the first order column). Keys must be non-null."""
+    ``order`` (a time bucket of the first order column). A null key is a key of its own."""
     keys, order = list(keys), list(order)
     vals = F.struct(*[F.col(v) for v in values])
     df = df.withColumn(BUCKET, bucket)
@@ -44,10 +44,21 @@ def attach_previous(
     df = df.withColumn("_local_prev", F.lag(vals).over(local))
     tails = df.groupBy(*keys, BUCKET).agg(F.max_by(vals, F.struct(*order)).alias("_tail"))
     tails = tails.withColumn("_carry", F.lag("_tail").over(Window.partitionBy(*keys).orderBy(BUCKET)))
-    df = df.join(tails.select(*keys, BUCKET, "_carry"), on=[*keys, BUCKET], how="left")
+    df = _join_null_safe(df, tails.select(*keys, BUCKET, "_carry"), [*keys, BUCKET])
     return df.withColumn(out, F.coalesce("_local_prev", "_carry")).drop("_local_prev", "_carry", BUCKET)
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join on ``on`` where null equals null; the right key columns are dropped."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on],
+                     *[c for c in right.columns if c not in on])
+    cond = None
+    for c in on:
+        term = left[c].eqNullSafe(r[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(r, cond, "left").drop(*[f"_r_{c}" for c in on])
+
+
 def sessionize(
     df: DataFrame,
     keys: Sequence[str],
@@ -69,7 +80,7 @@ def sessionize(
     marks = df.groupBy(*keys, BUCKET).agg(F.max("_start").alias("_bucket_start"))
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     marks = marks.withColumn("_carry", F.max("_bucket_start").over(earlier))
-    df = df.join(marks.select(*keys, BUCKET, "_carry"), on=[*keys, BUCKET], how="left")
+    df = _join_null_safe(df, marks.select(*keys, BUCKET, "_carry"), [*keys, BUCKET])
     return df.withColumn(out, F.coalesce("_local_start", "_carry")).drop("_start", "_local_start", "_carry", BUCKET)
 
 
