@@ -66,14 +66,17 @@ def sessionize(
     gap_s: int,
     bucket_s: int,
     out: str = "session_start",
+    gap_us: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = start time of the row's session: rows of one key sorted by time,
-    where a gap of more than ``gap_s`` seconds starts a new session (exactly ``gap_s``
-    joins). Equivalent to ``session_window`` but without sorting a hot key in one task."""
+    where a gap of more than ``gap_s`` seconds (or ``gap_us`` microseconds) starts a new
+    session (exactly the gap joins). Equivalent to ``session_window`` but without
+    sorting a hot key in one task."""
     keys = list(keys)
+    gap_limit = gap_us if gap_us is not None else gap_s * 1_000_000
     df = attach_previous(df, keys, [time_col], [time_col], time_bucket(time_col, bucket_s), out="_p")
     gap = micros(time_col) - micros(F.col("_p")[time_col])
-    starts = F.when(F.col("_p").isNull() | (gap > F.lit(gap_s * 1_000_000)), F.col(time_col))
+    starts = F.when(F.col("_p").isNull() | (gap > F.lit(gap_limit)), F.col(time_col))
     df = df.withColumn("_start", starts).withColumn(BUCKET, time_bucket(time_col, bucket_s)).drop("_p")
     running = Window.partitionBy(*keys, BUCKET).orderBy(micros(time_col)).rangeBetween(Window.unboundedPreceding, 0)
     df = df.withColumn("_local_start", F.max("_start").over(running))
