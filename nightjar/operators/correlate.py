@@ -267,3 +267,21 @@ def correlate_ordered(signals: DataFrame, rules: DataFrame) -> DataFrame:
     return out.select("rule_id", "src_ip", "first_signal_id",
                       F.timestamp_micros("_a_t").alias("first_signal_time"),
                       F.timestamp_micros("_c_t").alias("completed_at"))
+
+
+# ---------------------------------------------------------------- detection table
+
+def detection_id(rule_id: str = "rule_id", src_ip: str = "src_ip", first: str = "first_signal_time") -> Column:
+    """Stable text id of an incident from (rule, host, first signal time) only."""
+    key = F.concat_ws("|", F.col(rule_id), F.coalesce(F.col(src_ip), F.lit("")), micros(first).cast("string"))
+    return F.sha2(key, 256)
+
+
+DETECTION_COLUMNS = ["detection_id", "rule_id", "src_ip", "detection_type", "severity", "confidence", "detected_at",
+                     "first_signal_time", "signal_count", "evidence_ids"]
+
+
+def detection_table(signals: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rolling detections with their evidence signal ids and a stable detection id."""
+    det = correlate_rolling(signals, rules, extracts=[F.array_sort(F.collect_set("signal_id")).alias("evidence_ids")])
+    return det.withColumn("detection_id", detection_id()).select(*DETECTION_COLUMNS)
