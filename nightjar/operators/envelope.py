@@ -40,14 +40,15 @@ def envelope(signal_type: str, rows: DataFrame) -> DataFrame:
                        F.col("window_end").alias("signal_time"), attrs.alias("attributes"))
 
 
-def signal_inputs(events: DataFrame) -> DataFrame:
+def signal_inputs(events: DataFrame, persist: bool = True) -> DataFrame:
     """The pruned projection of the events that the signals read, persisted once."""
-    return events.select(*SIGNAL_INPUT_COLUMNS).filter(event_time().isNotNull()) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    rows = events.select(*SIGNAL_INPUT_COLUMNS).filter(event_time().isNotNull())
+    return rows.persist(StorageLevel.MEMORY_AND_DISK) if persist else rows
 
 
-def all_signals(events: DataFrame) -> DataFrame:
-    """Union of the eighteen signals in the envelope."""
-    inputs = signal_inputs(events)
+def all_signals(events: DataFrame, persist: bool = True) -> DataFrame:
+    """Union of the eighteen signals in the envelope. ``persist`` keeps the pruned input
+    cached for the session; a caller running many small batches passes False."""
+    inputs = signal_inputs(events, persist)
     parts = [envelope(name, fn(inputs)) for name, fn in S.SIGNALS.items()]
     return reduce(DataFrame.unionByName, parts)

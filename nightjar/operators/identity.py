@@ -29,6 +29,10 @@ RISKY_ASN = ("anonymous_proxy", "hosting_provider", "suspicious")
 AD_DEFAULT_DOMAIN = "@example.com"
 PAIR_BUCKET_S = 86_400
 
+# Columns of impossible-travel detections.
+TRAVEL_COLUMNS = ["detection_type", "severity", "user_id", "previous_source", "current_source", "previous_city",
+                  "current_city", "previous_time", "current_time", "elapsed_minutes", "distance_km", "speed_kmh",
+                  "current_ip", "mfa_result", "device_trust", "asn_reputation", "risk_score"]
 COLUMNS = ["event_ref", "event_time", "event_type", "source_system", "user_id", "src_ip", "city", "country",
            "latitude", "longitude", "auth_result", "mfa_result", "device_trust", "asn_reputation", "risk_score"]
 

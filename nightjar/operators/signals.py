@@ -57,6 +57,10 @@ RARE_REPUTATIONS = ("unknown", "suspicious")
 
 BEACON_BUCKET_S = 30
 SESSION_BUCKET_S = 600
+# Command-exchange sessions: per (source, destination, port; null port as -1), a gap of
+# more than this many seconds starts a new session.
+EXCHANGE_KEYS = ("src_ip", "dest_ip", "_port_key")
+EXCHANGE_GAP_S = 120
 
 
 def timed(events: DataFrame) -> DataFrame:
@@ -126,6 +130,16 @@ def _egress(events: DataFrame) -> DataFrame:
     return timed(events).filter(is_internal("src_ip") & is_external("dest_ip"))
 
 
+def beacon_traffic(events: DataFrame) -> DataFrame:
+    """Timed egress rows that periodic-beacon timing is measured on."""
+    return _egress(events).filter(~F.col("dest_ip").startswith(BEACON_EXCLUDED_PREFIX))
+
+
+def exchange_traffic(events: DataFrame) -> DataFrame:
+    """Timed egress rows with bytes both ways: the rows command-exchange sessions are made of."""
+    return _egress(events).filter((F.col("bytes_sent") > 0) & (F.col("bytes_received") > 0))
+
+
 def periodic_beacon(events: DataFrame, interval_scope: str = "global") -> DataFrame:
     """Regular connection timing from an internal host to one external destination.
 
@@ -137,8 +151,7 @@ def periodic_beacon(events: DataFrame, interval_scope: str = "global") -> DataFr
     """
     if interval_scope not in ("global", "window"):
         raise ValueError("interval_scope must be 'global' or 'window'")
-    rows = _egress(events).filter(~F.col("dest_ip").startswith(BEACON_EXCLUDED_PREFIX))
-    rows = rows.select("src_ip", "dest_ip", "dest_port", "t").withColumn(
+    rows = beacon_traffic(events).select("src_ip", "dest_ip", "dest_port", "t").withColumn(
         "_port_key", F.coalesce(F.col("dest_port"), F.lit(-1)))
     lag_keys = ["src_ip", "dest_ip"] if interval_scope == "global" else ["src_ip", "dest_ip", "_port_key"]
     pane_us = BEACON_BUCKET_S * US
@@ -201,10 +214,9 @@ def persistent_destination(events: DataFrame) -> DataFrame:
 def command_exchange(events: DataFrame) -> DataFrame:
     """Sessions (gap over 2 min splits) of small requests and larger replies between an
     internal host and an external peer, per (src_ip, dest_ip, dest_port)."""
-    rows = _egress(events).filter((F.col("bytes_sent") > 0) & (F.col("bytes_received") > 0))
-    rows = rows.select("src_ip", "dest_ip", "dest_port", "t", "bytes_sent", "bytes_received") \
+    rows = exchange_traffic(events).select("src_ip", "dest_ip", "dest_port", "t", "bytes_sent", "bytes_received") \
         .withColumn("_port_key", F.coalesce(F.col("dest_port"), F.lit(-1)))
-    rows = sessionize(rows, ["src_ip", "dest_ip", "_port_key"], "t", 120, SESSION_BUCKET_S)
+    rows = sessionize(rows, list(EXCHANGE_KEYS), "t", EXCHANGE_GAP_S, SESSION_BUCKET_S)
     out = rows.groupBy("src_ip", "dest_ip", "dest_port", "session_start").agg(
         F.count(F.lit(1)).alias("exchange_count"),
         F.avg("bytes_sent").alias("avg_request_size"),

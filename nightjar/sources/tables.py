@@ -33,3 +33,13 @@ def read_events_json(spark: SparkSession, path: str, multi_line: bool = False,
     else:
         reader = reader.option("mode", "DROPMALFORMED")
     return reader.schema(schema).json(path)
+
+
+def stream_files(spark: SparkSession, schema, folder: str, pattern: str = "*.parquet",
+                 files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files in ``folder`` whose names match ``pattern`` as a stream, oldest file
+    first; ``files_per_trigger`` bounds the files of one micro-batch."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)

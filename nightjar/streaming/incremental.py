@@ -1,0 +1,261 @@
+"""Exactly-once incremental runs of batch operators over a Structured Streaming source.
+
+A streaming query hands each micro-batch to ``IncrementalRun.process`` through
+``foreachBatch``. The run keeps all of its state as tables in its own state folder (below
+the cluster's shared folder), so it survives the loss of executors and of the driver:
+
+- ``landed/attempt=A/_hour=H``: the rows of the micro-batch, by event hour;
+- ``output/attempt=A``: the results that became final with that micro-batch;
+- ``carry/attempt=A``: optional per-key summaries of history older than the look-back;
+- ``commits/attempt=A``: one row that closes the attempt (batch id, time marks, watermark).
+
+An attempt counts only once its commit row exists, and a batch id that is already
+committed is skipped when the source replays it after a restart. A micro-batch that
+failed half-way leaves folders without a commit, which readers ignore. Nothing is
+deleted and nothing is rewritten in place.
+
+Event-time watermark: after each micro-batch it is the highest event time seen (with
+several sources, the lowest of their highs) minus the allowed lateness, and it never
+goes back. With rows arriving in ingest order and at most ``delay`` late, every row older
+than the watermark has arrived, so a result whose time lies below the watermark is
+final. Each micro-batch emits the results whose time lies in [previous watermark, new
+watermark), computed by the batch operator over the landed rows from the previous
+watermark minus the operator's ``lookback``. ``close`` emits the rest when the input is
+exhausted, as if the watermark moved past every row.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from nightjar.functions.network import micros
+
+HOUR_US = 3_600_000_000
+T_US = "_t_us"
+SOURCE = "_source"
+HOUR = "_hour"
+ATTEMPT = "attempt"
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("kind", T.StringType()),
+    T.StructField(ATTEMPT, T.StringType()), T.StructField("committed_at", T.TimestampType()),
+    T.StructField("marks", T.StringType()), T.StructField("watermark", T.LongType()),
+    T.StructField("landed", T.BooleanType()), T.StructField("emitted", T.BooleanType()),
+    T.StructField("carry", T.StringType()), T.StructField("landed_max", T.LongType()),
+])
+
+
+@dataclass(frozen=True)
+class Commit:
+    batch_id: int
+    kind: str
+    attempt: str
+    marks: dict
+    watermark: int | None
+    landed: bool
+    emitted: bool
+    carry: str | None
+    landed_max: int | None
+
+    @property
+    def order(self) -> tuple:
+        return (self.batch_id, 0 if self.kind == "batch" else 1)
+
+
+@dataclass(frozen=True)
+class Step:
+    """What one emission sees.
+
+    rows:  landed rows with event time at or after ``lo`` (all of them when ``lo`` is None);
+    since: results with time at or after it are new (None: from the beginning);
+    until: results with time before it are final (None: all of them, on close);
+    carry: the carry table left by the previous step, or None;
+    lo:    the start of the look-back range;
+    history: event time -> landed rows from that time (for context older than ``lo``).
+    """
+    rows: DataFrame
+    since: int | None
+    until: int | None
+    carry: DataFrame | None
+    lo: int | None
+    history: Callable[[int | None], DataFrame | None]
+
+
+class IncrementalRun:
+    """Drive a batch operator incrementally from a stream.
+
+    state_dir: folder of this run's state (in the shared folder).
+    time:      column expression of the event time of an input row; rows where it is
+               null are not landed.
+    delay_us:  allowed lateness of a row behind the highest event time seen.
+    lookback_us: how far before a result's time the operator reads rows.
+    emit:      Step -> DataFrame of results; ``result_time`` names its time column.
+    sources:   expected values of ``source`` (watermark = min over them); default one.
+    source:    column expression naming the source of a row.
+    carry:     optional (previous carry or None, rows in [old lo, new lo)) -> new carry,
+               for operators whose results depend on unbounded history in a summarised way.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, *, time, delay_us: int, lookback_us: int,
+                 emit: Callable[[Step], DataFrame], result_time: str,
+                 sources: Sequence[str] = ("all",), source=None,
+                 carry: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None,
+                 land_filter=None) -> None:
+        self.spark = spark
+        self.root = state_dir.rstrip("/")
+        self.time = time
+        self.delay_us = int(delay_us)
+        self.lookback_us = int(lookback_us)
+        self.emit = emit
+        self.result_time = result_time
+        self.sources = list(sources)
+        self.source = source if source is not None else F.lit(self.sources[0])
+        self.carry_fn = carry
+        self.land_filter = land_filter
+
+    # ------------------------------------------------------------ state folders
+
+    def _path(self, kind: str, attempt: str) -> str:
+        return f"{self.root}/{kind}/{ATTEMPT}={attempt}"
+
+    def commits(self) -> list[Commit]:
+        """Committed attempts, the first commit of each (batch id, kind)."""
+        try:
+            rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits").collect()
+        except AnalysisException:
+            return []
+        first: dict[tuple, object] = {}
+        for r in sorted(rows, key=lambda r: (r["committed_at"], r[ATTEMPT])):
+            first.setdefault((r["batch_id"], r["kind"]), r)
+        out = [Commit(r["batch_id"], r["kind"], r[ATTEMPT], json.loads(r["marks"] or "{}"), r["watermark"],
+                      bool(r["landed"]), bool(r["emitted"]), r["carry"], r["landed_max"])
+               for r in first.values()]
+        return sorted(out, key=lambda c: c.order)
+
+    def _commit(self, batch_id: int, kind: str, attempt: str, marks: dict, watermark: int | None,
+                landed: bool, emitted: bool, carry: str | None, landed_max: int | None = None) -> None:
+        row = (batch_id, kind, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), json.dumps(marks),
+               watermark, landed, emitted, carry, landed_max)
+        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists") \
+            .json(self._path("commits", attempt))
+
+    def _read(self, kind: str, attempts: Sequence[str]) -> DataFrame | None:
+        if not attempts:
+            return None
+        paths = [self._path(kind, a) for a in attempts]
+        return self.spark.read.option("basePath", f"{self.root}/{kind}").parquet(*paths).drop(ATTEMPT)
+
+    def landed(self, extra: Sequence[str] = (), lo: int | None = None) -> DataFrame | None:
+        """Landed rows of committed attempts (and ``extra`` attempts), from event time ``lo``.
+        Attempts whose rows all lie before ``lo`` are not listed at all."""
+        attempts = [c.attempt for c in self.commits()
+                    if c.landed and (lo is None or c.landed_max is None or c.landed_max >= lo)] + list(extra)
+        rows = self._read("landed", attempts)
+        if rows is not None and lo is not None:
+            rows = rows.filter((F.col(HOUR) >= F.lit(lo // HOUR_US)) & (F.col(T_US) >= F.lit(lo)))
+        return rows
+
+    def output(self) -> DataFrame | None:
+        """Every committed result row."""
+        return self._read("output", [c.attempt for c in self.commits() if c.emitted])
+
+    # ------------------------------------------------------------ micro-batches
+
+    def _lo(self, watermark: int | None) -> int | None:
+        return None if watermark is None else watermark - self.lookback_us
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """The ``foreachBatch`` function."""
+        commits = self.commits()
+        if any(c.batch_id == batch_id and c.kind == "batch" for c in commits):
+            return
+        before = [c for c in commits if c.batch_id < batch_id]
+        prev = before[-1] if before else None
+        attempt = "a" + uuid.uuid4().hex
+        rows = batch.withColumn("_t", self.time).filter(F.col("_t").isNotNull())
+        if self.land_filter is not None:
+            rows = rows.filter(self.land_filter)
+        rows = rows.withColumn(T_US, micros("_t")).withColumn(SOURCE, self.source) \
+            .withColumn(HOUR, F.floor(F.col(T_US) / F.lit(HOUR_US))).drop("_t")
+        rows.write.mode("errorifexists").partitionBy(HOUR).parquet(self._path("landed", attempt))
+        mine = self.spark.read.parquet(self._path("landed", attempt))
+        highs = {r[SOURCE]: r["m"] for r in mine.groupBy(SOURCE).agg(F.max(T_US).alias("m")).collect()}
+        landed = bool(highs)
+        marks = dict(prev.marks) if prev else {}
+        for s, m in highs.items():
+            marks[s] = max(marks.get(s, m), m)
+        since = prev.watermark if prev else None
+        closed = prev is not None and prev.kind == "close"
+        until = since
+        if not closed and all(s in marks for s in self.sources):
+            wm = min(marks[s] for s in self.sources) - self.delay_us
+            until = wm if since is None else max(since, wm)
+        carry_ptr = prev.carry if prev else None
+        extra = [attempt] if landed else []
+        emitted = False
+        if until is not None and until != since and not closed:
+            emitted = self._emit(attempt, since, until, carry_ptr, extra)
+            if self.carry_fn is not None:
+                carry_ptr = self._carry(attempt, since, until, carry_ptr, extra)
+        self._commit(batch_id, "batch", attempt, marks, until, landed, emitted, carry_ptr,
+                     max(highs.values()) if highs else None)
+
+    def close(self) -> None:
+        """Emit every result not yet emitted: the input is exhausted. Idempotent."""
+        commits = self.commits()
+        prev = commits[-1] if commits else None
+        if prev is not None and prev.kind == "close":
+            return
+        attempt = "a" + uuid.uuid4().hex
+        since = prev.watermark if prev else None
+        emitted = self._emit(attempt, since, None, prev.carry if prev else None, [])
+        self._commit(prev.batch_id if prev else -1, "close", attempt, prev.marks if prev else {}, since,
+                     False, emitted, prev.carry if prev else None)
+
+    def _carry_table(self, pointer: str | None) -> DataFrame | None:
+        return self._read("carry", [pointer]) if pointer else None
+
+    def _emit(self, attempt: str, since: int | None, until: int | None, carry_ptr: str | None,
+              extra: Sequence[str]) -> bool:
+        lo = self._lo(since)
+        rows = self.landed(extra, lo)
+        if rows is None:
+            return False
+        out = self.emit(Step(rows, since, until, self._carry_table(carry_ptr), lo,
+                             lambda start: self.landed(extra, start)))
+        t = micros(self.result_time)
+        if since is not None:
+            out = out.filter(t >= F.lit(since))
+        if until is not None:
+            out = out.filter(t < F.lit(until))
+        out.write.mode("errorifexists").parquet(self._path("output", attempt))
+        return True
+
+    def _carry(self, attempt: str, since: int | None, until: int, carry_ptr: str | None,
+               extra: Sequence[str]) -> str:
+        old_lo, new_lo = self._lo(since), self._lo(until)
+        rows = self.landed(extra, old_lo)
+        rows = rows.filter(F.col(T_US) < F.lit(new_lo))
+        new = self.carry_fn(self._carry_table(carry_ptr), rows)
+        new.write.mode("errorifexists").parquet(self._path("carry", attempt))
+        return attempt
+
+
+def run_stream(stream: DataFrame, run: IncrementalRun, checkpoint: str, available_now: bool = True,
+               query_name: str | None = None):
+    """Start ``stream`` into ``run`` with a checkpoint; with ``available_now`` process what
+    the source holds and stop. Returns the started query."""
+    writer = stream.writeStream.foreachBatch(run.process).option("checkpointLocation", checkpoint)
+    if query_name:
+        writer = writer.queryName(query_name)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
