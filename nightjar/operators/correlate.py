@@ -58,10 +58,12 @@ def rule_types(rules: DataFrame) -> DataFrame:
     )
 
 
-def signals_for_rules(signals: DataFrame, rules: DataFrame) -> DataFrame:
-    """Signals tagged with each rule that requires their type (exact, case-sensitive)."""
+def signals_for_rules(signals: DataFrame, rules: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Signals tagged with each rule that requires their type (exact, case-sensitive);
+    ``keep`` names further signal columns to carry along."""
     rt = broadcast_if_small(rule_types(rules), MAX_BROADCAST_RULES)
-    sig = signals.select("signal_id", "signal_type", "src_ip", "dest_ip", "signal_time", "attributes")
+    base = ["signal_id", "signal_type", "src_ip", "dest_ip", "signal_time", "attributes"]
+    sig = signals.select(*base, *[c for c in keep if c not in base])
     return sig.join(rt.withColumnRenamed("severity", "rule_severity"), "signal_type") \
         .withColumn("_t", micros("signal_time"))
 
@@ -105,6 +107,12 @@ def _with_neighbour(df: DataFrame, step: int) -> DataFrame:
     ))).select("*", "_copy.*").drop("_copy")
 
 
+def longest_span_us(rules: DataFrame) -> int:
+    """The longest rule span W in microseconds (a single scalar of the catalogue)."""
+    minutes = rules.agg(F.max("time_window_minutes")).first()[0]
+    return int(minutes or 0) * MINUTE_US
+
+
 def _max_types(rules: DataFrame) -> int:
     """Largest number of distinct required types of any rule (a single scalar)."""
     row = rules.agg(F.max(F.size(F.array_distinct("required_signals")))).first()
@@ -162,7 +170,7 @@ def correlate_rolling(signals: DataFrame, rules: DataFrame, entity: Sequence[str
     """Rolling-window detections for every rule: one row per incident with detected_at,
     first_signal_time, signal_count, rule columns and any ``extracts``."""
     entity = list(entity)
-    tagged = signals_for_rules(signals, rules)
+    tagged = signals_for_rules(signals, rules, keep=entity)
     for c in entity:
         tagged = tagged.filter(F.col(c).isNotNull())
     incidents = rolling_incidents(tagged, rules, entity)
@@ -281,7 +289,10 @@ DETECTION_COLUMNS = ["detection_id", "rule_id", "src_ip", "detection_type", "sev
                      "first_signal_time", "signal_count", "evidence_ids"]
 
 
-def detection_table(signals: DataFrame, rules: DataFrame) -> DataFrame:
-    """Rolling detections with their evidence signal ids and a stable detection id."""
-    det = correlate_rolling(signals, rules, extracts=[F.array_sort(F.collect_set("signal_id")).alias("evidence_ids")])
-    return det.withColumn("detection_id", detection_id()).select(*DETECTION_COLUMNS)
+def detection_table(signals: DataFrame, rules: DataFrame, entity: Sequence[str] = ("src_ip",)) -> DataFrame:
+    """Rolling detections with their evidence signal ids and a stable detection id.
+    Extra ``entity`` columns beyond src_ip split the correlation further and are kept."""
+    det = correlate_rolling(signals, rules, entity=entity,
+                            extracts=[F.array_sort(F.collect_set("signal_id")).alias("evidence_ids")])
+    extra = [c for c in entity if c != "src_ip"]
+    return det.withColumn("detection_id", detection_id()).select(*DETECTION_COLUMNS, *extra)

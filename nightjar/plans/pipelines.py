@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar.functions.network import utc_date
-from nightjar.operators import catalogue, envelope
+from nightjar.operators import catalogue, envelope, upsert
 from nightjar.operators import correlate as C
 from nightjar.session import run_dir
 from nightjar.sources import ingest
@@ -98,6 +98,17 @@ def detection_store_widen(spark: SparkSession, root: str) -> DataFrame:
         *C.DETECTION_COLUMNS, "bytes_exfiltrated", "destination_count")
 
 
+def detection_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The signal feed in hourly ingest batches, each batch's detections merged into the
+    detection store by id; returns the final store."""
+    out = run_dir(spark, "detection_upsert")
+    store = f"{out}/detections"
+    feed = read_table(spark, root, "signal_feed").withColumn(upsert.BATCH, upsert.ingest_hour())
+    rules = catalogue.valid_rules(read_table(spark, root, "detection_rules"))
+    upsert.merge_detections(spark, store, upsert.detection_changes(feed, rules), f"{out}/staging")
+    return upsert.read_store(spark, store)
+
+
 def signal_topic_publish(spark: SparkSession, root: str) -> DataFrame:
     """Signals of the events published to a topic and read back by the correlation side."""
     out = run_dir(spark, "signal_topic_publish")
