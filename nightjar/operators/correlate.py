@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nightjar.functions.network import micros
+from nightjar.operators.grouped import apply_per_slot
 
 MINUTE_US = 60_000_000
 # Rule catalogues up to this many rows are broadcast to the signal join; larger ones
@@ -207,30 +208,25 @@ ORDERED_SCHEMA = T.StructType([
 ])
 
 
-def _chains(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Stage chains of one (rule, host, bucket): for each first-stage signal in the home
-    bucket, pick per next stage the earliest signal of that type at or after the
-    previous pick, skipping signals already picked (only picks at the current time can
-    collide). Vectorised over all chain heads."""
-    stages = list(pdf["_stages"].iloc[0])
-    w = int(pdf["_w_us"].iloc[0])
-    times = {k: np.sort(pdf.loc[pdf["signal_type"] == k, "_t"].to_numpy(dtype=np.int64)) for k in set(stages)}
-    heads = pdf[(pdf["signal_type"] == stages[0]) & pdf[HOME]]
-    empty = pd.DataFrame({c: pd.Series(dtype=t) for c, t in
-                          [("rule_id", object), ("src_ip", object), ("first_signal_id", "int64"),
-                           ("_a_t", "int64"), ("_c_t", "int64")]})
-    if heads.empty:
-        return empty
-    a_t = heads["_t"].to_numpy(dtype=np.int64)
+def _chain_picks(types: np.ndarray, t: np.ndarray, home: np.ndarray, stages: list, w: int):
+    """Stage chains of one (rule, host, bucket) whose rows are sorted by time: for each
+    first-stage signal in the home bucket, pick per next stage the earliest signal of
+    that type at or after the previous pick, skipping signals already picked (only picks
+    at the current time can collide). Vectorised over all chain heads; returns the
+    positions of the heads that complete within ``w`` and their completion times."""
+    heads = np.flatnonzero((types == stages[0]) & home)
+    if not len(heads):
+        return heads, heads
+    times = {k: t[types == k] for k in set(stages)}
+    a_t = t[heads]
     picks = [a_t]
     cur = a_t.copy()
     ok = np.ones(len(a_t), dtype=bool)
     for j in range(1, len(stages)):
-        k = stages[j]
-        arr = times[k]
+        arr = times[stages[j]]
         taken = np.zeros(len(a_t), dtype=np.int64)
         for i in range(j):
-            if stages[i] == k:
+            if stages[i] == stages[j]:
                 taken += (picks[i] == cur)
         idx = np.searchsorted(arr, cur, side="left") + taken
         ok &= idx < len(arr)
@@ -238,11 +234,32 @@ def _chains(pdf: pd.DataFrame) -> pd.DataFrame:
         picks.append(nxt)
         cur = nxt
     ok &= (cur - a_t) <= w
-    out = pd.DataFrame({
-        "rule_id": heads["rule_id"].to_numpy()[ok], "src_ip": heads["src_ip"].to_numpy()[ok],
-        "first_signal_id": heads["signal_id"].to_numpy(dtype=np.int64)[ok], "_a_t": a_t[ok], "_c_t": cur[ok],
-    })
-    return out if len(out) else empty
+    return heads[ok], cur[ok]
+
+
+def _chains(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Chains of every (rule, host, bucket) in ``pdf``: one sort, then each group is
+    solved on slices of plain arrays."""
+    group = pd.factorize(pd.MultiIndex.from_frame(pdf[["rule_id", "src_ip", BUCKET]]))[0]
+    t_all = pdf["_t"].to_numpy(dtype=np.int64)
+    order = np.lexsort((t_all, group))
+    group, t = group[order], t_all[order]
+    types = pdf["signal_type"].to_numpy(dtype=object)[order]
+    home = pdf[HOME].to_numpy(dtype=bool)[order]
+    stages_col, w_col = pdf["_stages"].to_numpy()[order], pdf["_w_us"].to_numpy(dtype=np.int64)[order]
+    starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+    ends = np.r_[starts[1:], len(group)]
+    rows, done = [], []
+    for s, e in zip(starts, ends):
+        at, ct = _chain_picks(types[s:e], t[s:e], home[s:e], list(stages_col[s]), int(w_col[s]))
+        rows.append(order[s + at])
+        done.append(ct)
+    rows = np.concatenate(rows) if rows else np.zeros(0, dtype=np.int64)
+    done = np.concatenate(done) if done else np.zeros(0, dtype=np.int64)
+    return pd.DataFrame({
+        "rule_id": pdf["rule_id"].to_numpy()[rows], "src_ip": pdf["src_ip"].to_numpy()[rows],
+        "first_signal_id": pdf["signal_id"].to_numpy(dtype=np.int64)[rows], "_a_t": t_all[rows],
+        "_c_t": done.astype(np.int64)})
 
 
 # Ordered chains are solved per group of this many spans, so each Python call gets many
@@ -271,7 +288,7 @@ def correlate_ordered(signals: DataFrame, rules: DataFrame) -> DataFrame:
                                          "_stages"), ORDERED_GROUP_SPANS)
     # Ship the group function by value so Python workers need not import this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    out = rows.groupBy("rule_id", "src_ip", BUCKET).applyInPandas(_chains, ORDERED_SCHEMA)
+    out = apply_per_slot(rows, ["rule_id", "src_ip", BUCKET], _chains, ORDERED_SCHEMA)
     return out.select("rule_id", "src_ip", "first_signal_id",
                       F.timestamp_micros("_a_t").alias("first_signal_time"),
                       F.timestamp_micros("_c_t").alias("completed_at"))
