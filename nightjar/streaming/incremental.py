@@ -30,8 +30,9 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +82,8 @@ class Step:
     carry: the carry table left by the previous step, or None;
     lo:    the start of the look-back range;
     history: event time -> landed rows from that time (for context older than ``lo``).
+    An operator that reads its input many times may ``keep`` it: the rows are persisted
+    until this emission is written, then released.
     """
     rows: DataFrame
     since: int | None
@@ -88,6 +91,12 @@ class Step:
     carry: DataFrame | None
     lo: int | None
     history: Callable[[int | None], DataFrame | None]
+    kept: list = field(default_factory=list)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.kept.append(df)
+        return df
 
 
 class IncrementalRun:
@@ -230,14 +239,18 @@ class IncrementalRun:
         rows = self.landed(extra, lo)
         if rows is None:
             return False
-        out = self.emit(Step(rows, since, until, self._carry_table(carry_ptr), lo,
-                             lambda start: self.landed(extra, start)))
+        step = Step(rows, since, until, self._carry_table(carry_ptr), lo, lambda start: self.landed(extra, start))
+        out = self.emit(step)
         t = micros(self.result_time)
         if since is not None:
             out = out.filter(t >= F.lit(since))
         if until is not None:
             out = out.filter(t < F.lit(until))
-        out.write.mode("errorifexists").parquet(self._path("output", attempt))
+        try:
+            out.write.mode("errorifexists").parquet(self._path("output", attempt))
+        finally:
+            for df in step.kept:
+                df.unpersist()
         return True
 
     def _carry(self, attempt: str, since: int | None, until: int, carry_ptr: str | None,

@@ -69,7 +69,7 @@ def emit_signals(step: Step) -> DataFrame:
         ctx = _open_session_rows(step)
         if ctx is not None:
             rows = rows.unionByName(ctx)
-    return envelope.all_signals(rows, persist=False)
+    return envelope.all_signals(step.keep(envelope.signal_inputs(rows, persist=False)), persist=False)
 
 
 def carry_signals(prev: DataFrame | None, rows: DataFrame) -> DataFrame:
