@@ -4,8 +4,8 @@ Signals arrive in ingest batches (UTC hours of ingest time). After each batch, t
 detections over all signals ingested so far are merged into the store by detection id:
 a new id is inserted, a known id is replaced, and an id that no longer occurs keeps its
 last written row. Every stored row records the batch that wrote it, and a row only
-replaces one written by the same or an earlier batch, so rerunning any batch leaves
-the store unchanged.
+replaces one written by an earlier batch, so rerunning any batch leaves the store
+unchanged. The store is append-only (merged on read), so a merge never deletes files.
 
 A batch does not change every detection. A new signal at time t can only change
 completions in [t, t + W] and incident starts and evidence in [t, t + 2W]; computing
@@ -17,21 +17,20 @@ cover it, found by an equi-join on (source host, hour of signal time).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightjar.functions.network import micros
 from nightjar.operators import correlate as C
-from nightjar.sources.sinks import read_written, write_table
+from nightjar.sources.sinks import read_written
 
 HOUR_US = 3_600_000_000
 BATCH = "_batch"
 BUCKET = "_hb"
 WRITTEN = "written_batch"
-# The store is partitioned by rule and UTC date of the first signal, both functions of
-# the detection id's inputs, so one id always lives in one partition.
-PARTITIONS = ["rule_id", "first_signal_date"]
 
 
 def ingest_hour(col: str = "ingest_time") -> Column:
@@ -68,34 +67,47 @@ def detection_changes(signals: DataFrame, rules: DataFrame, batch: str = BATCH)
     return keyed.join(outputs, cond, "left_semi").drop(BUCKET)
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("first_signal_date", F.to_date("first_signal_time"))
+MERGE = "merge"
+
+
+def _latest(rows: DataFrame, cols: list[str]) -> DataFrame:
+    """One row per detection id: the one written by the latest batch."""
+    rest = [c for c in cols if c != "detection_id"]
+    latest = rows.groupBy("detection_id").agg(F.max_by(F.struct(*rest), F.col(WRITTEN)).alias("r"))
+    return latest.select("detection_id", "r.*")
 
 
-def merge_detections(spark: SparkSession, store: str, changes: DataFrame, staging: str,
-                     batch: str = BATCH) -> None:
-    """Merge ``changes`` (detection rows with ``batch``) into the Parquet store at
-    ``store``: per id, the row of the latest batch wins, an earlier or equal stored row
-    is replaced. Only partitions that receive a change are rewritten; the merged
-    partitions are first written to ``staging`` (a folder new to this call)."""
-    new = _stored(changes.withColumnRenamed(batch, WRITTEN).withColumn(WRITTEN, F.col(WRITTEN).cast("long")))
-    cols = [*C.DETECTION_COLUMNS, WRITTEN, "first_signal_date"]
-    new = new.select(*cols)
+def _stored_rows(spark: SparkSession, store: str) -> DataFrame | None:
     try:
-        old = read_written(spark, store).select(*cols)
-        old = old.join(new.select(*PARTITIONS).distinct(), PARTITIONS, "left_semi")
-        rows = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+        return read_written(spark, store)
     except AnalysisException:
-        # No store yet: the first merge creates it.
-        rows = new.withColumn("_new", F.lit(True))
-    order = F.struct(F.col(WRITTEN), F.col("_new"))
-    latest = rows.groupBy("detection_id").agg(F.max_by(F.struct(*[c for c in cols if c != "detection_id"]),
-                                                       order).alias("r"))
-    merged = latest.select("detection_id", "r.*")
-    write_table(merged, staging, PARTITIONS)
-    write_table(spark.read.schema(merged.schema).parquet(staging), store, PARTITIONS)
+        return None
+
+
+def merge_detections(spark: SparkSession, store: str, changes: DataFrame, batch: str = BATCH) -> int:
+    """Merge ``changes`` (detection rows with ``batch``) into the store at ``store``.
+
+    The store is append-only and merged on read: each merge adds, in a folder of its own,
+    only the rows that are newer than what the store holds for their id (a later batch,
+    or an id not stored yet), and readers take per id the row of the latest batch. A
+    rerun of any batch therefore adds nothing. Returns the number of rows added."""
+    cols = [*C.DETECTION_COLUMNS, WRITTEN]
+    new = _latest(changes.withColumn(WRITTEN, F.col(batch).cast("long")).select(*cols), cols)
+    old = _stored_rows(spark, store)
+    if old is not None:
+        known = old.groupBy("detection_id").agg(F.max(WRITTEN).alias("_known"))
+        new = new.join(known, "detection_id", "left") \
+            .filter(F.col("_known").isNull() | (F.col(WRITTEN) > F.col("_known"))).drop("_known")
+    new = new.persist()
+    added = new.count()
+    if added:
+        new.write.mode("errorifexists").parquet(f"{store}/{MERGE}=m{uuid.uuid4().hex}")
+    new.unpersist()
+    return added
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The stored detections in the detection-table columns."""
-    return read_written(spark, store).select(*C.DETECTION_COLUMNS)
+    """The stored detections, one row per id as last written, in the detection-table columns."""
+    rows = read_written(spark, store)
+    return _latest(rows.select(*C.DETECTION_COLUMNS, WRITTEN), [*C.DETECTION_COLUMNS, WRITTEN]) \
+        .select(*C.DETECTION_COLUMNS)

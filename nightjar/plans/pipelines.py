@@ -105,7 +105,7 @@ def detection_upsert(spark: SparkSession, root: str) -> DataFrame:
     store = f"{out}/detections"
     feed = read_table(spark, root, "signal_feed").withColumn(upsert.BATCH, upsert.ingest_hour())
     rules = catalogue.valid_rules(read_table(spark, root, "detection_rules"))
-    upsert.merge_detections(spark, store, upsert.detection_changes(feed, rules), f"{out}/staging")
+    upsert.merge_detections(spark, store, upsert.detection_changes(feed, rules))
     return upsert.read_store(spark, store)
 
 
