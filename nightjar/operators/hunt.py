@@ -1,19 +1,19 @@
-"""Window-free hunting: the demo detectors' semantics over bounded extracts of the events.
+"""Window-free hunting over bounded extracts of the events.
 
 The windowed signals (``nightjar.operators.signals``) are the production profile. The
-hunt reproduces the simpler, window-free detectors that produce the published sample
-outputs: every detector looks at all events of one extract at once. Here the event
-table is cut into extracts of ``extract_s`` seconds of event time (one hour by default),
-and each extract is hunted independently, so the work grows with the table and no
-extract is held by one task.
+hunt is the simpler, window-free profile an analyst runs over an extract of events (a
+capture file, an hour of traffic): every detector looks at all events of the extract at
+once. Here the event table is cut into extracts of ``extract_s`` seconds of event time
+(one hour by default), and each extract is hunted independently, so the work grows with
+the table and no extract is held by one task.
 
-Differences from the windowed signals, as the demo detectors define them:
+Differences from the windowed signals:
 
 - port scan, connection spike and privileged access count every event of the extract
   together (a missing port counts as one more port) and name the last (first, for the
   spike) event's source host; their severities differ (no CRITICAL scan, HIGH or
   CRITICAL spike) and privileged access knows only SSH, SMB, RDP and WinRM;
-- the other detectors group by source host (and tunnel domain) with the demo's filters:
+- the other detectors group by source host (and tunnel domain) with looser filters:
   missing text is empty, a missing reputation is 'unknown', missing counts are 999 or
   0, roles, services and actions are lower-cased, a missing DNS type is 'A';
 - post-download beaconing needs a risky download by the same host in the extract, at
@@ -61,7 +61,7 @@ HUNT_COLUMNS = ["event_id", "event_time", "ts", "log_type", "src_ip", "dest_ip",
 
 
 def _text(c: str) -> Column:
-    """Text as the demo reads it: missing is the empty string."""
+    """Text as the window-free detectors read it: missing is the empty string."""
     return F.coalesce(F.col(c), F.lit(""))
 
 

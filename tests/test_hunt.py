@@ -1,6 +1,6 @@
 """Window-free hunt: each extract is checked against a plain Python loop over its rows
-that follows the detectors' definitions, and two hand-built extracts give the sample
-outputs of the lateral-movement and backup-targeting cases."""
+that follows the detectors' definitions, and two hand-built extracts, a lateral-movement
+and a backup-targeting incident, give the expected signals."""
 
 from __future__ import annotations
 
@@ -205,8 +205,8 @@ def _events(spark, rows):
 
 
 def test_lateral_movement_extract(spark):
-    # Made-up extract in the shape of the lateral-movement sample: one host, 40
-    # connections over 24 ports of which four are administrative.
+    # Made up for the test: one host making 40 connections over 24 ports, four of them
+    # administrative.
     base = dt.datetime(2025, 1, 29, 10, 15, 1)
     ports = [22, 445, 3389, 5985] + list(range(8000, 8020))
     rows = [{"event_id": i, "ingest_time": base, "log_type": "conn", "event_time": base + dt.timedelta(seconds=i),
@@ -220,7 +220,8 @@ def test_lateral_movement_extract(spark):
 
 
 def test_backup_targeting_extract(spark):
-    # Made-up extract in the shape of the backup-targeting sample.
+    # Made up for the test: one host contacting three backup servers with two admin
+    # protocols, then destroying recovery points four times.
     base = dt.datetime(2026, 2, 4, 1, 0)
 
     def mk(i, **kw):
