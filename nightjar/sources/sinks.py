@@ -18,3 +18,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
 
 def read_written(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
+
+
+def write_json(df: DataFrame, path: str) -> None:
+    """Write ``df`` as JSON lines into ``path``, a folder that must not exist yet (for
+    hand-off files such as normalised logins or travel detections). Times keep their
+    microseconds and UTC offset."""
+    (df.write.mode("errorifexists").option("ignoreNullFields", "false")
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path))
