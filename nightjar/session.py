@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,11 +31,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that write tables or streaming checkpoints put them below this folder, so that
-    they survive the loss of an executor. It must be set by the deployment.
+    they survive the loss of an executor. On a cluster it must be set by the deployment;
+    a local session without one (a laptop, a test) gets a fresh temporary folder, since
+    there the driver's disk is the only disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="nightjar-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their output")
     return root.rstrip("/")
