@@ -20,7 +20,7 @@ goes back. With rows arriving in ingest order and at most ``delay`` late, every
 than the watermark has arrived, so a result whose time lies below the watermark is
 final. Each micro-batch emits the results whose time lies in [previous watermark, new
 watermark), computed by the batch operator over the landed rows from the previous
-watermark minus the operator's ``lookback``. ``close`` emits the rest when the input is
+watermark minus the operator's ``lookback`` up to the new watermark. ``close`` emits the rest when the input is
 exhausted, as if the watermark moved past every row.
 """
 
@@ -76,7 +76,7 @@ class Commit:
 class Step:
     """What one emission sees.
 
-    rows:  landed rows with event time at or after ``lo`` (all of them when ``lo`` is None);
+    rows:  landed rows with event time in [``lo``, ``until``) (unbounded where None);
     since: results with time at or after it are new (None: from the beginning);
     until: results with time before it are final (None: all of them, on close);
     carry: the carry table left by the previous step, or None;
@@ -163,14 +163,16 @@ class IncrementalRun:
         paths = [self._path(kind, a) for a in attempts]
         return self.spark.read.option("basePath", f"{self.root}/{kind}").parquet(*paths).drop(ATTEMPT)
 
-    def landed(self, extra: Sequence[str] = (), lo: int | None = None) -> DataFrame | None:
-        """Landed rows of committed attempts (and ``extra`` attempts), from event time ``lo``.
-        Attempts whose rows all lie before ``lo`` are not listed at all."""
+    def landed(self, extra: Sequence[str] = (), lo: int | None = None, hi: int | None = None) -> DataFrame | None:
+        """Landed rows of committed attempts (and ``extra`` attempts) with event time in
+        [``lo``, ``hi``). Attempts whose rows all lie before ``lo`` are not listed at all."""
         attempts = [c.attempt for c in self.commits()
                     if c.landed and (lo is None or c.landed_max is None or c.landed_max >= lo)] + list(extra)
         rows = self._read("landed", attempts)
         if rows is not None and lo is not None:
             rows = rows.filter((F.col(HOUR) >= F.lit(lo // HOUR_US)) & (F.col(T_US) >= F.lit(lo)))
+        if rows is not None and hi is not None:
+            rows = rows.filter((F.col(HOUR) <= F.lit(hi // HOUR_US)) & (F.col(T_US) < F.lit(hi)))
         return rows
 
     def output(self) -> DataFrame | None:
@@ -236,7 +238,9 @@ class IncrementalRun:
     def _emit(self, attempt: str, since: int | None, until: int | None, carry_ptr: str | None,
               extra: Sequence[str]) -> bool:
         lo = self._lo(since)
-        rows = self.landed(extra, lo)
+        # A result below the watermark depends only on rows below it (a session cut there
+        # would end at or after it and is held back), so rows above are not read.
+        rows = self.landed(extra, lo, until)
         if rows is None:
             return False
         step = Step(rows, since, until, self._carry_table(carry_ptr), lo, lambda start: self.landed(extra, start))
