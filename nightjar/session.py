@@ -7,12 +7,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall-clock, adaptive execution with skew handling.
+# Settings every job relies on: UTC wall-clock, adaptive execution with skew handling,
+# streaming state kept in RocksDB (off-heap, so large state does not pressure the JVM heap).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -17,7 +17,7 @@ from nightjar.operators import catalogue, envelope
 from nightjar.operators import correlate as C
 from nightjar.operators import identity as I
 from nightjar.sources.tables import read_table
-from nightjar.streaming import correlation_stream, identity_stream, signals_stream
+from nightjar.streaming import correlation_stream, dedup, identity_stream, signals_stream
 
 
 def split_in_order(table: Path, out: Path, parts: int, prefix: str) -> list[Path]:
@@ -124,3 +124,20 @@ def test_identity_stream_restart_equals_batch(spark, data_dir, scratch, folder,
     tables = [read_table(spark, str(root), t) for t in identity_stream.SOURCES]
     expected = I.impossible_travel(I.normalize_identity(*tables))
     same_rows(got, expected)
+
+
+def test_dedup_stream_restart_equals_batch(spark, data_dir, scratch):
+    # The generated tables are stored in arrival order, as a stream delivers them (the odd
+    # copy is shuffled, so most of its rows would be late for any ingest-time watermark).
+    root = data_dir / "sf0.01"
+    staged = scratch / "staged"
+    staged.mkdir()
+    files = split_in_order(root / "net_events.parquet", staged, 4, "net_events")
+    out, ckpt = str(scratch / "out"), str(scratch / "checkpoint")
+    dedup.run_dedup_stream(spark, str(_feed(scratch, files, 2)), out, ckpt, files_per_trigger=1)
+    dedup.run_dedup_stream(spark, str(_feed(scratch, files, 4)), out, ckpt, files_per_trigger=1)
+    got = spark.read.parquet(out)
+    events = read_table(spark, str(root), "net_events")
+    assert got.count() == got.select("event_id").distinct().count()
+    assert events.count() > events.select("event_id").distinct().count()
+    same_rows(got.select(*events.columns), events.dropDuplicates(["event_id"]))
