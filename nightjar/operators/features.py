@@ -86,14 +86,14 @@ def connection_baseline(events: DataFrame) -> DataFrame:
     count as zero). Computed from sums of counts and of squared counts, so only
     non-empty minutes are ever materialised."""
     timed_rows = timed(events)
-    days = timed_rows.select(utc_date("t").alias("_d")).distinct().agg(F.count(F.lit(1)).alias("_days"))
+    # Number of UTC days the table covers: one scalar.
+    days = timed_rows.select(utc_date("t").alias("_d")).distinct().count()
     minutes = _minute_counts(events).withColumn("hour_of_day", utc_hour_of_day(F.timestamp_micros("_m")))
     sums = minutes.groupBy("src_ip", "hour_of_day").agg(
         F.sum("n").alias("_s1"), F.sum(F.col("n") * F.col("n")).alias("_s2"))
     hosts = minutes.select("src_ip").distinct().withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
     grid = hosts.join(sums, ["src_ip", "hour_of_day"], "left")
-    grid = grid.join(F.broadcast(days), how="cross")
-    m = (F.col("_days") * 60).cast("long")
+    m = F.lit(days * 60).cast("long")
     s1 = F.coalesce("_s1", F.lit(0)).cast("decimal(38,0)")
     s2 = F.coalesce("_s2", F.lit(0)).cast("decimal(38,0)")
     var = ((s2 * m - s1 * s1).cast("double") / (m.cast("double") * m.cast("double")))

@@ -39,7 +39,7 @@ def detection_escalation(signals: DataFrame, rules: DataFrame) -> DataFrame:
     det = C.correlate_rolling(signals, rules, extracts=[
         C.count_attribute("OUTBOUND_SPIKE", "bytes_uploaded", "_bytes")])
     exfil = C.rule_with_types(rules, EXFILTRATION_TYPES).select("rule_id", F.lit(True).alias("_exfil"))
-    det = det.join(F.broadcast(exfil), "rule_id", "left")
+    det = det.join(C.broadcast_if_small(exfil, C.MAX_BROADCAST_RULES), "rule_id", "left")
     bytes_out = F.when(F.col("_exfil"), F.col("_bytes")).cast("long")
     hour = utc_hour_of_day("detected_at")
     final = F.when((bytes_out > ESCALATION_BYTES) | (hour < OFFICE_START_HOUR) | (hour >= OFFICE_END_HOUR),

@@ -88,7 +88,8 @@ def detection_store_widen(spark: SparkSession, root: str) -> DataFrame:
     metrics = C.correlate_rolling(signals, rules, extracts=[
         C.count_attribute("OUTBOUND_SPIKE", "bytes_uploaded", "bytes_exfiltrated"),
         C.count_attribute("DESTINATION_DIVERSITY", "unique_destinations", "destination_count")])
-    old = read_written(spark, store).join(F.broadcast(rules.select("rule_id")), "rule_id", "left_semi")
+    old = read_written(spark, store).join(C.broadcast_if_small(rules.select("rule_id"), C.MAX_BROADCAST_RULES),
+                                          "rule_id", "left_semi")
     wide = old.join(metrics.select("rule_id", "src_ip", "detected_at", "bytes_exfiltrated", "destination_count"),
                     ["rule_id", "src_ip", "detected_at"], "left")
     wide_path = f"{out}/widened"
