@@ -112,6 +112,7 @@ class IncrementalRun:
     source:    column expression naming the source of a row.
     carry:     optional (previous carry or None, rows in [old lo, new lo)) -> new carry,
                for operators whose results depend on unbounded history in a summarised way.
+    land_filter: optional condition a row must meet to be landed at all.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, *, time, delay_us: int, lookback_us: int,
@@ -260,8 +261,7 @@ class IncrementalRun:
     def _carry(self, attempt: str, since: int | None, until: int, carry_ptr: str | None,
                extra: Sequence[str]) -> str:
         old_lo, new_lo = self._lo(since), self._lo(until)
-        rows = self.landed(extra, old_lo)
-        rows = rows.filter(F.col(T_US) < F.lit(new_lo))
+        rows = self.landed(extra, old_lo, new_lo)
         new = self.carry_fn(self._carry_table(carry_ptr), rows)
         new.write.mode("errorifexists").parquet(self._path("carry", attempt))
         return attempt
