@@ -141,3 +141,13 @@ def test_dedup_stream_restart_equals_batch(spark, data_dir, scratch):
     assert got.count() == got.select("event_id").distinct().count()
     assert events.count() > events.select("event_id").distinct().count()
     same_rows(got.select(*events.columns), events.dropDuplicates(["event_id"]))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dedup_stream_job_matches_sql(spark, data_dir, folder):
+    from nightjar.operators import reference_sql
+    from nightjar.plans import streams
+    from oracle import assert_same
+
+    root = data_dir / folder
+    assert_same(streams.event_dedup_stream(spark, str(root)), root, reference_sql("event_dedup"))
