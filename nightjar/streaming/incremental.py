@@ -131,6 +131,9 @@ class IncrementalRun:
         self.source = source if source is not None else F.lit(self.sources[0])
         self.carry_fn = carry
         self.land_filter = land_filter
+        # The commit log as read at the start of a micro-batch; it cannot change until
+        # that micro-batch commits.
+        self._log: list[Commit] | None = None
 
     # ------------------------------------------------------------ state folders
 
@@ -167,7 +170,8 @@ class IncrementalRun:
     def landed(self, extra: Sequence[str] = (), lo: int | None = None, hi: int | None = None) -> DataFrame | None:
         """Landed rows of committed attempts (and ``extra`` attempts) with event time in
         [``lo``, ``hi``). Attempts whose rows all lie before ``lo`` are not listed at all."""
-        attempts = [c.attempt for c in self.commits()
+        log = self._log if self._log is not None else self.commits()
+        attempts = [c.attempt for c in log
                     if c.landed and (lo is None or c.landed_max is None or c.landed_max >= lo)] + list(extra)
         rows = self._read("landed", attempts)
         if rows is not None and lo is not None:
@@ -187,7 +191,13 @@ class IncrementalRun:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` function."""
-        commits = self.commits()
+        self._log = self.commits()
+        try:
+            self._process(batch, batch_id, self._log)
+        finally:
+            self._log = None
+
+    def _process(self, batch: DataFrame, batch_id: int, commits: list[Commit]) -> None:
         if any(c.batch_id == batch_id and c.kind == "batch" for c in commits):
             return
         before = [c for c in commits if c.batch_id < batch_id]
@@ -223,7 +233,13 @@ class IncrementalRun:
 
     def close(self) -> None:
         """Emit every result not yet emitted: the input is exhausted. Idempotent."""
-        commits = self.commits()
+        self._log = self.commits()
+        try:
+            self._close(self._log)
+        finally:
+            self._log = None
+
+    def _close(self, commits: list[Commit]) -> None:
         prev = commits[-1] if commits else None
         if prev is not None and prev.kind == "close":
             return
