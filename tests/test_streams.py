@@ -151,3 +151,14 @@ def test_dedup_stream_job_matches_sql(spark, data_dir, folder):
 
     root = data_dir / folder
     assert_same(streams.event_dedup_stream(spark, str(root)), root, reference_sql("event_dedup"))
+
+
+@pytest.mark.parametrize("name,sql", [("correlation_stream_run", "detection_table"),
+                                      ("identity_travel_stream", "impossible_travel")])
+def test_stream_jobs_match_sql_on_odd_tables(spark, data_dir, name, sql):
+    from nightjar.operators import reference_sql
+    from nightjar.plans import streams
+    from oracle import assert_same
+
+    root = data_dir / "odd"
+    assert_same(getattr(streams, name)(spark, str(root)), root, reference_sql(sql))
