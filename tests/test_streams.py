@@ -162,3 +162,11 @@ def test_stream_jobs_match_sql_on_odd_tables(spark, data_dir, name, sql):
 
     root = data_dir / "odd"
     assert_same(getattr(streams, name)(spark, str(root)), root, reference_sql(sql))
+
+
+def test_signals_stream_job_equals_batch_on_odd_tables(spark, data_dir):
+    from nightjar.plans import streams
+
+    root = str(data_dir / "odd")
+    expected = envelope.all_signals(read_table(spark, root, "net_events"))
+    same_rows(streams.signals_stream_run(spark, root), expected)
