@@ -25,21 +25,25 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def correlate_span(spark: SparkSession, root: str) -> DataFrame:
+    """Hosts whose signals for a rule cover all its required types within the rule's span."""
     return C.correlate_span(*_inputs(spark, root))
 
 
 def correlate_pair(spark: SparkSession, root: str) -> DataFrame:
+    """Source and destination pairs whose signals for a rule cover its required types within its span."""
     out = C.correlate_span(*_inputs(spark, root), entity=("src_ip", "dest_ip"))
     return out.select("rule_id", "src_ip", "dest_ip", "signal_count", "first_signal_time", "last_signal_time")
 
 
 def correlate_rolling(spark: SparkSession, root: str) -> DataFrame:
+    """Detections wherever some window of a rule's length holds all its required types for one host."""
     out = C.correlate_rolling(*_inputs(spark, root))
     return out.select("rule_id", "src_ip", "detected_at", "first_signal_time", "signal_count",
                       "detection_type", "severity", "confidence")
 
 
 def correlate_ordered(spark: SparkSession, root: str) -> DataFrame:
+    """Detections where a host's signals follow a rule's stage order within its time window."""
     return C.correlate_ordered(*_inputs(spark, root))
 
 
@@ -49,18 +53,21 @@ def _use_case(spark: SparkSession, root: str, types, extracts, entity=("src_ip",
 
 
 def lateral_movement_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Port scan, connection spike and privileged access from one host within the rule window."""
     out = _use_case(spark, root, LATERAL_MOVEMENT, [C.count_attribute("PORT_SCAN", "unique_ports")])
     return out.select("rule_id", "src_ip", "detected_at", "first_signal_time", "signal_count", "unique_ports",
                       "severity", "confidence")
 
 
 def c2_beacon_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Beacon, persistent destination and command exchange for one host pair."""
     out = _use_case(spark, root, C2_BEACON, [], entity=("src_ip", "dest_ip"))
     return out.select("rule_id", "src_ip", "detected_at", "first_signal_time", "signal_count", "dest_ip",
                       "severity", "confidence")
 
 
 def backup_attack_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Backup contact, admin protocols and destructive actions from one host."""
     extracts = [C.count_attribute(t, k) for t, k in zip(BACKUP_ATTACK, (
         "backup_target_count", "admin_service_count", "destructive_action_count"))]
     out = _use_case(spark, root, BACKUP_ATTACK, extracts)
@@ -69,6 +76,7 @@ def backup_attack_detection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exfiltration_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Staging, outbound spike and destination diversity from one host."""
     extracts = [C.count_attribute("OUTBOUND_SPIKE", "bytes_uploaded", "bytes_exfiltrated"),
                 C.count_attribute("DESTINATION_DIVERSITY", "unique_destinations", "destination_count")]
     out = _use_case(spark, root, EXFILTRATION, extracts)
@@ -77,6 +85,7 @@ def exfiltration_detection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dns_exfiltration_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Query burst, high-entropy names and encoded tunnelling from one host."""
     extracts = [C.text_attribute("ENCODED_TUNNELING_PATTERN", "tunnel_domain"),
                 C.count_attribute("ENCODED_TUNNELING_PATTERN", "encoded_chunk_count"),
                 C.count_attribute("HIGH_ENTROPY_DNS", "suspicious_query_count"),
@@ -87,6 +96,7 @@ def dns_exfiltration_detection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def malware_delivery_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Executable download, rare source and post-download beacon from one host."""
     extracts = [C.text_attribute("EXECUTABLE_FILE_DOWNLOAD", "filenames", "downloaded_files"),
                 C.text_attribute("RARE_EXTERNAL_SOURCE", "sources", "rare_sources"),
                 C.text_attribute("POST_DOWNLOAD_BEACON", "destinations", "beacon_destinations")]

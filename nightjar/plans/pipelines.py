@@ -39,6 +39,7 @@ def write_signals(spark: SparkSession, events: DataFrame, path: str) -> DataFram
 
 
 def signals_batch_run(spark: SparkSession, root: str) -> DataFrame:
+    """All eighteen signals over the event table, written as one signal envelope table."""
     out = run_dir(spark, "signals_batch_run")
     return write_signals(spark, read_table(spark, root, "net_events"), f"{out}/signals")
 
@@ -57,6 +58,7 @@ def _detections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def correlation_batch_run(spark: SparkSession, root: str) -> DataFrame:
+    """The signal table correlated with the rule catalogue, written as the detection table."""
     out = run_dir(spark, "correlation_batch_run")
     write_table(_detections(spark, root), f"{out}/detections", ["rule_id"])
     return read_written(spark, f"{out}/detections").select(*C.DETECTION_COLUMNS)
