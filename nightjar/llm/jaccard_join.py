@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightjar.llm.components import components
@@ -154,23 +154,23 @@ def links_beside_pivot(compared: DataFrame) -> DataFrame:
     shared, which leaves few sets; each looks for partners by as many of its rarest
     shared elements as must contain a common one."""
     open_pivots = compared.where("NOT similar").select("pivot").distinct()
-    members = compared.join(open_pivots, "pivot", "left_semi")
-    spread = members.select("pivot", "same", F.explode("apart").alias("x"))
+    members = compared.join(open_pivots, "pivot", "left_semi").withColumn("n_apart", F.size("apart"))
+    spread = members.select("pivot", "same", "size", "pivot_size", "n_apart", "similar", F.explode("apart").alias("x"))
     common = spread.groupBy("pivot", "x").agg(F.count("*").alias("n")).where("n > 1")
-    shared = (spread.join(common, ["pivot", "x"]).groupBy("pivot", "same")
-              .agg(F.array_sort(F.collect_list(F.struct("n", "x"))).alias("shared")))
-    known = saved(members.join(shared, ["pivot", "same"]), "jaccard-join")
-    half = F.floor((F.size("apart") + (F.col("pivot_size") - F.col("size")) / DIFFERENCE) / 2 + 1e-9)
-    reach = F.size("shared") - F.greatest(half, F.lit(0))
-    probes = (known.withColumn("reach", reach.cast("int")).where("reach > 0")
-              .select("pivot", F.explode(F.expr("slice(shared, 1, reach)")).alias("s"), F.col("same").alias("a"), F.col("size").alias("a_size"), F.col("apart").alias("a_apart"))
-              .withColumn("x", F.col("s.x")).drop("s"))
-    stock = (known.where("NOT similar").select("pivot", F.explode("shared").alias("s"), F.col("same").alias("b"), F.col("size").alias("b_size"), F.col("apart").alias("b_apart"))
-             .withColumn("x", F.col("s.x")).drop("s"))
+    own = Window.partitionBy("pivot", "same")
+    half = F.floor((F.col("n_apart") + (F.col("pivot_size") - F.col("size")) / DIFFERENCE) / 2 + 1e-9)
+    shared = saved(spread.join(common, ["pivot", "x"])
+                   .withColumn("place", F.row_number().over(own.orderBy("n", "x")))
+                   .withColumn("reach", F.count("*").over(own) - F.greatest(half, F.lit(0)))
+                   .select("pivot", "x", "same", "size", "n_apart", "similar", (F.col("place") <= F.col("reach")).alias("probe")), "jaccard-join")
+    probes = shared.where("probe").select("pivot", "x", F.col("same").alias("a"), F.col("size").alias("a_size"), F.col("n_apart").alias("a_apart"))
+    others = shared.where("NOT similar").select("pivot", "x", F.col("same").alias("b"), F.col("size").alias("b_size"), F.col("n_apart").alias("b_apart"))
+    near = F.abs(F.col("a_apart") - F.col("b_apart")) * DIFFERENCE <= F.col("a_size") + F.col("b_size")
+    maybe = probes.join(others, ["pivot", "x"]).where((F.col("a") != F.col("b")) & near).select("pivot", "a", "b").distinct()
+    sides = [compared.select("pivot", F.col("same").alias(n), F.col("size").alias(f"{n}_size"), F.col("apart").alias(f"{n}_apart")) for n in "ab"]
     gap = F.size("a_apart") + F.size("b_apart") - 2 * F.size(F.array_intersect("a_apart", "b_apart"))
-    near = F.abs(F.size("a_apart") - F.size("b_apart")) * DIFFERENCE <= F.col("a_size") + F.col("b_size")
-    match = (probes["pivot"] == stock["pivot"]) & (probes["x"] == stock["x"]) & (F.col("a") != F.col("b")) & near & (gap * DIFFERENCE <= F.col("a_size") + F.col("b_size"))
-    return probes.join(stock, match).select("a", "b").distinct()
+    return (maybe.join(sides[0], ["pivot", "a"]).join(sides[1], ["pivot", "b"])
+            .where(gap * DIFFERENCE <= F.col("a_size") + F.col("b_size")).select("a", "b").distinct())
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
