@@ -73,17 +73,19 @@ def signatures(elements: np.ndarray) -> np.ndarray:
     """PartEnum signatures of one set.
 
     A set takes part in the band of its size and, if it can be the larger of a similar pair,
-    in the band below. With k possible differences, k / 2 + 2 groups of parts leave at least
-    two groups with at most one difference; each signature is a group without one of its
-    parts. Groups have three parts for small k, where two would hold few elements. Empty
-    signatures say little and are left out unless a set has them in two groups or more."""
+    in the band below. With k possible differences, k / 2 + 1 groups of parts leave one group
+    with at most one difference; each signature is a group without one of its parts. Groups
+    have three parts for small k, where two would hold few elements. Empty signatures say
+    little: with some spare groups, they matter only to sets that have them in more groups
+    than are spare, and others leave them out."""
     size, found = len(elements), []
     own = int(np.log(size) / np.log(BAND) + 1e-9) if size else 0
     for band in {own, int(np.log(max(1, size * (1 - 1 / (SIZE_RATIO + 1)) - 1e-6)) / np.log(BAND) + 1e-9)}:
         k = int(BAND ** (band + 1) + 1e-6) // SIZE_RATIO
         if not size or not k:
             continue
-        groups, parts = k // 2 + 2, 3 if k < 8 else 2
+        spare, parts = (1, 3) if k < 8 else (2 + k // 24, 2)
+        groups = k // 2 + 1 + spare
         part = ((mixed(elements) >> np.uint64(32)) * np.uint64(groups * parts) >> np.uint64(32)).astype(np.int64)
         value = mixed(elements + np.uint64(band))
         low, high = (np.bincount(part, v.astype(np.float64), groups * parts).astype(np.uint64).reshape(groups, parts)
@@ -93,7 +95,7 @@ def signatures(elements: np.ndarray) -> np.ndarray:
         rest, left = total.sum(1, keepdims=True) - total, count.sum(1, keepdims=True) - count
         label = np.arange(groups * parts, dtype=np.uint64).reshape(groups, parts) + np.uint64(band << 32)
         names = mixed(rest + mixed(label))
-        found.append(names.ravel() if (left == 0).any(1).sum() > 1 else names[left > 0])
+        found.append(names.ravel() if (left == 0).any(1).sum() > spare else names[left > 0])
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
