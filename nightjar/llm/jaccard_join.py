@@ -152,19 +152,22 @@ def links_beside_pivot(compared: DataFrame) -> DataFrame:
     """(a, b): similar sets of one pivot of which at least one is not similar to the pivot.
 
     If u is not similar to the pivot, a similar v shares more than half of its own differences
-    (corrected for size) with u. Elements that only one set of a pivot differs in cannot be
-    shared, which leaves few sets; each looks for partners by as many of its rarest
-    shared elements as must contain a common one."""
+    (corrected for size) with u, and either shares all of its own but a ninth of its size.
+    Elements that only one set of a pivot differs in cannot be shared, which leaves few sets.
+    These look for partners by their rarest shared elements: as many as must contain a
+    common one, given how many they have to share."""
     open_pivots = compared.where("NOT similar").select("pivot").distinct()
     members = compared.join(open_pivots, "pivot", "left_semi").withColumn("n_apart", F.size("apart"))
     spread = members.select("pivot", "same", "size", "pivot_size", "n_apart", "similar", F.explode("apart").alias("x"))
     common = spread.groupBy("pivot", "x").agg(F.count("*").alias("n")).where("n > 1")
     own = Window.partitionBy("pivot", "same")
+    least = F.greatest(F.col("n_apart") - F.floor(F.col("size") / SIZE_RATIO), F.lit(1))
     half = F.floor((F.col("n_apart") + (F.col("pivot_size") - F.col("size")) / DIFFERENCE) / 2 + 1e-9)
     shared = saved(spread.join(common, ["pivot", "x"])
                    .withColumn("place", F.row_number().over(own.orderBy("n", "x")))
-                   .withColumn("reach", F.count("*").over(own) - F.greatest(half, F.lit(0)))
-                   .select("pivot", "x", "same", "size", "n_apart", "similar", (F.col("place") <= F.col("reach")).alias("probe")), "jaccard-join")
+                   .withColumn("spare", F.count("*").over(own) + 1 - F.col("place"))
+                   .where(F.col("spare") >= least)
+                   .select("pivot", "x", "same", "size", "n_apart", "similar", (F.col("spare") > half).alias("probe")), "jaccard-join")
     probes = shared.where("probe").select("pivot", "x", F.col("same").alias("a"), F.col("size").alias("a_size"), F.col("n_apart").alias("a_apart"))
     others = shared.where("NOT similar").select("pivot", "x", F.col("same").alias("b"), F.col("size").alias("b_size"), F.col("n_apart").alias("b_apart"))
     near = F.abs(F.col("a_apart") - F.col("b_apart")) * DIFFERENCE <= F.col("a_size") + F.col("b_size")
