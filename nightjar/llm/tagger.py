@@ -94,20 +94,18 @@ class Tagger:
         np.add.at(grads["E"], chars.T, into)
         return float(loss / batch), {k: g / batch for k, g in grads.items()}
 
-    def fit(self, chars: np.ndarray, tags: np.ndarray, epochs: int = 8, batch: int = 64, rate: float = 0.02, seed: int = 5) -> None:
+    def fit(self, chars: np.ndarray, tags: np.ndarray, steps: int = 200, batch: int = 64, rate: float = 0.02, seed: int = 5) -> None:
+        """``steps`` gradient steps on ``batch`` random rows each, with a falling rate."""
         draw = np.random.default_rng(seed)
         mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
         power = {k: np.zeros_like(w) for k, w in self.weights.items()}
-        step = 0
-        for epoch in range(epochs):
-            order = draw.permutation(len(chars))
-            for at in range(0, len(order), batch):
-                some, step = order[at:at + batch], step + 1
-                for k, g in self.gradients(chars[some], tags[some])[1].items():
-                    mean[k] = 0.9 * mean[k] + 0.1 * g
-                    power[k] = 0.99 * power[k] + 0.01 * g * g
-                    move = mean[k] / (1 - 0.9**step) / (np.sqrt(power[k] / (1 - 0.99**step)) + 1e-6)
-                    self.weights[k] -= (rate * (1 - epoch / epochs) * move).astype(np.float32)
+        for step in range(1, steps + 1):
+            some = draw.choice(len(chars), min(batch, len(chars)), replace=False)
+            for k, g in self.gradients(chars[some], tags[some])[1].items():
+                mean[k] = 0.9 * mean[k] + 0.1 * g
+                power[k] = 0.99 * power[k] + 0.01 * g * g
+                move = mean[k] / (1 - 0.9**step) / (np.sqrt(power[k] / (1 - 0.99**step)) + 1e-6)
+                self.weights[k] -= (rate * (1 - (step - 1) / steps) * move).astype(np.float32)
 
     def decode(self, chars: np.ndarray) -> np.ndarray:
         """The likeliest tag sequence of each row."""
