@@ -72,7 +72,7 @@ def label_findings(found: DataFrame) -> DataFrame:
                             .when(F.col("candidate").rlike("^([A-Z]?[a-z]+|[A-Z]+|[0-9]+)$"), 0.0))
 
 
-def train_forest(labelled: DataFrame, per_label: int = 5000, trees: int = 20, depth: int = 6) -> PipelineModel | None:
+def train_forest(labelled: DataFrame, per_label: int = 1000, trees: int = 20, depth: int = 6) -> PipelineModel | None:
     """Random forest on at most ``per_label`` findings of each label, the first by a hash of
     their place; None where only one label occurs."""
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id", "word"))

@@ -100,7 +100,7 @@ class Model:
         return (1 / (1 + np.exp(-np.clip(total / np.maximum(count, 1) + self.bias, -30, 30)))).tolist()
 
 
-def fit(texts: list[str], labels: list[int], bag: Bag, dim: int = 16, epochs: int = 5, rate: float = 0.3,
+def fit(texts: list[str], labels: list[int], bag: Bag, dim: int = 16, epochs: int = 8, rate: float = 0.3,
         seed: int = 7) -> Model:
     """Train embeddings and softmax together, one text a step, with steps scaled per row by
     the gradients that it has seen. With labels of one class only, every text scores
@@ -136,7 +136,7 @@ def fit(texts: list[str], labels: list[int], bag: Bag, dim: int = 16, epochs: in
     return Model(bag, table @ lean, float(bias[1] - bias[0]))
 
 
-def learn(docs: DataFrame, labels: DataFrame, label: str, bag: Bag, per_label: int = 1500, max_chars: int = 20_000,
+def learn(docs: DataFrame, labels: DataFrame, label: str, bag: Bag, per_label: int = 1000, max_chars: int = 20_000,
           **settings) -> Model:
     """Model of ``labels``.``label`` (0 or 1), trained on at most ``per_label`` texts of each
     value, none longer than ``max_chars``: the bound of what the driver holds."""
