@@ -155,7 +155,7 @@ def periodic_beacon(events: DataFrame, interval_scope: str = "global") -> DataFr
         "_port_key", F.coalesce(F.col("dest_port"), F.lit(-1)))
     lag_keys = ["src_ip", "dest_ip"] if interval_scope == "global" else ["src_ip", "dest_ip", "_port_key"]
     pane_us = BEACON_BUCKET_S * US
-    rows = attach_previous(rows, lag_keys, ["t"], ["t"], time_bucket("t", BEACON_BUCKET_S))
+    rows = attach_previous(rows, lag_keys, ["t", "_port_key"], ["t"], time_bucket("t", BEACON_BUCKET_S))
     t_us, p_us = micros("t"), micros(F.col("prev")["t"])
     gap = (t_us - p_us).cast("decimal(38,0)")
     internal = F.col("prev").isNotNull() & (F.floor(p_us / pane_us) == F.floor(t_us / pane_us))

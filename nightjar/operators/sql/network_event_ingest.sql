@@ -6,4 +6,4 @@ SELECT event_id, ingest_time, coalesce(event_time, ts) AS event_time, log_type,
        service, dest_role, action, direction, is_outbound, bytes_transferred, bytes_sent, bytes_received,
        connection_count, query, query_type, host, server_name, domain, uri, method, status_code, filename, mime_type,
        file_source, sha256, reputation, first_seen_days, internal_hosts_contacting, comment
-FROM d WHERE coalesce(event_time, ts) IS NOT NULL AND src_ip IS NOT NULL AND trim(src_ip) <> ''
+FROM d WHERE coalesce(event_time, ts) IS NOT NULL AND src_ip IS NOT NULL AND regexp_matches(src_ip, '\S')

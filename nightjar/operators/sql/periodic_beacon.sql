@@ -9,7 +9,7 @@ WITH e AS (
     AND NOT (dest_ip LIKE '10.%' OR dest_ip LIKE '172.16.%' OR dest_ip LIKE '192.168.%')
     AND NOT dest_ip LIKE '151.101.%'
 ), g AS (
-  SELECT *, (epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY src_ip, dest_ip ORDER BY t))) / 1e6 AS gap FROM f
+  SELECT *, (epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY src_ip, dest_ip ORDER BY t, coalesce(dest_port, -1)))) / 1e6 AS gap FROM f
 ), w AS (
   SELECT g.*, (epoch_us(t) // 30000000) * 30000000 - i * 30000000 AS ws FROM g, range(10) r(i)
 ), a AS (

@@ -22,6 +22,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nightjar.functions.network import micros
 from nightjar.operators import correlate as C
@@ -77,11 +78,21 @@ def _latest(rows: DataFrame, cols: list[str]) -> DataFrame:
     return latest.select("detection_id", "r.*")
 
 
-def _stored_rows(spark: SparkSession, store: str) -> DataFrame | None:
+STORE_SCHEMA = T.StructType([
+    *(T.StructField(c, T.StringType()) for c in ("detection_id", "rule_id", "src_ip", "detection_type", "severity", "confidence")),
+    T.StructField("detected_at", T.TimestampType()), T.StructField("first_signal_time", T.TimestampType()),
+    T.StructField("signal_count", T.LongType()), T.StructField("evidence_ids", T.ArrayType(T.LongType())),
+    T.StructField(WRITTEN, T.LongType())])
+
+
+def _stored_rows(spark: SparkSession, store: str) -> DataFrame:
+    """The rows of all merges; none while nothing was merged yet."""
     try:
-        return read_written(spark, store)
-    except AnalysisException:
-        return None
+        return read_written(spark, store, STORE_SCHEMA)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], STORE_SCHEMA)
 
 
 def merge_detections(spark: SparkSession, store: str, changes: DataFrame, batch: str = BATCH) -> int:
@@ -93,11 +104,9 @@ def merge_detections(spark: SparkSession, store: str, changes: DataFrame, batch:
     rerun of any batch therefore adds nothing. Returns the number of rows added."""
     cols = [*C.DETECTION_COLUMNS, WRITTEN]
     new = _latest(changes.withColumn(WRITTEN, F.col(batch).cast("long")).select(*cols), cols)
-    old = _stored_rows(spark, store)
-    if old is not None:
-        known = old.groupBy("detection_id").agg(F.max(WRITTEN).alias("_known"))
-        new = new.join(known, "detection_id", "left") \
-            .filter(F.col("_known").isNull() | (F.col(WRITTEN) > F.col("_known"))).drop("_known")
+    known = _stored_rows(spark, store).groupBy("detection_id").agg(F.max(WRITTEN).alias("_known"))
+    new = new.join(known, "detection_id", "left") \
+        .filter(F.col("_known").isNull() | (F.col(WRITTEN) > F.col("_known"))).drop("_known")
     new = new.persist()
     added = new.count()
     if added:
@@ -108,6 +117,6 @@ def merge_detections(spark: SparkSession, store: str, changes: DataFrame, batch:
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The stored detections, one row per id as last written, in the detection-table columns."""
-    rows = read_written(spark, store)
+    rows = _stored_rows(spark, store)
     return _latest(rows.select(*C.DETECTION_COLUMNS, WRITTEN), [*C.DETECTION_COLUMNS, WRITTEN]) \
         .select(*C.DETECTION_COLUMNS)

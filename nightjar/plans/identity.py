@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nightjar.operators import identity as I
+from nightjar.session import run_dir
+from nightjar.sources.sinks import write_and_read
 from nightjar.sources.tables import read_table
 
 
@@ -37,8 +39,8 @@ def ad_normalize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def identity_normalize(spark: SparkSession, root: str) -> DataFrame:
-    """The four vendor login sources in one common identity event table."""
-    return _normalized(spark, root)
+    """The four vendor login sources in one common identity event table, written and read back."""
+    return write_and_read(_normalized(spark, root), f"{run_dir(spark, 'identity_normalize')}/logins")
 
 
 def login_pairs(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from nightjar.operators import catalogue, envelope, upsert
 from nightjar.operators import correlate as C
 from nightjar.session import run_dir
 from nightjar.sources import ingest
-from nightjar.sources.sinks import read_written, write_table
+from nightjar.sources.sinks import read_written, write_and_read, write_table
 from nightjar.sources.tables import read_table
 from nightjar.streaming import topics
 
@@ -26,22 +26,20 @@ def network_event_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Clean events partitioned by UTC date, quarantine beside them; returns the clean table."""
     out = run_dir(spark, "network_event_ingest")
     events = read_table(spark, root, "net_events")
-    write_table(ingest.clean_events(events), f"{out}/events", ["event_date"])
     write_table(ingest.quarantined_events(events), f"{out}/quarantine")
-    return read_written(spark, f"{out}/events").select(*ingest.CLEAN_COLUMNS)
+    return write_and_read(ingest.clean_events(events), f"{out}/events", ["event_date"]).select(*ingest.CLEAN_COLUMNS)
 
 
-def write_signals(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
+def write_signals(events: DataFrame, path: str) -> DataFrame:
     """All eighteen signals in the envelope, written partitioned by type and UTC date."""
     rows = envelope.all_signals(events).withColumn("signal_date", utc_date("signal_time"))
-    write_table(rows, path, ["signal_type", "signal_date"])
-    return read_written(spark, path).select(*envelope.ENVELOPE_COLUMNS)
+    return write_and_read(rows, path, ["signal_type", "signal_date"]).select(*envelope.ENVELOPE_COLUMNS)
 
 
 def signals_batch_run(spark: SparkSession, root: str) -> DataFrame:
     """All eighteen signals over the event table, written as one signal envelope table."""
     out = run_dir(spark, "signals_batch_run")
-    return write_signals(spark, read_table(spark, root, "net_events"), f"{out}/signals")
+    return write_signals(read_table(spark, root, "net_events"), f"{out}/signals")
 
 
 def rule_catalogue_load(spark: SparkSession, root: str) -> DataFrame:
@@ -60,20 +58,18 @@ def _detections(spark: SparkSession, root: str) -> DataFrame:
 def correlation_batch_run(spark: SparkSession, root: str) -> DataFrame:
     """The signal table correlated with the rule catalogue, written as the detection table."""
     out = run_dir(spark, "correlation_batch_run")
-    write_table(_detections(spark, root), f"{out}/detections", ["rule_id"])
-    return read_written(spark, f"{out}/detections").select(*C.DETECTION_COLUMNS)
+    return write_and_read(_detections(spark, root), f"{out}/detections", ["rule_id"]).select(*C.DETECTION_COLUMNS)
 
 
 def events_to_detections(spark: SparkSession, root: str) -> DataFrame:
     """Events to signals (written) to rolling detections (written)."""
     out = run_dir(spark, "events_to_detections")
-    signals = write_signals(spark, read_table(spark, root, "net_events"), f"{out}/signals")
+    signals = write_signals(read_table(spark, root, "net_events"), f"{out}/signals")
     signals = signals.filter(F.col("src_ip").isNotNull() & F.col("signal_time").isNotNull()) \
         .withColumn("signal_id", F.monotonically_increasing_id())
     rules = catalogue.valid_rules(read_table(spark, root, "detection_rules"))
     det = C.correlate_rolling(signals, rules)
-    write_table(det, f"{out}/detections", ["rule_id"])
-    return read_written(spark, f"{out}/detections").select(
+    return write_and_read(det, f"{out}/detections", ["rule_id"]).select(
         "rule_id", "src_ip", "detected_at", "first_signal_time", "signal_count", "detection_type", "severity",
         "confidence")
 
@@ -84,20 +80,18 @@ def detection_store_widen(spark: SparkSession, root: str) -> DataFrame:
     (null for other rules); older readers still read every row."""
     out = run_dir(spark, "detection_store_widen")
     store = f"{out}/detections"
-    write_table(_detections(spark, root), store, ["rule_id"])
+    written = write_and_read(_detections(spark, root), store, ["rule_id"])
     signals = C.usable_signals(read_table(spark, root, "signal_feed"))
     rules = C.rule_with_types(catalogue.valid_rules(read_table(spark, root, "detection_rules")), EXFILTRATION_TYPES)
     metrics = C.correlate_rolling(signals, rules, extracts=[
         C.count_attribute("OUTBOUND_SPIKE", "bytes_uploaded", "bytes_exfiltrated"),
         C.count_attribute("DESTINATION_DIVERSITY", "unique_destinations", "destination_count")])
-    old = read_written(spark, store).join(C.broadcast_if_small(rules.select("rule_id"), C.MAX_BROADCAST_RULES),
+    old = written.join(C.broadcast_if_small(rules.select("rule_id"), C.MAX_BROADCAST_RULES),
                                           "rule_id", "left_semi")
     wide = old.join(metrics.select("rule_id", "src_ip", "detected_at", "bytes_exfiltrated", "destination_count"),
                     ["rule_id", "src_ip", "detected_at"], "left")
-    wide_path = f"{out}/widened"
-    write_table(wide, wide_path, ["rule_id"])
-    write_table(read_written(spark, wide_path), store, ["rule_id"])
-    return read_written(spark, store, merge_schema=True).select(
+    write_table(write_and_read(wide, f"{out}/widened", ["rule_id"]), store, ["rule_id"])
+    return read_written(spark, store, wide.schema).select(
         *C.DETECTION_COLUMNS, "bytes_exfiltrated", "destination_count")
 
 

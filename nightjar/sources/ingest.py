@@ -14,7 +14,7 @@ CLEAN_COLUMNS = [f.name for f in NET_EVENTS.fields if f.name != "ts"]
 
 def _reason() -> F.Column:
     return (F.when(event_time().isNull(), "no event time")
-            .when(F.col("src_ip").isNull() | (F.trim("src_ip") == ""), "no source address"))
+            .when(F.col("src_ip").isNull() | ~F.col("src_ip").rlike(r"\S"), "no source address"))
 
 
 def checked_events(events: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
@@ -16,8 +17,16 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     writer.parquet(path)
 
 
-def read_written(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
-    return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A written table with the types it was written with. The schema keeps partition values
+    such as rule "001" as text, makes a table without rows readable, and gives null for
+    columns that older files lack."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    write_table(df, path, partition_by)
+    return read_written(df.sparkSession, path, df.schema)
 
 
 def write_json(df: DataFrame, path: str) -> None:

@@ -1,33 +1,50 @@
-"""Repeated deliveries removed from the event stream with Spark's native streaming state.
+"""Repeated deliveries removed from the event stream, however late an event arrives.
 
-A repeated delivery repeats the whole row, ingest time included, so copies of an event
-share one ingest time. With a watermark on ingest time, ``dropDuplicatesWithinWatermark``
-keeps each event id in the state store only until the watermark passes its ingest time
-plus the delay, so state stays bounded while every copy that arrives within the delay of
-the first is dropped.
+A repeated delivery repeats the whole row, ingest time included, so copies of an event lie
+in one ingest hour. Each micro-batch is compared with the stored events of its own ingest
+hours only, and what is new is appended there. Nothing is dropped for being late, no
+state grows with the run, and a micro-batch that is run again adds nothing twice.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from nightjar.functions.network import micros
 from nightjar.sources.schemas import NET_EVENTS
+from nightjar.sources.sinks import read_written
 from nightjar.sources.tables import stream_files
 
-# Copies arrive this close behind the first delivery (by ingest time).
-COPY_DELAY = "10 minutes"
+HOUR = "ingest_hour"
+STORED = T.StructType([*NET_EVENTS.fields, T.StructField(HOUR, T.LongType())])
 
 
-def dedup_events(stream: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
-    """The event stream with one row per event id."""
-    return stream.withWatermark("ingest_time", delay).dropDuplicatesWithinWatermark(["event_id"])
+def stored_events(spark: SparkSession, out: str) -> DataFrame:
+    """The de-duplicated events at ``out``; none before the first micro-batch."""
+    try:
+        return read_written(spark, out, STORED)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], STORED)
+
+
+def append_new_events(batch: DataFrame, out: str) -> None:
+    """Append the events of ``batch`` whose id is not stored yet in their ingest hour."""
+    rows = batch.dropDuplicates(["event_id"]).withColumn(HOUR, F.floor(micros("ingest_time") / F.lit(3_600_000_000)))
+    hours = [r[0] for r in rows.select(HOUR).distinct().collect()]
+    known = stored_events(batch.sparkSession, out).where(F.col(HOUR).isin(hours)).select("event_id", HOUR)
+    rows.join(known, ["event_id", HOUR], "left_anti").select(*STORED.names).write.mode("append").partitionBy(HOUR).parquet(out)
 
 
 def run_dedup_stream(spark: SparkSession, folder: str, out: str, checkpoint: str, pattern: str = "*.parquet",
-                     files_per_trigger: int | None = None, delay: str = COPY_DELAY) -> None:
-    """Append the de-duplicated events of the files the source holds now to Parquet at
-    ``out``; restartable from ``checkpoint`` (the file sink commits exactly once)."""
-    stream = dedup_events(stream_files(spark, NET_EVENTS, folder, pattern, files_per_trigger), delay)
-    query = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
+                     files_per_trigger: int | None = None) -> None:
+    """Append the new events of the files the source holds now to Parquet at ``out``;
+    restartable from ``checkpoint``."""
+    query = (stream_files(spark, NET_EVENTS, folder, pattern, files_per_trigger).writeStream
+             .foreachBatch(lambda batch, _: append_new_events(batch, out))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

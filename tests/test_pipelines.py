@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from nightjar.operators import reference_sql
 from nightjar.plans import correlation, pipelines, signals
+from nightjar.sources.schemas import TABLES
+from nightjar.sources.sinks import write_and_read
+from nightjar.sources.tables import read_table
 from oracle import assert_same, duck
 
 SIGNAL_QUERIES = {
@@ -73,11 +76,13 @@ def test_widened_store(spark, data_dir):
     wide = pipelines.detection_store_widen(spark, root)
     exfil = {(r.src_ip, r.detected_at): (r.bytes_exfiltrated, r.destination_count)
              for r in correlation.exfiltration_detection(spark, root).collect()}
+    rules = read_table(spark, root, "detection_rules").collect()
+    exfil_rule = next(r.rule_id for r in rules if set(r.required_signals) == set(pipelines.EXFILTRATION_TYPES))
     rows = wide.collect()
     assert len(rows) == pipelines.correlation_batch_run(spark, root).count()
     for r in rows:
         got = (r.bytes_exfiltrated, r.destination_count)
-        assert got == exfil.get((r.src_ip, r.detected_at), (None, None)) or r.rule_id != "R004"
+        assert got == (exfil.get((r.src_ip, r.detected_at), (None, None)) if r.rule_id == exfil_rule else (None, None))
         if r.bytes_exfiltrated is not None:
             assert got == exfil[(r.src_ip, r.detected_at)]
     assert sum(r.bytes_exfiltrated is not None for r in rows) == len(exfil)
@@ -95,3 +100,17 @@ def test_end_to_end_matches_correlation_of_written_signals(spark, data_dir):
     e2e = pipelines.events_to_detections(spark, root)
     assert e2e.count() > 0
     assert e2e.filter(F.col("signal_count") < 1).count() == 0
+
+
+def test_jobs_run_on_a_quiet_input(spark, data_dir, tmp_path):
+    for name, schema in TABLES.items():
+        rows = read_table(spark, str(data_dir / "sf0.001"), name)
+        (rows if name == "detection_rules" else spark.createDataFrame([], schema)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for name in ("network_event_ingest", "signals_batch_run", "events_to_detections", "correlation_batch_run", "detection_upsert",
+                 "detection_store_widen"):
+        assert getattr(pipelines, name)(spark, str(tmp_path)).count() == 0
+
+
+def test_rule_ids_stay_text(spark, tmp_path):
+    rows = spark.createDataFrame([("001", 1)], "rule_id string, n int")
+    assert write_and_read(rows, str(tmp_path / "t"), ["rule_id"]).first().rule_id == "001"

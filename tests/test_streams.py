@@ -127,16 +127,15 @@ def test_identity_stream_restart_equals_batch(spark, data_dir, scratch, folder,
 
 
 def test_dedup_stream_restart_equals_batch(spark, data_dir, scratch):
-    # The generated tables are stored in arrival order, as a stream delivers them (the odd
-    # copy is shuffled, so most of its rows would be late for any ingest-time watermark).
-    root = data_dir / "sf0.01"
+    # The odd copy is shuffled over its whole week, so most rows arrive hours behind others.
+    root = data_dir / "odd"
     staged = scratch / "staged"
     staged.mkdir()
     files = split_in_order(root / "net_events.parquet", staged, 4, "net_events")
     out, ckpt = str(scratch / "out"), str(scratch / "checkpoint")
     dedup.run_dedup_stream(spark, str(_feed(scratch, files, 2)), out, ckpt, files_per_trigger=1)
     dedup.run_dedup_stream(spark, str(_feed(scratch, files, 4)), out, ckpt, files_per_trigger=1)
-    got = spark.read.parquet(out)
+    got = dedup.stored_events(spark, out)
     events = read_table(spark, str(root), "net_events")
     assert got.count() == got.select("event_id").distinct().count()
     assert events.count() > events.select("event_id").distinct().count()
