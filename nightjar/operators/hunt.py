@@ -4,8 +4,9 @@ The windowed signals (``nightjar.operators.signals``) are the production profile
 hunt is the simpler, window-free profile an analyst runs over an extract of events (a
 capture file, an hour of traffic): every detector looks at all events of the extract at
 once. Here the event table is cut into extracts of ``extract_s`` seconds of event time
-(one hour by default), and each extract is hunted independently, so the work grows with
-the table and no extract is held by one task.
+(one hour by default) that overlap by half, so that an incident of up to half an extract
+lies in one as a whole. Each extract is hunted independently, so the work grows with the
+table and no extract is held by one task; most incidents show in two extracts.
 
 Differences from the windowed signals:
 
@@ -28,7 +29,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,9 +92,11 @@ def _name_of(port: Column, names: dict) -> Column:
 
 
 def extracts(events: DataFrame, extract_s: int = EXTRACT_S) -> DataFrame:
-    """Events with their time ``t`` and extract number ``_x``; rows without a time dropped."""
+    """Events with their time ``t``, once for each of the two extracts ``_x`` that hold them;
+    extract x begins x half extracts after the epoch. Rows without a time are dropped."""
     rows = events.select(*HUNT_COLUMNS).withColumn("t", event_time()).filter(F.col("t").isNotNull())
-    return rows.withColumn("_x", F.floor(micros("t") / F.lit(extract_s * US)))
+    half = F.floor(micros("t") / F.lit(extract_s * US // 2))
+    return rows.withColumn("_x", F.explode(F.array(half - 1, half)))
 
 
 def _signal(df: DataFrame, signal_type: str, severity: Column, attrs: list[Column], src: Column = None) -> DataFrame:
@@ -297,10 +299,10 @@ PER_HOST = [data_staging, outbound_spike, destination_diversity, dns_query_burst
 
 def whole_batch_hunt(events: DataFrame, extract_s: int = EXTRACT_S) -> DataFrame:
     """All window-free detectors over every extract of ``extract_s`` seconds."""
-    rows = extracts(events, extract_s).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = extracts(events, extract_s)
     parts = [extract_wide(rows)] + [fn(rows) for fn in PER_HOST]
     out = reduce(DataFrame.unionByName, parts)
-    start = F.col("_x") * F.lit(extract_s * US)
+    start = F.col("_x") * F.lit(extract_s * US // 2)
     return out.select(F.timestamp_micros(start).alias("extract_start"),
                       F.timestamp_micros(start + F.lit(extract_s * US)).alias("extract_end"),
                       "signal_type", "src_ip", "severity", "signal_time", "attributes")

@@ -17,7 +17,7 @@ from nightjar.plans import operations
 from nightjar.sources.schemas import NET_EVENTS
 
 INTERNAL = ("10.", "172.16.", "192.168.")
-EXTRACT_US = H.EXTRACT_S * 1_000_000
+HALF_US = H.EXTRACT_S * 500_000
 
 
 def _internal(ip):
@@ -39,7 +39,8 @@ def brute_force(rows) -> set:
     for r in rows:
         t = r["event_time"] or r["ts"]
         if t is not None:
-            by_x[_us(t) // EXTRACT_US].append((t, r))
+            for x in (_us(t) // HALF_US - 1, _us(t) // HALF_US):
+                by_x[x].append((t, r))
     out = set()
     for x, evs in by_x.items():
         evs.sort(key=lambda p: (p[0], p[1]["event_id"]))
@@ -186,7 +187,7 @@ def spark_rows(df) -> set:
     for r in df.collect():
         attrs = json.loads(r.attributes)
         attrs = tuple(sorted((k, round(v, 6) if isinstance(v, float) else v) for k, v in attrs.items()))
-        out.add((_us(r.extract_start) // EXTRACT_US, r.signal_type, r.src_ip, r.severity, r.signal_time, attrs))
+        out.add((_us(r.extract_start) // HALF_US, r.signal_type, r.src_ip, r.severity, r.signal_time, attrs))
     return out
 
 
@@ -219,6 +220,15 @@ def test_lateral_movement_extract(spark):
                                         {"unique_services": 4, "services_list": "RDP, SMB, SSH, WinRM"})
 
 
+def test_scan_across_the_hour(spark):
+    # Made up for the test: thirty ports within thirty seconds, half of them after the hour.
+    base = dt.datetime(2025, 1, 29, 10, 59, 45)
+    rows = [{"event_id": i, "ingest_time": base, "log_type": "conn", "event_time": base + dt.timedelta(seconds=i),
+             "src_ip": "10.0.0.5", "dest_ip": "10.0.1.9", "dest_port": 8000 + i} for i in range(30)]
+    found = {r.signal_type for r in H.whole_batch_hunt(_events(spark, rows)).collect()}
+    assert {"PORT_SCAN", "CONNECTION_SPIKE"} <= found
+
+
 def test_backup_targeting_extract(spark):
     # Made up for the test: one host contacting three backup servers with two admin
     # protocols, then destroying recovery points four times.
