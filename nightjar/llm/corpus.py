@@ -37,15 +37,24 @@ def held_out(parts: int, remainder: int) -> Column:
     return F.coalesce(fold(parts) == remainder, F.lit(False))
 
 
+def hashed_sample(rows: DataFrame, label: str, per_label: int, *key: str) -> DataFrame:
+    """At most ``per_label`` rows of each value of ``label``: the first by the hash of ``key``.
+
+    The hashes of a common value are cut to the lowest share that holds about four times as
+    many rows as wanted, so no task sorts all rows of a value, however many there are."""
+    place = F.xxhash64(*key)
+    # One row for each value, as many as the models have classes.
+    share = F.broadcast(rows.groupBy(F.col(label).alias("value")).agg((4 * per_label / F.count("*")).alias("share")))
+    low = rows.join(share, F.col(label) == F.col("value")).where(place / F.lit(2.0**64) + 0.5 <= F.col("share")).drop("value", "share")
+    order = Window.partitionBy(label).orderBy(place, *key)
+    return low.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).drop("place")
+
+
 def sampled_ids(rows: DataFrame, label: str, per_label: int) -> DataFrame:
-    """(doc_id, ``label``) of at most ``per_label`` ids for each label value.
-
-    Ids are taken in the order of their hash, so the sample is the same on every run, and
-    the result is small enough to broadcast: ``per_label`` rows for each label value."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return (rows.select("doc_id", label).where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).distinct()
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
-            .select("doc_id", label))
+    """(doc_id, ``label``) of at most ``per_label`` ids for each label value: the same ids on
+    every run, and few enough to broadcast. Rows without an id or a label are left out."""
+    return hashed_sample(rows.select("doc_id", label).where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()),
+                         label, per_label, "doc_id")
 
 
 def annotate(docs: DataFrame, keep: list[str], schema: str, function: Callable[..., list[list]],

@@ -6,10 +6,10 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightjar.llm.corpus import saved, table
+from nightjar.llm.corpus import hashed_sample, saved, table
 
 FEATURES = ["n_chars", "transitions", "digit_share", "distinct_share", "dictionary_share", "named_before", "named_within",
             "test_path", "words_before", "words_after"]
@@ -75,9 +75,8 @@ def label_findings(found: DataFrame) -> DataFrame:
 def train_forest(labelled: DataFrame, per_label: int = 1000, trees: int = 20, depth: int = 6) -> PipelineModel | None:
     """Random forest on at most ``per_label`` findings of each label, the first by a hash of
     their place; None where only one label occurs."""
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id", "word"))
-    sample = (labelled.where("label IS NOT NULL").select("doc_id", "word", "label", *FEATURES)
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label))
+    sample = hashed_sample(labelled.where("label IS NOT NULL").select("doc_id", "word", "label", *FEATURES),
+                           "label", per_label, "doc_id", "word")
     if sample.select("label").distinct().count() < 2:
         return None
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample)
