@@ -19,14 +19,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nightjar.functions.network import micros
 from nightjar.operators import correlate as C
-from nightjar.sources.sinks import read_written
+from nightjar.sources.sinks import read_stored
 
 HOUR_US = 3_600_000_000
 BATCH = "_batch"
@@ -87,12 +86,7 @@ STORE_SCHEMA = T.StructType([
 
 def _stored_rows(spark: SparkSession, store: str) -> DataFrame:
     """The rows of all merges; none while nothing was merged yet."""
-    try:
-        return read_written(spark, store, STORE_SCHEMA)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], STORE_SCHEMA)
+    return read_stored(spark, store, STORE_SCHEMA)
 
 
 def merge_detections(spark: SparkSession, store: str, changes: DataFrame, batch: str = BATCH) -> int:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -17,13 +18,23 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     writer.parquet(path)
 
 
-def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """A written table with the types it was written with. The schema keeps partition values
     such as rule "001" as text, makes a table without rows readable, and gives null for
     columns that older files lack."""
     return spark.read.schema(schema).parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """As ``read_written``, and no rows while nothing has been written to ``path``."""
+    try:
+        return read_written(spark, path, schema)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     write_table(df, path, partition_by)
     return read_written(df.sparkSession, path, df.schema)

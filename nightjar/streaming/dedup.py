@@ -8,14 +8,13 @@ state grows with the run, and a micro-batch that is run again adds nothing twice
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nightjar.functions.network import micros
 from nightjar.sources.schemas import NET_EVENTS
-from nightjar.sources.sinks import read_written
+from nightjar.sources.sinks import read_stored
 from nightjar.sources.tables import stream_files
 
 HOUR = "ingest_hour"
@@ -24,12 +23,7 @@ STORED = T.StructType([*NET_EVENTS.fields, T.StructField(HOUR, T.LongType())])
 
 def stored_events(spark: SparkSession, out: str) -> DataFrame:
     """The de-duplicated events at ``out``; none before the first micro-batch."""
-    try:
-        return read_written(spark, out, STORED)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], STORED)
+    return read_stored(spark, out, STORED)
 
 
 def append_new_events(batch: DataFrame, out: str) -> None:

@@ -1,17 +1,15 @@
 """Impossible-travel detection over the four vendor login feeds read as streams.
 
-The four sources are normalised per row as they stream in and unioned into one
-micro-batch feed. Successful logins are landed; the watermark is the lowest of the four
-sources' highest login times minus the allowed lateness, so one source that lags holds
-detections back instead of losing them. A detection is appended once its current login
-lies below the watermark: the login before it in (time, source, ref) order has then
-arrived, however late it came. The last login of each user before the range being
-computed is carried from one micro-batch to the next, so a pair spanning micro-batches
-is found without re-reading history.
+Each micro-batch adds its successful logins to a stored table and works out anew the
+detections of the users it touches. A login therefore pairs by its own time, however late
+it arrives, and detections that it changes or withdraws are corrected. Results are
+appended with the number of their micro-batch, and readers take each user's latest. A
+micro-batch that runs again adds copies of logins, which form no pairs, and a newer result.
 """
 
 from __future__ import annotations
 
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,43 +17,45 @@ from pyspark.sql import functions as F
 
 from nightjar.operators import identity as I
 from nightjar.sources.schemas import AD_LOGONS, ENTRA_SIGNINS, OKTA_EVENTS, VPN_LOGINS
+from nightjar.sources.sinks import read_stored, read_written
 from nightjar.sources.tables import stream_files
-from nightjar.streaming.incremental import IncrementalRun, Step, run_stream
-
-US = 1_000_000
-# Logins of one source may arrive this long after a later login of the same source.
-ALLOWED_LATENESS_S = 3600
 
 SOURCES = {
-    "entra_signins": (ENTRA_SIGNINS, I.normalize_entra, "entra_id"),
-    "okta_events": (OKTA_EVENTS, I.normalize_okta, "okta"),
-    "vpn_logins": (VPN_LOGINS, I.normalize_vpn, "vpn"),
-    "ad_logons": (AD_LOGONS, I.normalize_ad, "active_directory"),
+    "entra_signins": (ENTRA_SIGNINS, I.normalize_entra),
+    "okta_events": (OKTA_EVENTS, I.normalize_okta),
+    "vpn_logins": (VPN_LOGINS, I.normalize_vpn),
+    "ad_logons": (AD_LOGONS, I.normalize_ad),
 }
-ORDER = ["event_time", "source_system", "event_ref"]
-
-
-def emit_travel(step: Step) -> DataFrame:
-    rows = step.rows.select(*I.COLUMNS)
-    if step.carry is not None:
-        rows = rows.unionByName(step.carry.select(*I.COLUMNS))
-    return I.impossible_travel(rows)
-
-
-def carry_last_login(prev: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Each user's last successful login before the new range start."""
-    rows = rows.select(*I.COLUMNS)
-    if prev is not None:
-        rows = rows.unionByName(prev.select(*I.COLUMNS))
-    last = rows.groupBy("user_id").agg(F.max_by(F.struct(*I.COLUMNS), F.struct(*ORDER)).alias("r"))
-    return last.select("r.*")
-
 
-def travel_run(spark: SparkSession, state_dir: str, lateness_s: int = ALLOWED_LATENESS_S) -> IncrementalRun:
-    return IncrementalRun(
-        spark, state_dir, time=F.col("event_time"), delay_us=lateness_s * US, lookback_us=0, emit=emit_travel,
-        result_time="current_time", sources=[s for _, _, s in SOURCES.values()], source=F.col("source_system"),
-        carry=carry_last_login, land_filter=F.col("auth_result") == "success")
+TRAVEL = """detection_type string, severity string, user_id string, previous_source string, current_source string,
+    previous_city string, current_city string, previous_time timestamp, current_time timestamp, elapsed_minutes double,
+    distance_km double, speed_kmh double, current_ip string, mfa_result string, device_trust string,
+    asn_reputation string, risk_score int"""
+# ``travel`` is null in the row that says only that a user was looked at.
+RESULTS = f"user_id string, travel struct<{TRAVEL}>, batch long, attempt long"
+
+
+def correct_detections(batch: DataFrame, batch_id: int, state_dir: str) -> None:
+    """Store the logins of ``batch`` and the present detections of their users."""
+    new = I.successful(batch).select(*I.COLUMNS)
+    new.write.mode("append").parquet(f"{state_dir}/logins")
+    logins = read_written(batch.sparkSession, f"{state_dir}/logins", new.schema)
+    users = new.select(F.col("user_id").alias("touched")).distinct()
+    found = I.impossible_travel(logins.join(users, F.col("user_id").eqNullSafe(F.col("touched")), "left_semi"))
+    looked_at = users.select(F.col("touched").alias("user_id"), F.lit(None).cast(f"struct<{TRAVEL}>").alias("travel"))
+    (looked_at.unionByName(found.select("user_id", F.struct(*I.TRAVEL_COLUMNS).alias("travel")))
+     .withColumns({"batch": F.lit(batch_id).cast("long"), "attempt": F.lit(time.time_ns()).cast("long")})
+     .write.mode("append").parquet(f"{state_dir}/results"))
+
+
+def stored_travel(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The detections as they stand; none before the first micro-batch."""
+    results = read_stored(spark, f"{state_dir}/results", RESULTS)
+    latest = (results.groupBy(F.col("user_id").alias("known")).agg(F.max(F.struct("batch", "attempt")).alias("latest"))
+              .select("known", F.col("latest.batch").alias("last_batch"), F.col("latest.attempt").alias("last_attempt")))
+    current = (F.col("user_id").eqNullSafe(F.col("known")) & (F.col("batch") == F.col("last_batch")) &
+               (F.col("attempt") == F.col("last_attempt")))
+    return results.where("travel IS NOT NULL").join(latest, current, "left_semi").select("travel.*")
 
 
 def login_stream(spark: SparkSession, folders: dict[str, tuple[str, str]],
@@ -63,20 +63,16 @@ def login_stream(spark: SparkSession, folders: dict[str, tuple[str, str]],
     """The four vendor feeds as one stream of normalised logins. ``folders`` maps each
     source table name to (folder, file name pattern)."""
     parts = []
-    for name, (schema, normalize, _) in SOURCES.items():
+    for name, (schema, normalize) in SOURCES.items():
         folder, pattern = folders[name]
         parts.append(normalize(stream_files(spark, schema, folder, pattern, files_per_trigger)))
     return reduce(DataFrame.unionByName, parts)
 
 
 def run_travel_stream(spark: SparkSession, folders: dict[str, tuple[str, str]], state_dir: str,
-                      files_per_trigger: int | None = None, close: bool = True,
-                      lateness_s: int = ALLOWED_LATENESS_S) -> IncrementalRun:
-    """Process what the four sources hold now from the checkpoint in ``state_dir``; with
-    ``close`` also emit what is still held back (the input is complete)."""
-    run = travel_run(spark, state_dir, lateness_s)
-    query = run_stream(login_stream(spark, folders, files_per_trigger), run, f"{state_dir}/checkpoint")
+                      files_per_trigger: int | None = None) -> None:
+    """Process what the four sources hold now, from the checkpoint in ``state_dir`` on."""
+    query = (login_stream(spark, folders, files_per_trigger).writeStream
+             .foreachBatch(lambda batch, batch_id: correct_detections(batch, batch_id, state_dir))
+             .option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    if close:
-        run.close()
-    return run

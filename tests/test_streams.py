@@ -4,6 +4,7 @@ micro-batch adds nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -16,6 +17,7 @@ import pytest
 from nightjar.operators import catalogue, envelope
 from nightjar.operators import correlate as C
 from nightjar.operators import identity as I
+from nightjar.sources.schemas import VPN_LOGINS
 from nightjar.sources.tables import read_table
 from nightjar.streaming import correlation_stream, dedup, identity_stream, signals_stream
 
@@ -102,9 +104,9 @@ def test_correlation_stream_restart_equals_batch(spark, data_dir, scratch):
 
 
 # The generated tables hold each vendor feed in time order; the odd copy is shuffled over
-# its whole week, so the run is told that logins may be up to seven days late.
-@pytest.mark.parametrize("folder,lateness_s", [("sf0.01", 3600), ("odd", 7 * 86_400)])
-def test_identity_stream_restart_equals_batch(spark, data_dir, scratch, folder, lateness_s):
+# its whole week, so most logins arrive days late.
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_identity_stream_restart_equals_batch(spark, data_dir, scratch, folder):
     root = data_dir / folder
     staged = scratch / "staged"
     staged.mkdir()
@@ -115,17 +117,44 @@ def test_identity_stream_restart_equals_batch(spark, data_dir, scratch, folder,
     folders = {name: (str(src), f"{name}-*.parquet") for name in identity_stream.SOURCES}
     for name in parts:
         _feed(scratch, parts[name], 2)
-    identity_stream.run_travel_stream(spark, folders, state, files_per_trigger=1, close=False,
-                                      lateness_s=lateness_s)
+    identity_stream.run_travel_stream(spark, folders, state, files_per_trigger=1)
     for name in parts:
         _feed(scratch, parts[name], 3)
-    run = identity_stream.run_travel_stream(spark, folders, state, files_per_trigger=1, lateness_s=lateness_s)
-    got = run.output().select(*I.TRAVEL_COLUMNS)
+    identity_stream.run_travel_stream(spark, folders, state, files_per_trigger=1)
+    got = identity_stream.stored_travel(spark, state)
     tables = [read_table(spark, str(root), t) for t in identity_stream.SOURCES]
     expected = I.impossible_travel(I.normalize_identity(*tables))
     same_rows(got, expected)
 
 
+def test_late_login_corrects_stored_travel(spark, scratch):
+    # Made up for the test: a login in Tokyo between two in Paris arrives eight hours late.
+    schema = I.normalize_vpn(spark.createDataFrame([], VPN_LOGINS)).schema
+
+    def logins(*rows):
+        fill = dict.fromkeys(["event_type", "mfa_result", "device_trust", "asn_reputation"], "unknown")
+        fill |= {"source_system": "vpn", "auth_result": "success", "user_id": "ana", "risk_score": 0}
+        return spark.createDataFrame([tuple({**fill, **r}.get(f) for f in schema.names) for r in rows], schema)
+
+    paris, tokyo = {"city": "Paris", "latitude": 48.9, "longitude": 2.4}, {"city": "Tokyo", "latitude": 35.7, "longitude": 139.7}
+    first = logins({"event_ref": "a", "event_time": dt.datetime(2026, 1, 5, 8), **paris},
+                   {"event_ref": "c", "event_time": dt.datetime(2026, 1, 5, 20), **paris})
+    late = logins({"event_ref": "b", "event_time": dt.datetime(2026, 1, 5, 12), **tokyo})
+    state = str(scratch / "state")
+    assert identity_stream.stored_travel(spark, state).count() == 0
+    identity_stream.correct_detections(first, 0, state)
+    assert identity_stream.stored_travel(spark, state).count() == 0
+    for _ in range(2):  # the second time as after a restart
+        identity_stream.correct_detections(late, 1, state)
+        got = identity_stream.stored_travel(spark, state)
+        same_rows(got, I.impossible_travel(first.union(late)))
+        assert got.count() == 2
+    # Another login in Tokyo, an hour before the last one in Paris, changes the last pair.
+    again = logins({"event_ref": "d", "event_time": dt.datetime(2026, 1, 5, 19), **tokyo})
+    identity_stream.correct_detections(again, 2, state)
+    same_rows(identity_stream.stored_travel(spark, state), I.impossible_travel(first.union(late).union(again)))
+
+
 def test_dedup_stream_restart_equals_batch(spark, data_dir, scratch):
     # The odd copy is shuffled over its whole week, so most rows arrive hours behind others.
     root = data_dir / "odd"
