@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nightjar.functions.network import micros
+from nightjar.sources.sinks import read_written
 
 HOUR_US = 3_600_000_000
 T_US = "_t_us"
@@ -209,7 +210,7 @@ class IncrementalRun:
         rows = rows.withColumn(T_US, micros("_t")).withColumn(SOURCE, self.source) \
             .withColumn(HOUR, F.floor(F.col(T_US) / F.lit(HOUR_US))).drop("_t")
         rows.write.mode("errorifexists").partitionBy(HOUR).parquet(self._path("landed", attempt))
-        mine = self.spark.read.parquet(self._path("landed", attempt))
+        mine = read_written(self.spark, self._path("landed", attempt), rows.schema)
         highs = {r[SOURCE]: r["m"] for r in mine.groupBy(SOURCE).agg(F.max(T_US).alias("m")).collect()}
         landed = bool(highs)
         marks = dict(prev.marks) if prev else {}

@@ -13,6 +13,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from nightjar.operators import catalogue, envelope
 from nightjar.operators import correlate as C
@@ -20,6 +21,7 @@ from nightjar.operators import identity as I
 from nightjar.sources.schemas import VPN_LOGINS
 from nightjar.sources.tables import read_table
 from nightjar.streaming import correlation_stream, dedup, identity_stream, signals_stream
+from nightjar.streaming.incremental import IncrementalRun
 
 
 def split_in_order(table: Path, out: Path, parts: int, prefix: str) -> list[Path]:
@@ -127,6 +129,15 @@ def test_identity_stream_restart_equals_batch(spark, data_dir, scratch, folder):
     same_rows(got, expected)
 
 
+def test_micro_batch_without_usable_rows(spark, scratch):
+    run = IncrementalRun(spark, str(scratch / "state"), time=F.col("t"), delay_us=0, lookback_us=0,
+                         emit=lambda step: step.rows.select("t"), result_time="t")
+    for n, t in enumerate([None, dt.datetime(2026, 1, 5), None]):
+        run.process(spark.createDataFrame([(t,)], "t timestamp"), n)
+    run.close()
+    assert run.output().count() == 1
+
+
 def test_late_login_corrects_stored_travel(spark, scratch):
     # Made up for the test: a login in Tokyo between two in Paris arrives eight hours late.
     schema = I.normalize_vpn(spark.createDataFrame([], VPN_LOGINS)).schema
