@@ -8,13 +8,16 @@ Pieces then find their sequence and place by their number within their length.""
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,32 +25,28 @@ from nightjar.llm.corpus import saved, table
 
 SEQUENCE = 2048
 END_ID = 0
-CACHED_CHUNKS = 300_000
-
-# White space as byte-level tokenizers see it. A token never joins a word to white space
-# other than the single blank before it, so texts can be tokenised in the chunks below.
+# The vocabulary's split pattern: contractions, words, numbers, other signs, white space.
+_SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+_END_OF_TEXT = "<|endoftext|>"
+# The pattern goes back over white space before a word, which fails on very long runs. The last
+# white space of a run is split off in any case, so texts can be cut in front of it.
 _BLANK = "\\t\\n\\v\\f\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_CHUNK = re.compile(f" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]+")
-
+_LONG_BLANK = re.compile(f"[{_BLANK}]{{5000,}}(?=[{_BLANK}](?!{re.escape(_END_OF_TEXT)})[^{_BLANK}])")
 
-class ChunkTokenizer:
-    """Token ids of texts as little-endian 32-bit bytes, remembering chunks seen before."""
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+@lru_cache(maxsize=1)
+def vocabulary(path: str) -> tiktoken.Encoding:
+    """The byte-level vocabulary in the rank file at ``path``; a worker process reads it once."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={_END_OF_TEXT: len(ranks)})
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        chunks = [_CHUNK.findall(t) for t in texts]
-        if len(self.known) > CACHED_CHUNKS:
-            self.known.clear()
-        new = list(set().union(*chunks) - self.known.keys())
-        for chunk, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[chunk] = np.array(encoding.ids, "<u4").tobytes()
-        return [b"".join([self.known[c] for c in cs]) for cs in chunks]
+def token_ids(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
+    """Ids of a whole text; the end-of-text mark within it is its own token."""
+    cuts = [0, *(m.end() for m in _LONG_BLANK.finditer(text)), len(text)]
+    parts = [encoding.encode_to_numpy(text[a:b], allowed_special="all") for a, b in zip(cuts, cuts[1:])]
+    return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
@@ -58,20 +57,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end_
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkTokenizer(tokenizer)
+        encoding = vocabulary(tokenizer)
         for batch in batches:
-            ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
             out: list[list] = [[], [], [], [], []]
-            for at in range(0, len(ids), 256):
-                for doc, tokens in zip(ids[at:at + 256], encoder.encode([t or "" for t in texts[at:at + 256]])):
-                    tokens += end
-                    total, start, piece = len(tokens) // 4, 0, 0
-                    while start < total:
-                        length = (total - start) % sequence or sequence
-                        crc = zlib.crc32(tokens[4 * start:4 * (start + length)])
-                        for column, value in zip(out, (doc, piece, start, length, crc)):
-                            column.append(value)
-                        start, piece = start + length, piece + 1
+            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                tokens = token_ids(text.as_py() or "", encoding).astype("<u4").tobytes() + end
+                total, start, piece = len(tokens) // 4, 0, 0
+                while start < total:
+                    length = (total - start) % sequence or sequence
+                    crc = zlib.crc32(tokens[4 * start:4 * (start + length)])
+                    for column, value in zip(out, (doc, piece, start, length, crc)):
+                        column.append(value)
+                    start, piece = start + length, piece + 1
             types = pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out, types)],
                                              names=["doc_id", "piece", "start", "length", "ids_crc32"])
@@ -83,7 +80,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end_
 def fullest(counts: dict[int, int], room: int) -> list[int]:
     """Lengths, longest first, whose sum comes nearest to ``room`` from below.
 
-    Bit s of ``reach[i]`` says whether some choice among the first i lengths sums to s. The
+    Bit s of ``sums`` says whether some choice among the lengths so far sums to s. The
     longest length is always taken, so the hardest pieces leave first."""
     lengths = sorted(counts, reverse=True)
     first, mask = lengths[0], (1 << room + 1) - 1
@@ -163,7 +160,7 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def pack_texts(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE) -> DataFrame:

@@ -9,17 +9,19 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from nightjar.llm.packing import END_ID, default_tokenizer, fullest, pack_texts, packing_plan
+from nightjar.llm.packing import END_ID, default_tokenizer, fullest, pack_texts, packing_plan, token_ids, vocabulary
 
 
 def test_pieces_rebuild_every_document(spark):
     random.seed(3)
     word = lambda: "".join(random.choice("abcdeé ") for _ in range(random.randint(1, 9)))
     texts = [" ".join(word() for _ in range(random.choice([0, 1, 5, 60, 900, 2500]))) for _ in range(60)]
-    texts += [None, "", "  a  b\n\n c \n", "a\x1cb\x85c", "don't　we'll \t\ty", "🎉 'tis", " \n\n  zz ", "same", "same", "<b>|</b>"]
+    texts += [None, "", "  a  b\n\n c \n", "a\x1cb\x85c", "don't　we'll \t\ty", "🎉 'tis", " \n\n  zz ", "same", "same", "<b>|</b>",
+              "end   <|endoftext|> \n go", " " * 6000 + "a", "b" + "\n" * 7000 + "<|endoftext|>" + " " * 6000, " " * 12_000 + "<|endoftext|>"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, length string")
     rows = pack_texts(docs, default_tokenizer(), 512).collect()
-    tokenizer = Tokenizer.from_file(default_tokenizer())
+    # The same vocabulary, read by another library.
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     by_doc: dict[int, list] = {}
     for r in rows:
         by_doc.setdefault(r.doc_id, []).append(r)
@@ -45,6 +47,11 @@ def test_pieces_rebuild_every_document(spark):
     assert len(filled) <= total / 512 * 1.05 + 2
 
 
+def test_millions_of_blanks_before_a_word():
+    encoding = vocabulary(default_tokenizer())
+    assert encoding.decode(token_ids(" " * 2_000_000 + "word", encoding).tolist()) == " " * 2_000_000 + "word"
+
+
 def test_fullest_takes_the_best_sum():
     random.seed(5)
     for _ in range(200):
@@ -69,4 +76,4 @@ def test_plan_uses_every_piece_once():
 
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert pack_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).count() == 0
+    assert pack_texts(docs, default_tokenizer()).count() == 0
