@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightjar.llm.corpus import table
+from nightjar.llm.corpus import saved, table
 
 # Every three consecutive lines, as two independent 64-bit hashes; windows of blank lines
 # are left out.
@@ -20,11 +20,13 @@ _WINDOWS = """
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """(doc_id, starts): for each document, the first lines of its windows that occurred before.
 
-    The first occurrence of a window is the one with the smallest document id, then line."""
+    The first occurrence of a window is the one with the smallest document id, then line. First
+    occurrences are written before the join, which lets Spark split a window that is in very
+    many documents over several tasks."""
     windows = (docs.select("doc_id", F.split("text", "\n").alias("lines")).where("size(lines) >= 3 AND doc_id IS NOT NULL")
                .select("doc_id", F.explode(F.expr(_WINDOWS)).alias("w")).select("doc_id", "w.at", "w.h1", "w.h2"))
-    first = (windows.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("h1", "h2", "first"))
+    first = saved(windows.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
+                  .where("n > 1").select("h1", "h2", "first"), "line-dedup")
     return (windows.join(first, ["h1", "h2"]).where(F.struct("doc_id", "at") > F.col("first"))
             .groupBy("doc_id").agg(F.collect_set("at").alias("starts")))
 
