@@ -16,15 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightjar.llm.components import components
 from nightjar.llm.corpus import saved, table
 
-SHINGLE = 3
-# Similarity of 0.9: sets differ in at most (|a| + |b|) / 19 elements, and by a ninth in size.
-SIMILAR_PER_CENT, DIFFERENCE, SIZE_RATIO = 90, 19, 9
+# Words of a shingle, and the least similarity of two near-duplicates in per cent.
+SHINGLE, SIMILAR = 3, 90
 BAND = 1.5
 
 _BLANKS = b" \t\n\v\f\r"
@@ -38,7 +37,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
+def few_apart(apart: Column, sizes: Column, similar: int) -> Column:
+    """Whether two sets that differ in ``apart`` elements, of ``sizes`` elements together, have a
+    similarity of ``similar`` per cent or more."""
+    return apart * (100 + similar) <= sizes * (100 - similar)
+
+
+def shingle_sets(texts: list[str | None], shingle: int = SHINGLE) -> list[np.ndarray]:
     """The distinct shingles of each text as sorted 64-bit hashes. Words are runs without white
     space, A-Z as a-z; a text of fewer words than a shingle is one shingle as a whole."""
     out: list[np.ndarray] = []
@@ -55,12 +60,12 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(code + (place.astype(np.uint64) << np.uint64(8)) + np.uint64(1)))])
         word = mixed(total[last] - total[first])
         run = word.copy()
-        for n in range(1, SHINGLE):
+        for n in range(1, shingle):
             run = mixed(run[:-1] if len(run) else run) + word[n:]
         bounds = np.searchsorted(first, np.cumsum([0, *map(len, block)]))
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            if b - a >= SHINGLE:
-                out.append(np.unique(run[a:b - SHINGLE + 1]))
+            if b - a >= shingle:
+                out.append(np.unique(run[a:b - shingle + 1]))
             else:
                 whole = np.full(min(1, b - a), b - a, np.uint64)
                 for n in range(a, b):
@@ -69,19 +74,20 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     return out
 
 
-def signatures(elements: np.ndarray) -> np.ndarray:
+def signatures(elements: np.ndarray, similar: int = SIMILAR) -> np.ndarray:
     """PartEnum signatures of one set.
 
-    A set takes part in the band of its size and, if it can be the larger of a similar pair,
-    in the band below. With k possible differences, k / 2 + 1 groups of parts leave one group
+    A set takes part in the band of its size and in those below that the smaller set of a
+    similar pair can be in. In a band of sizes up to s, similar sets differ in at most
+    s * (100 - similar) / similar elements. With k possible differences, k / 2 + 1 groups of parts leave one group
     with at most one difference; each signature is a group without one of its parts. Groups
     have three parts for small k, where two would hold few elements. Empty signatures say
     little: with some spare groups, they matter only to sets that have them in more groups
     than are spare, and others leave them out."""
     size, found = len(elements), []
     own = int(np.log(size) / np.log(BAND) + 1e-9) if size else 0
-    for band in {own, int(np.log(max(1, size * (1 - 1 / (SIZE_RATIO + 1)) - 1e-6)) / np.log(BAND) + 1e-9)}:
-        k = int(BAND ** (band + 1) + 1e-6) // SIZE_RATIO
+    for band in range(int(np.log(max(1, size * similar / 100 - 1e-6)) / np.log(BAND) + 1e-9), own + 1):
+        k = int(BAND ** (band + 1) + 1e-6) * (100 - similar) // similar
         if not size or not k:
             continue
         spare, parts = (1, 3) if k < 8 else (2 + k // 24, 2)
@@ -104,15 +110,15 @@ def _arrays(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate([*values, np.empty(0, np.uint64)]).astype(np.uint64).view(np.int64))
 
 
-def described(docs: DataFrame) -> DataFrame:
+def described(docs: DataFrame, shingle: int, similar: int) -> DataFrame:
     """(doc_id, n_shingles, same, signatures); documents with equal sets have equal ``same``,
     which is null for an empty set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(batch.column("text").to_pylist())
+            sets = shingle_sets(batch.column("text").to_pylist(), shingle)
             same = [int(mixed(s + np.uint64(7)).sum().view(np.int64)) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(same, pa.int64()),
-                                              _arrays([signatures(s) for s in sets])], names=["doc_id", "n_shingles", "same", "signatures"])
+                                              _arrays([signatures(s, similar) for s in sets])], names=["doc_id", "n_shingles", "same", "signatures"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, same long, signatures array<long>")
 
@@ -129,7 +135,7 @@ def pivot_pairs(sets: DataFrame) -> DataFrame:
     return members.join(pivots, "signature").where("same <> pivot").select("same", "pivot").distinct()
 
 
-def differences(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+def differences(docs: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int, similar: int) -> DataFrame:
     """``pairs`` with the sizes of both sets, the elements that only one of them has, and
     whether they are similar. Only texts that occur in a pair are read into sets again."""
     needed = pairs.select("same").union(pairs.select("pivot")).distinct()
@@ -137,7 +143,8 @@ def differences(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("same"), _arrays(shingle_sets(batch.column("text").to_pylist()))], names=["same", "elements"])
+            elements = _arrays(shingle_sets(batch.column("text").to_pylist(), shingle))
+            yield pa.RecordBatch.from_arrays([batch.column("same"), elements], names=["same", "elements"])
 
     texts = docs.select("doc_id", "text").join(first, F.col("doc_id") == F.col("first_id")).select("same", "text")
     elements = saved(texts.mapInArrow(run, "same long, elements array<long>"), "jaccard-join")
@@ -145,14 +152,14 @@ def differences(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame
             .join(elements.select(F.col("same").alias("pivot"), F.col("elements").alias("others")), "pivot"))
     return (both.select("same", "pivot", F.size("elements").alias("size"), F.size("others").alias("pivot_size"),
                         F.concat(F.array_except("elements", "others"), F.array_except("others", "elements")).alias("apart"))
-            .withColumn("similar", F.size("apart") * DIFFERENCE <= F.col("size") + F.col("pivot_size")))
+            .withColumn("similar", few_apart(F.size("apart"), F.col("size") + F.col("pivot_size"), similar)))
 
 
-def links_beside_pivot(compared: DataFrame) -> DataFrame:
+def links_beside_pivot(compared: DataFrame, similar: int) -> DataFrame:
     """(a, b): similar sets of one pivot of which at least one is not similar to the pivot.
 
     If u is not similar to the pivot, a similar v shares more than half of its own differences
-    (corrected for size) with u, and either shares all of its own but a ninth of its size.
+    (corrected for size) with u, and either shares all of its own but as many as similar sets of its size can differ in.
     Elements that only one set of a pivot differs in cannot be shared, which leaves few sets.
     These look for partners by their rarest shared elements: as many as must contain a
     common one, given how many they have to share."""
@@ -161,8 +168,8 @@ def links_beside_pivot(compared: DataFrame) -> DataFrame:
     spread = members.select("pivot", "same", "size", "pivot_size", "n_apart", "similar", F.explode("apart").alias("x"))
     common = spread.groupBy("pivot", "x").agg(F.count("*").alias("n")).where("n > 1")
     own = Window.partitionBy("pivot", "same")
-    least = F.greatest(F.col("n_apart") - F.floor(F.col("size") / SIZE_RATIO), F.lit(1))
-    half = F.floor((F.col("n_apart") + (F.col("pivot_size") - F.col("size")) / DIFFERENCE) / 2 + 1e-9)
+    least = F.greatest(F.col("n_apart") - F.floor(F.col("size") * (100 - similar) / similar + 1e-9), F.lit(1))
+    half = F.floor((F.col("n_apart") + (F.col("pivot_size") - F.col("size")) * (100 - similar) / (100 + similar)) / 2 + 1e-9)
     shared = saved(spread.join(common, ["pivot", "x"])
                    .withColumn("place", F.row_number().over(own.orderBy("n", "x")))
                    .withColumn("spare", F.count("*").over(own) + 1 - F.col("place"))
@@ -170,21 +177,22 @@ def links_beside_pivot(compared: DataFrame) -> DataFrame:
                    .select("pivot", "x", "same", "size", "n_apart", "similar", (F.col("spare") > half).alias("probe")), "jaccard-join")
     probes = shared.where("probe").select("pivot", "x", F.col("same").alias("a"), F.col("size").alias("a_size"), F.col("n_apart").alias("a_apart"))
     others = shared.where("NOT similar").select("pivot", "x", F.col("same").alias("b"), F.col("size").alias("b_size"), F.col("n_apart").alias("b_apart"))
-    near = F.abs(F.col("a_apart") - F.col("b_apart")) * DIFFERENCE <= F.col("a_size") + F.col("b_size")
+    near = few_apart(F.abs(F.col("a_apart") - F.col("b_apart")), F.col("a_size") + F.col("b_size"), similar)
     maybe = probes.join(others, ["pivot", "x"]).where((F.col("a") != F.col("b")) & near).select("pivot", "a", "b").distinct()
     sides = [compared.select("pivot", F.col("same").alias(n), F.col("size").alias(f"{n}_size"), F.col("apart").alias(f"{n}_apart")) for n in "ab"]
     gap = F.size("a_apart") + F.size("b_apart") - 2 * F.size(F.array_intersect("a_apart", "b_apart"))
     return (maybe.join(sides[0], ["pivot", "a"]).join(sides[1], ["pivot", "b"])
-            .where(gap * DIFFERENCE <= F.col("a_size") + F.col("b_size")).select("a", "b").distinct())
+            .where(few_apart(gap, F.col("a_size") + F.col("b_size"), similar)).select("a", "b").distinct())
 
 
-def similar_groups(docs: DataFrame) -> DataFrame:
+def similar_groups(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR) -> DataFrame:
     """(doc_id, n_shingles, component_id): the smallest id that each document reaches by links
-    between documents of similarity 0.9 or more. Null and blank texts have no shingles and
+    between documents whose sets of ``shingle``-word shingles have a Jaccard similarity of
+    ``similar`` per cent or more. Null and blank texts have no shingles and
     are alone; equal texts are together."""
-    sets = saved(described(docs), "jaccard-join")
-    compared = saved(differences(docs, sets, saved(pivot_pairs(sets), "jaccard-join")), "jaccard-join")
-    links = compared.where("similar").select(F.col("same").alias("a"), F.col("pivot").alias("b")).union(links_beside_pivot(compared))
+    sets = saved(described(docs, shingle, similar), "jaccard-join")
+    compared = saved(differences(docs, sets, saved(pivot_pairs(sets), "jaccard-join"), shingle, similar), "jaccard-join")
+    links = compared.where("similar").select(F.col("same").alias("a"), F.col("pivot").alias("b")).union(links_beside_pivot(compared, similar))
     links = saved(links, "jaccard-join")
     linked = links.select("a").union(links.select("b")).distinct().withColumnsRenamed({"a": "same"})
     first = sets.where("same IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("first_id"))
@@ -199,7 +207,7 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
     return similar_groups(table(spark, root, "documents"))
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
+def one_of_each_group(docs: DataFrame, shingle: int = 5, similar: int = 80) -> DataFrame:
     """``docs`` with only the document of the smallest id of each group; columns unchanged."""
-    kept = similar_groups(docs).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    kept = similar_groups(docs, shingle, similar).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
     return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")

@@ -7,18 +7,19 @@ import re
 
 import pytest
 
+from corpus_pipeline import drop_near_copies
 from nightjar.llm.jaccard_join import one_of_each_group, shingle_sets, signatures, similar_groups
 
 
-def shingles(text):
+def shingles(text, n=3):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    if len(words) < 3:
+    if len(words) < n:
         return {tuple(words)} if words else set()
-    return {tuple(words[i:i + 3]) for i in range(len(words) - 2)}
+    return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}
 
 
-def groups(texts):
-    sets, parent = [shingles(t) for t in texts], list(range(len(texts)))
+def groups(texts, n=3, similar=90):
+    sets, parent = [shingles(t, n) for t in texts], list(range(len(texts)))
 
     def top(x):
         while parent[x] != x:
@@ -26,7 +27,7 @@ def groups(texts):
         return x
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and sets[j] and 100 * len(a & sets[j]) >= 90 * len(a | sets[j]):
+            if a and sets[j] and 100 * len(a & sets[j]) >= similar * len(a | sets[j]):
                 x, y = sorted((top(i), top(j)))
                 parent[y] = x
     return [(i, len(s), top(i)) for i, s in enumerate(sets)]
@@ -44,8 +45,8 @@ def edited(words, edits):
     return words
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_groups_equal_brute_force(spark, seed):
+@pytest.mark.parametrize("seed, shingle, similar", [(1, 3, 90), (2, 3, 90), (1, 5, 80), (2, 5, 80), (3, 4, 65)])
+def test_groups_equal_brute_force(spark, seed, shingle, similar):
     random.seed(seed)
     texts = [None, "", "  ", "one", "One", "one two", "one  two\n", "one two three", "A B C", "é É", "é é"]
     for size in (9, 12, 20, 25, 40, 80, 150, 400):
@@ -57,21 +58,32 @@ def test_groups_equal_brute_force(spark, seed):
         texts += [" ".join(w) for w in family]
     random.shuffle(texts)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = sorted(tuple(r) for r in similar_groups(docs).collect())
-    expected = groups(texts)
+    found = sorted(tuple(r) for r in similar_groups(docs, shingle, similar).collect())
+    expected = groups(texts, shingle, similar)
     assert len({c for _, _, c in expected}) < len(texts) - 50
     assert found == expected
+    kept = {r.doc_id for r in one_of_each_group(docs, shingle, similar).collect()}
+    assert kept == {i for i, _, top in expected if i == top}
 
 
-def test_similar_sets_share_a_signature():
+@pytest.mark.parametrize("shingle, similar", [(3, 90), (5, 80), (4, 65)])
+def test_similar_sets_share_a_signature(shingle, similar):
     random.seed(9)
     for _ in range(400):
         size = random.choice([9, 10, 19, 21, 33, 57, 100, 300])
         base = [f"w{random.randrange(10**6)}" for _ in range(size + 2)]
         other = edited(base, random.randint(1, max(1, size // 30)))
-        a, b = shingle_sets([" ".join(base), " ".join(other)])
-        if 10 * len(set(a) & set(b)) >= 9 * len(set(a) | set(b)) and set(a) != set(b):
-            assert set(signatures(a)) & set(signatures(b))
+        a, b = shingle_sets([" ".join(base), " ".join(other)], shingle)
+        if 100 * len(set(a) & set(b)) >= similar * len(set(a) | set(b)) and set(a) != set(b):
+            assert set(signatures(a, similar)) & set(signatures(b, similar))
+
+
+def test_pipeline_drops_copies_with_a_few_edits(spark):
+    base = [f"w{i}" for i in range(104)]
+    third = [*base[:30], "third", *base[31:70], "third", *base[71:]]
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(third))], "doc_id long, text string")
+    assert [r.doc_id for r in drop_near_copies(spark, docs, "").collect()] == [1]
+    assert similar_groups(docs).select("component_id").distinct().count() == 2
 
 
 def test_one_document_of_each_group_stays(spark):
