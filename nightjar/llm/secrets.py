@@ -28,17 +28,17 @@ def frequent_words(docs: DataFrame, size: int = 2000) -> list[str]:
 
 
 def candidates(docs: DataFrame, path: str, least: int = 16) -> DataFrame:
-    """(doc_id, path, word, candidate, before, after) of every token with a run of ``least`` or
-    more key characters; ``before`` holds the two words in front of it, ``word`` counts from 0.
-    Null texts have none, and a null path is an empty one."""
+    """(doc_id, path, word, part, candidate, token, before, after) of every run of ``least`` or more
+    key characters; ``before`` holds the two words in front of its token. ``word`` counts the
+    tokens of a text and ``part`` the runs of a token, both from 0. Null texts have none, and a null path is an empty one."""
     run = f"[A-Za-z0-9+/_-]{{{least},}}"
     spots = f"filter(sequence(0, size(words) - 1), i -> length(words[i]) >= {least} AND words[i] rlike '{run}')"
     around = "struct(i AS word, words[i] AS token, concat_ws(' ', get(words, i - 2), get(words, i - 1)) AS before, get(words, i + 1) AS after)"
     return (docs.select("doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.split("text", r"\s+").alias("words"))
             .where("size(words) > 0")
             .select("doc_id", "path", F.explode(F.expr(f"transform({spots}, i -> {around})")).alias("c"))
-            .select("doc_id", "path", "c.word", F.regexp_extract("c.token", run, 0).alias("candidate"), "c.token", "c.before",
-                    F.coalesce("c.after", F.lit("")).alias("after")))
+            .select("doc_id", "path", "c.*", F.posexplode(F.regexp_extract_all("c.token", F.lit(run), 0)).alias("part", "candidate"))
+            .select("doc_id", "path", "word", "part", "candidate", "token", "before", F.coalesce("after", F.lit("")).alias("after")))
 
 
 def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -75,8 +75,8 @@ def label_findings(found: DataFrame) -> DataFrame:
 def train_forest(labelled: DataFrame, per_label: int = 1000, trees: int = 20, depth: int = 6) -> PipelineModel | None:
     """Random forest on at most ``per_label`` findings of each label, the first by a hash of
     their place; None where only one label occurs."""
-    sample = hashed_sample(labelled.where("label IS NOT NULL").select("doc_id", "word", "label", *FEATURES),
-                           "label", per_label, "doc_id", "word")
+    sample = hashed_sample(labelled.where("label IS NOT NULL").select("doc_id", "word", "part", "label", *FEATURES),
+                           "label", per_label, "doc_id", "word", "part")
     if sample.select("label").distinct().count() < 2:
         return None
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample)
@@ -85,7 +85,7 @@ def train_forest(labelled: DataFrame, per_label: int = 1000, trees: int = 20, de
 
 
 def scan(docs: DataFrame, path: str) -> DataFrame:
-    """(doc_id, word, candidate, score, secret) of every candidate in ``docs``; ``score`` is the
+    """(doc_id, word, part, candidate, score, secret) of every candidate in ``docs``; ``score`` is the
     forest's probability of a real secret, ``secret`` its verdict from 0.5. Where nothing can
     be learned, labelled candidates keep their label and others are taken as secrets."""
     found = saved(label_findings(with_features(candidates(docs, path), frequent_words(docs))), "secret-scan")
@@ -94,7 +94,7 @@ def scan(docs: DataFrame, path: str) -> DataFrame:
         scored = found.withColumn("score", F.coalesce("label", F.lit(1.0)))
     else:
         scored = forest.transform(found).withColumn("score", vector_to_array("probability")[1])
-    return scored.select("doc_id", "word", "candidate", "score", (F.col("score") >= 0.5).alias("secret"))
+    return scored.select("doc_id", "word", "part", "candidate", "score", (F.col("score") >= 0.5).alias("secret"))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from nightjar.llm.decontamination import clean_documents, find_matches
 from nightjar.llm.language import identify, learn_profiles
 from nightjar.llm.line_dedup import remove_repeated_lines, without_repeated_lines
 from nightjar.llm.pii import find_personal_data, format_spans, learn_tagger, passes_luhn, tagged_spans
-from nightjar.llm.secrets import scan
+from nightjar.llm.secrets import candidates, scan
 from nightjar.llm.subword import Bag, classify, learn
 from nightjar.llm.vector_search import search, whole_vectors
 
@@ -144,3 +144,15 @@ def test_secret_scan(spark):
     found = {r.doc_id: r.secret for r in scan(docs, "label").collect()}
     assert np.mean([found[i] == (i % 4 in (0, 3)) for i in range(240)]) > 0.97
     assert scan(docs.limit(0), "label").count() == 0
+
+
+def test_every_run_of_a_token_is_a_candidate(spark):
+    # Keys are invented for the test.
+    key, other = "q7Zk2mX9" * 5, "AKIA" + "B2C3D4E5" * 2
+    texts = [f"set AWS_SECRET_ACCESS_KEY={key} now", f"aws_access_key_id={other}", f'{{"a":"{key}","b":"{other}"}}',
+             f"https://host.example/?first={key}&second={other}", None, ""]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    rows = candidates(docs, "source").collect()
+    found = [{r.candidate for r in rows if r.doc_id == i} for i in range(len(texts))]
+    assert [{key, other} & f for f in found] == [{key}, {other}, {key, other}, {key, other}, set(), set()]
+    assert len({(r.doc_id, r.word, r.part) for r in rows}) == len(rows)
