@@ -1,4 +1,5 @@
-"""Secret scanning: long tokens are candidates, and a random forest removes false positives."""
+"""Secret scanning: values assigned to a credential's name and long tokens are candidates, and a
+random forest removes false positives."""
 
 from __future__ import annotations
 
@@ -15,10 +16,20 @@ FEATURES = ["n_chars", "transitions", "digit_share", "distinct_share", "dictiona
             "test_path", "words_before", "words_after"]
 
 # Words that name a credential in configuration files and code.
-SECRET_NAMES = "pass(word|wd|phrase)?|secret|token|api[_-]?key|access[_-]?key|credential|bearer|auth"
+SECRET_NAMES = "pass(?:word|wd|phrase)?|secret|token|api[_-]?key|access[_-]?key|credential|bearer|auth"
 # Published formats of credentials: cloud access keys, repository, chat and payment tokens.
 KNOWN_FORMATS = "^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[0-9A-Za-z]{36}$|^xox[abpr]-[0-9A-Za-z-]{10,}$|^sk_live_[0-9A-Za-z]{24,}$"
 
+# A credential's name up to the end of its identifier, then a sign and the value. A value in quotes
+# ends with them. Any other ends before a blank, or where separators close it or lead to another name.
+_NAME = rf"(?i)(?:{SECRET_NAMES})[\w.-]*+\\?[\"']?"
+_APART = r"&;,'\")\]}><"
+_BARE = rf"[^\s{_APART}]*+(?:[{_APART}]++(?!/?[\w.-]*+\\?[\"']?[:=>])[^\s{_APART}]++)*+"
+_VALUE = rf"(?<=\\[\"'])[^\"'\\]*+|(?<=\")[^\"\\]*+(?:\\.[^\"\\]*+)*+|(?<=')[^'\\]*+(?:\\.[^'\\]*+)*+|{_BARE}"
+ASSIGNED = rf"{_NAME}[:=>]++(?:\\?[\"'])?+({_VALUE})"
+# A quoted value may hold blanks, up to so many words.
+PHRASE_WORDS = 12
+
 
 def frequent_words(docs: DataFrame, size: int = 2000) -> list[str]:
     """The ``size`` words of three letters or more that occur in most documents."""
@@ -28,17 +39,35 @@ def frequent_words(docs: DataFrame, size: int = 2000) -> list[str]:
 
 
 def candidates(docs: DataFrame, path: str, least: int = 16) -> DataFrame:
-    """(doc_id, path, word, part, candidate, token, before, after) of every run of ``least`` or more
-    key characters; ``before`` holds the two words in front of its token. ``word`` counts the
-    tokens of a text and ``part`` the runs of a token, both from 0. Null texts have none, and a null path is an empty one."""
-    run = f"[A-Za-z0-9+/_-]{{{least},}}"
-    spots = f"filter(sequence(0, size(words) - 1), i -> length(words[i]) >= {least} AND words[i] rlike '{run}')"
-    around = "struct(i AS word, words[i] AS token, concat_ws(' ', get(words, i - 2), get(words, i - 1)) AS before, get(words, i + 1) AS after)"
+    """(doc_id, path, word, part, candidate, assigned, token, before, after) of every value that is
+    assigned to a credential's name, whatever its length and characters, and of every other run
+    of ``least`` or more key characters.
+
+    The name may stand in the same token or in front of it. ``before`` holds the two words in
+    front of the token. ``word`` counts the tokens of a text and ``part`` the candidates of a
+    token, assigned values first, both from 0. Null texts have none, and a null path is an
+    empty one."""
+    run, words = f"[A-Za-z0-9+/_-]{{{least},}}", F.col("words")
+    before = lambda i: F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1))
+    ahead = lambda i: ((F.coalesce(F.get(words, i - 1), F.lit("")).rlike("[:=>]$|(?i)bearer$") | F.get(words, i).rlike("^[:=]"))
+                       & before(i).rlike(rf"{_NAME}(?: ?[:=>]+)?$"))
+    spot = lambda i: F.get(words, i).rlike(run) | (F.get(words, i).rlike("[:=>].") & F.get(words, i).rlike(f"{_NAME}[:=>]")) | ahead(i)
+    around = lambda i: F.struct(i.alias("word"), F.get(words, i).alias("token"), before(i).alias("before"), F.get(words, i + 1).alias("after"),
+                                ahead(i).alias("ahead"), F.array_join(F.slice(words, i + 2, PHRASE_WORDS - 1), " ").alias("later"))
+    # A name in front of the token counts like one within, and an open quote goes on to its end.
+    named = F.concat(F.when(F.col("ahead"), "token=").otherwise(""), "token")
+    phrase = F.when(named.rlike(rf"{_NAME}[:=>]+\"[^\"]*$"), F.regexp_extract("later", '^[^"]*"', 0)).when(
+        named.rlike(rf"{_NAME}[:=>]+'[^']*$"), F.regexp_extract("later", "^[^']*'", 0)).otherwise("")
+    part = lambda assigned: lambda text: F.struct(text.alias("candidate"), F.lit(assigned).alias("assigned"))
+    parts = F.concat(F.transform(F.regexp_extract_all("seen", F.lit(ASSIGNED), 1), part(True)),
+                     F.transform(F.regexp_extract_all(F.regexp_replace("seen", ASSIGNED, " "), F.lit(run), 0), part(False)))
     return (docs.select("doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.split("text", r"\s+").alias("words"))
             .where("size(words) > 0")
-            .select("doc_id", "path", F.explode(F.expr(f"transform({spots}, i -> {around})")).alias("c"))
-            .select("doc_id", "path", "c.*", F.posexplode(F.regexp_extract_all("c.token", F.lit(run), 0)).alias("part", "candidate"))
-            .select("doc_id", "path", "word", "part", "candidate", "token", "before", F.coalesce("after", F.lit("")).alias("after")))
+            .select("doc_id", "path", F.explode(F.transform(F.filter(F.sequence(F.lit(0), F.size(words) - 1), spot), around)).alias("c"))
+            .select("doc_id", "path", "c.*")
+            .withColumn("seen", F.concat(named, F.when(phrase != "", F.concat(F.lit(" "), phrase)).otherwise("")))
+            .select("*", F.posexplode(F.filter(parts, lambda p: F.trim(p["candidate"]) != "")).alias("part", "found"))
+            .select("doc_id", "path", "word", "part", "found.*", "token", "before", F.coalesce("after", F.lit("")).alias("after")))
 
 
 def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -56,7 +85,7 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "distinct_share": F.size(F.array_distinct(F.split(text, ""))) / size,
         "dictionary_share": F.length(F.array_join(parts, "")) / size,
         "named_before": flag(F.lower("before").rlike(SECRET_NAMES)),
-        "named_within": flag(F.lower("token").rlike(f"({SECRET_NAMES})[\"']?[=:]")),
+        "named_within": flag(F.col("assigned")),
         "test_path": flag(F.lower("path").rlike("test|example|sample|fixture|mock")),
         "words_before": F.length("before").cast("double"),
         "words_after": F.length("after").cast("double")})

@@ -156,3 +156,23 @@ def test_every_run_of_a_token_is_a_candidate(spark):
     found = [{r.candidate for r in rows if r.doc_id == i} for i in range(len(texts))]
     assert [{key, other} & f for f in found] == [{key}, {other}, {key, other}, {key, other}, set(), set()]
     assert len({(r.doc_id, r.word, r.part) for r in rows}) == len(rows)
+
+
+@pytest.mark.parametrize("text, values", [
+    # Passwords and tokens are invented for the test.
+    ("password=Xk93mQ2pL7w", ["Xk93mQ2pL7w"]),
+    ("SPRING_DB_PASSWORD=aB!9@x#$%^&*q end", ["aB!9@x#$%^&*q"]),
+    ("db_password: s3cr!t\nuser: bob", ["s3cr!t"]),
+    ("password = 'p w 1' and more", ["p w 1"]),
+    ('{"user": "bob", "password": "a,b=c:1", "port": 1}', ["a,b=c:1"]),
+    ('{"password":"x!1","api_key":"k-2","user":"bob"}', ["x!1", "k-2"]),
+    ('{\\"password\\":\\"x!1\\",\\"user\\":\\"bob\\"}', ["x!1"]),
+    ("https://host.example/?token=t0k&user=bob", ["t0k"]),
+    ("<password>x!1</password>", ["x!1"]),
+    ("Authorization: Bearer ab.c1", ["Bearer", "ab.c1"]),
+    ("passphrase=\"correct horse 7 battery\" next", ["correct horse 7 battery"]),
+    ("user=Xk93mQ2pL7w and password", []),
+])
+def test_whole_values_of_named_credentials_are_candidates(spark, text, values):
+    docs = spark.createDataFrame([(1, text, "x")], "doc_id long, text string, source string")
+    assert [r.candidate for r in candidates(docs, "source").orderBy("word", "part").collect()] == values
