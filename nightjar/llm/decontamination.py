@@ -32,7 +32,7 @@ def words(text: str | None) -> list[bytes]:
 class ItemAutomaton:
     """Suffix automaton of all items: every run of words of any item is a path from state 0."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, str]], window: int = WINDOW):
         self.window, self.vocabulary = window, {}
         self.step: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
@@ -133,16 +133,17 @@ class ItemAutomaton:
         return spans, items
 
 
-def item_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> Iterator[list[tuple[str, str]]]:
+def item_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> Iterator[list[tuple[str | None, str]]]:
     """The test items in blocks of about ``block_words`` words, so that no automaton outgrows
-    memory. Items come to the driver one partition at a time; null texts have no words."""
+    memory. Items come to the driver one partition at a time; null texts have no words, and
+    items without an id count like others."""
     block, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("string").alias("item"), "text").toLocalIterator():
         n = len(words(row.text))
         if block and size + n > block_words:
             yield block
             block, size = [], 0
-        if n and row.item is not None:
+        if n:
             block.append((row.item, row.text))
             size += n
     yield block
@@ -153,7 +154,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, keep: list[str], window:
     """``row`` (columns ``keep``), ``n_words``, ``n_hit``, ``items`` and ``text_left``.
 
     ``n_hit`` counts the words inside any match, ``items`` lists the ids of the matching
-    items, and ``text_left`` is the text without the matches, or null where there are none.
+    items that have one, and ``text_left`` is the text without the matches, or null where there are none.
     Each block of items is one pass over the documents, with the matches so far carried
     along, so a worker holds one automaton at a time. An empty benchmark matches nothing."""
     def marker(shared, last: bool):
@@ -162,7 +163,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, keep: list[str], window:
             for i, text in enumerate(texts):
                 found = words(text)
                 spans, numbers = shared.value.match(found)
-                items = {shared.value.ids[n] for n in numbers}
+                items = {shared.value.ids[n] for n in numbers} - {None}
                 if before:
                     spans, items = merged(before[0][i] + spans), items.union(before[1][i])
                 n_hit = sum(b - a + 1 for a, b in spans)

@@ -62,7 +62,7 @@ def test_repeated_lines_equal_brute_force(spark):
 def test_benchmark_matches_equal_brute_force(spark):
     rng = random.Random(6)
     text = lambda n: " ".join(rng.choice(["a", "b", "C", "é", "d."]) for _ in range(n))
-    items = [(str(i), text(rng.choice([0, 2, 5, 12]))) for i in range(9)] + [(None, "a b"), ("x", None)]
+    items = [(str(i), text(rng.choice([0, 2, 5, 12]))) for i in range(9)] + [(None, "a b"), (None, "d a C b d é"), ("x", None)]
     docs = [(i, text(rng.randint(0, 60)), "x") for i in range(40)] + [(40, None, None)]
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").replace("C", "c"))
     frame = spark.createDataFrame(docs, "doc_id long, text string, items string")
@@ -72,18 +72,19 @@ def test_benchmark_matches_equal_brute_force(spark):
         for i, t, _ in docs:
             have, hit, names = split(t), set(), set()
             for name, item in items:
-                want = split(item) if name else []
+                want = split(item)
                 n = min(4, len(want))
                 for at in range(len(want) - n + 1 if n else 0):
                     for j in range(len(have) - n + 1):
                         if have[j:j + n] == want[at:at + n]:
                             hit |= set(range(j, j + n))
                             names.add(name)
-            assert (found[i].n_words, found[i].n_hit, found[i]["items"]) == (len(have), len(hit), sorted(names))
+            assert (found[i].n_words, found[i].n_hit, found[i]["items"]) == (len(have), len(hit), sorted(names - {None}))
     kept = clean_documents(frame, spark.createDataFrame([("q", "one two three")], "item_id string, text string"))
     assert kept.columns == frame.columns and kept.count() == len(docs)
     doc = spark.createDataFrame([(1, "keep this, One two Three! and this too")], "doc_id long, text string")
-    assert clean_documents(doc, spark.createDataFrame([("q", "one two three")], "item_id string, text string")).first().text == "keep this, ! and this too"
+    for item in ("q", None):
+        assert clean_documents(doc, spark.createDataFrame([(item, "one two three")], "item_id string, text string")).first().text == "keep this, ! and this too"
 
 
 def test_personal_data(spark):
