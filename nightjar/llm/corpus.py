@@ -27,6 +27,17 @@ def saved(rows: DataFrame, job: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def one_row_per_id(docs: DataFrame, job: str) -> DataFrame:
+    """``docs`` with one row of each repeated ``doc_id``, the first by a hash of all its columns.
+    Rows without an id all stay. Only repeated ids are gathered; other rows stay in place."""
+    repeated = saved(docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("repeated_id")).agg(F.count("*").alias("n"))
+                     .where("n > 1").select("repeated_id"), job)
+    same_id = F.col("doc_id") == F.col("repeated_id")
+    first = (docs.join(repeated, same_id, "left_semi").groupBy("doc_id")
+             .agg(F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row")).select("row.*"))
+    return docs.join(repeated, same_id, "left_anti").union(first)
+
+
 def fold(parts: int, column: str = "doc_id") -> Column:
     """Stable remainder of an id: crc32 of its text modulo ``parts``; null for a null id."""
     return F.crc32(F.col(column).cast("string")) % parts

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightjar.llm.components import components
-from nightjar.llm.corpus import saved, table
+from nightjar.llm.corpus import one_row_per_id, saved, table
 
 # Words of a shingle, and the least similarity of two near-duplicates in per cent.
 SHINGLE, SIMILAR = 3, 90
@@ -208,6 +208,11 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 5, similar: int = 80) -> DataFrame:
-    """``docs`` with only the document of the smallest id of each group; columns unchanged."""
-    kept = similar_groups(docs, shingle, similar).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    """``docs`` with only the document of the smallest id of each group; columns unchanged.
+
+    Rows without an id are compared with none and all stay. Of rows that repeat an id, one
+    stays at most: the first by a hash of its columns stands for the id."""
+    single = one_row_per_id(docs, "jaccard-join")
+    copies = (similar_groups(single.where("doc_id IS NOT NULL"), shingle, similar).where("doc_id <> component_id")
+              .select(F.col("doc_id").alias("copy_id")))
+    return single.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")

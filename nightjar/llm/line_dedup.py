@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightjar.llm.corpus import saved, table
+from nightjar.llm.corpus import one_row_per_id, saved, table
 
 # Every three consecutive lines, as two independent 64-bit hashes; windows of blank lines
 # are left out.
@@ -58,7 +58,8 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with the remaining texts; a document that is nothing but repeats goes."""
+    """``docs`` with the remaining texts; a document that is nothing but repeats goes. Rows without
+    an id stay as they are, and one row of each repeated id stays."""
     gone = (F.col("n_removed") > 0) & (F.trim("text_left") == "")
-    return (remove_repeated_lines(docs).where(~gone | F.col("text_left").isNull())
+    return (remove_repeated_lines(one_row_per_id(docs, "line-dedup")).where(~gone | F.col("text_left").isNull())
             .select(*[(F.col("text_left") if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns]))

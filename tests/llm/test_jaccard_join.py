@@ -9,6 +9,7 @@ import pytest
 
 from corpus_pipeline import drop_near_copies
 from nightjar.llm.jaccard_join import one_of_each_group, shingle_sets, signatures, similar_groups
+from nightjar.llm.line_dedup import without_repeated_lines
 
 
 def shingles(text, n=3):
@@ -92,3 +93,12 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 9]
     assert one_of_each_group(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_stay_and_repeated_ids_stay_once(spark):
+    rows = [(None, "a b c d e f"), (None, "a b c d e f"), (None, None), (2, "a b c d e f"), (3, "a b c d e f"),
+            (5, "k l m n o p"), (5, "k l m n o p"), (7, "q\nr\ns\nt"), (7, "u\nv\nw\nx"), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ids = lambda kept: sorted((r.doc_id for r in kept.collect()), key=lambda i: i or 0)
+    assert ids(one_of_each_group(docs)) == [None, None, None, 2, 5, 7, 8]
+    assert ids(without_repeated_lines(docs)) == [None, None, None, 2, 3, 5, 7, 8]
