@@ -29,13 +29,14 @@ def saved(rows: DataFrame, job: str) -> DataFrame:
 
 def one_row_per_id(docs: DataFrame, job: str) -> DataFrame:
     """``docs`` with one row of each repeated ``doc_id``, the first by a hash of all its columns.
-    Rows without an id all stay. Only repeated ids are gathered; other rows stay in place."""
+    Rows without an id all stay. Only repeated ids are gathered; other rows stay in place.
+    Columns may have any names and types, maps too."""
     repeated = saved(docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("repeated_id")).agg(F.count("*").alias("n"))
                      .where("n > 1").select("repeated_id"), job)
-    same_id = F.col("doc_id") == F.col("repeated_id")
-    first = (docs.join(repeated, same_id, "left_semi").groupBy("doc_id")
-             .agg(F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row")).select("row.*"))
-    return docs.join(repeated, same_id, "left_anti").union(first)
+    rows, same_id = docs.select(F.struct("*").alias("row")), F.col("row.doc_id") == F.col("repeated_id")
+    first = (rows.join(repeated, same_id, "left_semi").groupBy("row.doc_id")
+             .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row"))
+    return rows.join(repeated, same_id, "left_anti").union(first).select("row.*")
 
 
 def fold(parts: int, column: str = "doc_id") -> Column:
@@ -97,12 +98,18 @@ def annotate(docs: DataFrame, keep: list[str], schema: str, function: Callable[.
 
 def pieces(texts: list, limit: int = PIECE_CHARS) -> Iterator[tuple[list[int], list[str]]]:
     """Blocks of about ``limit`` characters: (row numbers, texts). A longer text comes in
-    several pieces with the same row number, so that no block outgrows memory."""
+    several pieces with the same row number, so that no block outgrows memory. It is cut at
+    blanks; only a single word longer than ``limit`` is cut inside."""
     rows, block, size = [], [], 0
     for i, text in enumerate(texts):
         text = text or ""
-        for start in range(0, max(1, len(text)), limit):
-            part = text[start:start + limit]
+        start = 0
+        while start < len(text) or not start:
+            end = start + limit
+            if end < len(text):
+                blank = max(text.rfind(b, start + 1, end + 1) for b in " \n\t")
+                end = blank if blank > 0 else end
+            part, start = text[start:end], end
             if size + len(part) > limit and rows:
                 yield rows, block
                 rows, block, size = [], [], 0

@@ -110,25 +110,48 @@ def _arrays(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate([*values, np.empty(0, np.uint64)]).astype(np.uint64).view(np.int64))
 
 
-def described(docs: DataFrame, shingle: int, similar: int) -> DataFrame:
-    """(doc_id, n_shingles, same, signatures); documents with equal sets have equal ``same``,
-    which is null for an empty set."""
+def set_name(elements: np.ndarray) -> int:
+    """One number for a set; equal sets have equal ones."""
+    return int(mixed(elements + np.uint64(7)).sum().view(np.int64))
+
+
+def described(docs: DataFrame, shingle: int) -> DataFrame:
+    """(doc_id, n_shingles, same); documents with equal sets have equal ``same``, which is
+    null for an empty set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column("text").to_pylist(), shingle)
-            same = [int(mixed(s + np.uint64(7)).sum().view(np.int64)) if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(same, pa.int64()),
-                                              _arrays([signatures(s, similar) for s in sets])], names=["doc_id", "n_shingles", "same", "signatures"])
+            same = [set_name(s) if len(s) else None for s in sets]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(same, pa.int64())],
+                                             names=["doc_id", "n_shingles", "same"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, same long")
+
+
+def signature_rows(docs: DataFrame, shingle: int, similar: int) -> DataFrame:
+    """(signature, same): a row for each signature of each set; a set that a batch of texts
+    repeats is listed once. Every pair that signatures bring together is compared afterwards,
+    so 48 bits of each are enough, which makes the rows short where they are shuffled."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = {set_name(s): s for s in shingle_sets(batch.column("text").to_pylist(), shingle) if len(s)}
+            names = list(sets)
+            for at in range(0, len(names), 200):
+                found = [np.unique(signatures(sets[n], similar) >> np.uint64(16)) for n in names[at:at + 200]]
+                same = np.repeat(np.array(names[at:at + 200], np.int64), [len(f) for f in found])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(same)], names=["signature", "same"])
+
+    return docs.select("text").mapInArrow(run, "signature long, same long")
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, same long, signatures array<long>")
 
+def pivot_pairs(rows: DataFrame) -> DataFrame:
+    """(same, pivot): each set with the pivots of the signatures that it shares.
 
-def pivot_pairs(sets: DataFrame) -> DataFrame:
-    """(same, pivot): each set with the pivots of the signatures that it shares."""
-    rows = sets.where("same IS NOT NULL").select("same", F.explode("signatures").alias("signature"))
-    shared = (rows.groupBy("signature").agg(F.min("same").alias("low"), F.max("same").alias("high"), F.count("*").alias("n"))
-              .where("low <> high").select("signature", "n"))
-    members = saved(rows.join(shared, "signature").distinct(), "jaccard-join")
+    Few signatures belong to more than one set. They are picked out in a single shuffle
+    of all ``rows``, and only they are written and joined."""
+    group = Window.partitionBy("signature")
+    members = saved(rows.withColumns({"low": F.min("same").over(group), "high": F.max("same").over(group), "n": F.count("*").over(group)})
+                    .where("low <> high").select("signature", "same", "n").distinct(), "jaccard-join")
     weight = members.groupBy("same").agg(F.sum("n").alias("weight"))
     pivots = (members.join(weight, "same").groupBy("signature").agg(F.max(F.struct("weight", "same")).alias("top"))
               .select("signature", F.col("top.same").alias("pivot")))
@@ -190,8 +213,9 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMIL
     between documents whose sets of ``shingle``-word shingles have a Jaccard similarity of
     ``similar`` per cent or more. Null and blank texts have no shingles and
     are alone; equal texts are together."""
-    sets = saved(described(docs, shingle, similar), "jaccard-join")
-    compared = saved(differences(docs, sets, saved(pivot_pairs(sets), "jaccard-join"), shingle, similar), "jaccard-join")
+    sets = saved(described(docs, shingle), "jaccard-join")
+    pairs = saved(pivot_pairs(signature_rows(docs, shingle, similar)), "jaccard-join")
+    compared = saved(differences(docs, sets, pairs, shingle, similar), "jaccard-join")
     links = compared.where("similar").select(F.col("same").alias("a"), F.col("pivot").alias("b")).union(links_beside_pivot(compared, similar))
     links = saved(links, "jaccard-join")
     linked = links.select("a").union(links.select("b")).distinct().withColumnsRenamed({"a": "same"})
@@ -215,4 +239,5 @@ def one_of_each_group(docs: DataFrame, shingle: int = 5, similar: int = 80) -> D
     single = one_row_per_id(docs, "jaccard-join")
     copies = (similar_groups(single.where("doc_id IS NOT NULL"), shingle, similar).where("doc_id <> component_id")
               .select(F.col("doc_id").alias("copy_id")))
-    return single.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    return (single.select(F.struct("*").alias("row")).join(copies, F.col("row.doc_id") == F.col("copy_id"), "left_anti")
+            .select("row.*"))

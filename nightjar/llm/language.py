@@ -7,17 +7,16 @@ one's rank lies from its rank in the profile."""
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightjar.llm.corpus import annotate, sampled_ids, held_out, pieces, table
 
 UNDETERMINED = "und"
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -60,7 +60,7 @@ def format_spans(text: str) -> tuple[list[Span], list[Span]]:
         if area.end() - area.start() < 7:
             continue
         for m in _IP.finditer(text, *area.span()):
-            valid = all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))
+            valid = all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split("."))
             (found if valid else refused).append((1, *m.span()))
         for m in _CARD.finditer(text, *area.span()):
             digits = m[0].replace(" ", "").replace("-", "")

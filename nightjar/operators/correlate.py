@@ -99,9 +99,15 @@ def correlate_span(signals: DataFrame, rules: DataFrame, entity: Sequence[str] =
 
 # ---------------------------------------------------------------- rolling correlation
 
+def span_bucket(time_us: str, spans: int = 1) -> Column:
+    """Number of the bucket, ``spans`` rule spans long, that holds ``time_us``. A rule that wants
+    all its signals at one instant has a span of 0 and buckets of a microsecond."""
+    return F.floor(F.col(time_us) / (F.greatest(F.col("_w_us"), F.lit(1)) * spans))
+
+
 def _with_neighbour(df: DataFrame, step: int) -> DataFrame:
     """Rows in their own W-bucket (``_home``) and copied into bucket + ``step``."""
-    b = F.floor(F.col("_t") / F.col("_w_us"))
+    b = span_bucket("_t")
     return df.withColumn("_copy", F.explode(F.array(
         F.struct(b.alias(BUCKET), F.lit(True).alias(HOME)),
         F.struct((b + step).alias(BUCKET), F.lit(False).alias(HOME)),
@@ -151,7 +157,7 @@ def incident_evidence(incidents: DataFrame, tagged: DataFrame, entity: Sequence[
     and aggregate them. Incidents of one (rule, entity) lie more than W apart, so a
     bucket of length W holds at most one and every signal meets at most one incident."""
     entity = list(entity)
-    inc = incidents.withColumn(BUCKET, F.floor(F.col("_d") / F.col("_w_us")))
+    inc = incidents.withColumn(BUCKET, span_bucket("_d"))
     sig = _with_neighbour(tagged.select("rule_id", *entity, "signal_id", "signal_type", "signal_time",
                                         "attributes", "_t", "_w_us"), 1).drop(HOME, "_w_us")
     joined = inc.join(sig, ["rule_id", *entity, BUCKET]).filter(
@@ -270,8 +276,7 @@ ORDERED_GROUP_SPANS = 64
 def _with_lookahead(df: DataFrame, spans: int) -> DataFrame:
     """Rows in their own group of ``spans`` spans (``_home``); rows in the first span of
     a group are also copied into the previous group as look-ahead context."""
-    g_len = F.col("_w_us") * spans
-    g = F.floor(F.col("_t") / g_len)
+    g, g_len = span_bucket("_t", spans), F.greatest(F.col("_w_us"), F.lit(1)) * spans
     copies = F.array(F.struct(g.alias(BUCKET), F.lit(True).alias(HOME)),
                      F.struct((g - 1).alias(BUCKET), F.lit(False).alias(HOME)))
     first_span = (F.col("_t") - g * g_len) <= F.col("_w_us")

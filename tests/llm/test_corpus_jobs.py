@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from nightjar.llm.corpus import pieces
 from nightjar.llm.decontamination import clean_documents, find_matches
 from nightjar.llm.language import identify, learn_profiles
 from nightjar.llm.line_dedup import remove_repeated_lines, without_repeated_lines
@@ -31,12 +32,22 @@ def test_language_accuracy_on_unseen_texts(spark):
     found = identify(docs.where("doc_id >= 120"), profiles, ["doc_id", "lang", "score"]).select("row.lang", "lang_pred", "score").collect()
     assert np.mean([r.lang == r.lang_pred for r in found]) > 0.9
     assert all(0 <= r.score <= 1 for r in found)
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?"), (None, "aelo")], "doc_id long, text string")
-    assert [r.lang_pred for r in identify(odd, profiles, ["doc_id"]).collect()][:3] == ["und"] * 3
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?"), (4, "½ ² Ⅷ ①"), (None, "aelo")], "doc_id long, text string")
+    assert [r.lang_pred for r in identify(odd, profiles, ["doc_id"]).collect()][:4] == ["und"] * 4
     assert learn_profiles(docs.limit(0)) == {}
     assert identify(odd, {}, ["doc_id"]).where("lang_pred <> 'und'").count() == 0
 
 
+def test_long_texts_are_cut_at_blanks():
+    text = " ".join(f"word{i}" for i in range(900))
+    for whole in (text, "\n" + text, text + " ", "", "x" * 2500):
+        blocks = list(pieces([whole, "next", None], 1000))
+        assert "".join(p for rows, parts in blocks for i, p in zip(rows, parts) if i == 0) == whole
+        assert {i for rows, _ in blocks for i in rows} == {0, 1, 2}
+        if "word" in whole:
+            assert " ".join(p for rows, parts in blocks for i, p in zip(rows, parts) if i == 0).split() == whole.split()
+
+
 def test_repeated_lines_equal_brute_force(spark):
     rng = random.Random(4)
     texts = ["\n".join(rng.choice("abcdef ") for _ in range(rng.randint(1, 14))) for _ in range(80)] + [None, "", "\n\n\n\n", "a\nb"]
@@ -105,6 +116,21 @@ def test_personal_data(spark):
     assert np.mean([set(format_spans(t)[0]) <= set(f) for t, f in zip(texts, found)]) > 0.8
 
 
+def test_formats_equal_plain_patterns():
+    """Against the patterns applied one after another, on random strings of the signs they use."""
+    def plain(text):
+        checks = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda m: True),
+                  (r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", lambda m: all(int(p) <= 255 for p in m.split("."))),
+                  (r"[0-9](?:[\x20-]?[0-9])+", lambda m: 13 <= len(re.sub("[ -]", "", m)) <= 19 and passes_luhn(re.sub("[ -]", "", m))),
+                  (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15)]
+        return [(k, *m.span()) for k, (p, check) in enumerate(checks) for m in re.finditer(p, text) if check(m[0])]
+    rng = random.Random(12)
+    for _ in range(20_000):
+        text = "".join(rng.choice(["1", "0", "25", "4111", ".", ".", "+", "-", " ", "(", ")", "@", "a", "b.c", "é"]) for _ in range(rng.randint(1, 40)))
+        assert format_spans(text)[0] == plain(text), text
+    assert format_spans("1.2.3." + "0" * 9000)[0] == [(1, 0, 9006)]
+
+
 @pytest.mark.parametrize("label", ["toxic", "quality"])
 def test_classifier_on_unseen_texts(spark, label):
     rng = random.Random(2)

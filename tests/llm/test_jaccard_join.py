@@ -95,6 +95,15 @@ def test_one_document_of_each_group_stays(spark):
     assert one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_stages_keep_clashing_names_and_maps(spark):
+    rows = [(1, "a\nb\nc\nd e f", 7, 8, {"k": 1}), (1, "a\nb\nc\nd e f", 7, 8, {"k": 1}), (2, "a\nb\nc\nd e f", 0, 0, None), (3, "x y z", 1, 1, {})]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copy_id long, repeated_id long, extra map<string,int>")
+    near, lines = one_of_each_group(docs), without_repeated_lines(docs)
+    assert near.columns == lines.columns == docs.columns
+    assert sorted(tuple(r) for r in near.collect()) == [rows[0], rows[3]]
+    assert sorted(tuple(r) for r in lines.collect()) == [rows[0], rows[3]]
+
+
 def test_rows_without_an_id_stay_and_repeated_ids_stay_once(spark):
     rows = [(None, "a b c d e f"), (None, "a b c d e f"), (None, None), (2, "a b c d e f"), (3, "a b c d e f"),
             (5, "k l m n o p"), (5, "k l m n o p"), (7, "q\nr\ns\nt"), (7, "u\nv\nw\nx"), (8, None), (8, None)]
