@@ -13,6 +13,7 @@ copies never turns into all its pairs."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,17 @@ from pyspark.sql import functions as F
 
 from nightjar.llm.components import components
 from nightjar.llm.corpus import one_row_per_id, saved, table
+from nightjar.operators.correlate import broadcast_if_small
 
 # Words of a shingle, and the least similarity of two near-duplicates in per cent.
 SHINGLE, SIMILAR = 3, 90
-BAND = 1.5
+BAND = 1.25
+# One spare group of parts for so many differences.
+SPARE = 4
+# Texts to read again are looked up on every executor up to this number (16 bytes each), else by a shuffle.
+SHARED_IDS = 4_000_000
+# The parts that signatures of a group go without.
+_ONE_OF_TWO, _TWO_OF_FIVE = (np.array(list(combinations(range(parts), n))) for parts, n in ((2, 1), (5, 2)))
 
 _BLANKS = b" \t\n\v\f\r"
 _FOLDED = bytes(b + 32 if 0x41 <= b <= 0x5A else 0x20 if b in _BLANKS else b for b in range(256))
@@ -74,35 +82,42 @@ def shingle_sets(texts: list[str | None], shingle: int = SHINGLE) -> list[np.nda
     return out
 
 
-def signatures(elements: np.ndarray, similar: int = SIMILAR) -> np.ndarray:
-    """PartEnum signatures of one set.
+def signatures(elements: np.ndarray, similar: int = SIMILAR) -> tuple[np.ndarray, np.ndarray]:
+    """PartEnum signatures of one set, and for each how many of its band the set can do without.
 
     A set takes part in the band of its size and in those below that the smaller set of a
     similar pair can be in. In a band of sizes up to s, similar sets differ in at most
     s * (100 - similar) / similar elements. With k possible differences, k / 2 + 1 groups of parts leave one group
-    with at most one difference; each signature is a group without one of its parts. Groups
-    have three parts for small k, where two would hold few elements. Empty signatures say
-    little: with some spare groups, they matter only to sets that have them in more groups
-    than are spare, and others leave them out."""
-    size, found = len(elements), []
+    with at most one difference; each signature is a group without one of its two parts. For small k,
+    where these would hold few elements, k / 3 + 1 groups of five parts leave one group with at most two
+    differences, and signatures go without two parts.
+
+    There are some spare groups, so similar sets share signatures in as many groups more than one.
+    Signatures that very many sets have say little, empty ones least. A set leaves out the empty
+    ones where no more groups have any than are spare; what is left of the spare groups is the
+    number of further signatures that it can do without, the most common ones first. The last 6 bits
+    of a signature are its band."""
+    size, found, rooms = len(elements), [], []
     own = int(np.log(size) / np.log(BAND) + 1e-9) if size else 0
     for band in range(int(np.log(max(1, size * similar / 100 - 1e-6)) / np.log(BAND) + 1e-9), own + 1):
         k = int(BAND ** (band + 1) + 1e-6) * (100 - similar) // similar
         if not size or not k:
             continue
-        spare, parts = (1, 3) if k < 8 else (2 + k // 24, 2)
-        groups = k // 2 + 1 + spare
+        spare, parts, without = (1, 5, _TWO_OF_FIVE) if k < 8 else (2 + k // SPARE, 2, _ONE_OF_TWO)
+        groups = k // (without.shape[1] + 1) + 1 + spare
         part = ((mixed(elements) >> np.uint64(32)) * np.uint64(groups * parts) >> np.uint64(32)).astype(np.int64)
         value = mixed(elements + np.uint64(band))
         low, high = (np.bincount(part, v.astype(np.float64), groups * parts).astype(np.uint64).reshape(groups, parts)
                      for v in (value & np.uint64(0xFFFFFFFF), value >> np.uint64(32)))
         count = np.bincount(part, minlength=groups * parts).reshape(groups, parts)
         total = low + (high << np.uint64(32))
-        rest, left = total.sum(1, keepdims=True) - total, count.sum(1, keepdims=True) - count
-        label = np.arange(groups * parts, dtype=np.uint64).reshape(groups, parts) + np.uint64(band << 32)
-        names = mixed(rest + mixed(label))
-        found.append(names.ravel() if (left == 0).any(1).sum() > spare else names[left > 0])
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+        rest, left = (x.sum(1, keepdims=True) - x[:, without].sum(2) for x in (total, count))
+        label = np.arange(rest.size, dtype=np.uint64).reshape(rest.shape) + np.uint64(band << 32)
+        names = mixed(rest + mixed(label)) & ~np.uint64(63) | np.uint64(band)
+        room = spare - int((left == 0).any(1).sum())
+        found.append(names.ravel() if room < 0 else names[left > 0])
+        rooms.append(np.full(len(found[-1]), max(room, 0)))
+    return (np.concatenate(found), np.concatenate(rooms)) if found else (np.empty(0, np.uint64), np.empty(0, np.int64))
 
 
 def _arrays(values: list[np.ndarray]) -> pa.Array:
@@ -129,29 +144,37 @@ def described(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def signature_rows(docs: DataFrame, shingle: int, similar: int) -> DataFrame:
-    """(signature, same): a row for each signature of each set; a set that a batch of texts
+    """(signature, same, room): a row for each signature of each set; a set that a batch of texts
     repeats is listed once. Every pair that signatures bring together is compared afterwards,
-    so 48 bits of each are enough, which makes the rows short where they are shuffled."""
+    so 56 bits of each are enough, which makes the rows short where they are shuffled."""
+    low = np.uint64(2**56 - 1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = {set_name(s): s for s in shingle_sets(batch.column("text").to_pylist(), shingle) if len(s)}
             names = list(sets)
             for at in range(0, len(names), 200):
-                found = [np.unique(signatures(sets[n], similar) >> np.uint64(16)) for n in names[at:at + 200]]
-                same = np.repeat(np.array(names[at:at + 200], np.int64), [len(f) for f in found])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(same)], names=["signature", "same"])
+                found = [signatures(sets[n], similar) for n in names[at:at + 200]]
+                same = np.repeat(np.array(names[at:at + 200], np.int64), [len(f) for f, _ in found])
+                columns = (np.concatenate([f for f, _ in found]) & low).view(np.int64), same, np.concatenate([r for _, r in found])
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["signature", "same", "room"])
 
-    return docs.select("text").mapInArrow(run, "signature long, same long")
+    return docs.select("text").mapInArrow(run, "signature long, same long, room long")
 
 
 def pivot_pairs(rows: DataFrame) -> DataFrame:
     """(same, pivot): each set with the pivots of the signatures that it shares.
 
     Few signatures belong to more than one set. They are picked out in a single shuffle
-    of all ``rows``, and only they are written and joined."""
+    of all ``rows``, and only they are written and joined. Each set leaves out its most common
+    ones as far as it has room. No link is lost: of two similar sets, the one that leaves out more
+    has room for all that either leaves out, and they share one more."""
     group = Window.partitionBy("signature")
     members = saved(rows.withColumns({"low": F.min("same").over(group), "high": F.max("same").over(group), "n": F.count("*").over(group)})
-                    .where("low <> high").select("signature", "same", "n").distinct(), "jaccard-join")
+                    .where("low <> high").select("signature", "same", "room", "n").distinct(), "jaccard-join")
+    commonest = Window.partitionBy("same", F.col("signature").bitwiseAND(F.lit(63))).orderBy(F.desc("n"))
+    # Counts equally common ones together, so that equal signatures are treated alike.
+    members = saved(members.withColumn("place", F.count("*").over(commonest)).where("place > room").select("signature", "same", "n"), "jaccard-join")
     weight = members.groupBy("same").agg(F.sum("n").alias("weight"))
     pivots = (members.join(weight, "same").groupBy("signature").agg(F.max(F.struct("weight", "same")).alias("top"))
               .select("signature", F.col("top.same").alias("pivot")))
@@ -159,10 +182,13 @@ def pivot_pairs(rows: DataFrame) -> DataFrame:
 
 
 def differences(docs: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int, similar: int) -> DataFrame:
-    """``pairs`` with the sizes of both sets, the elements that only one of them has, and
-    whether they are similar. Only texts that occur in a pair are read into sets again."""
+    """``pairs`` with the sizes of both sets, whether they are similar, and the elements that only one of
+    them has; these are null for the only set of a pivot, which has no others to be compared with.
+    Only texts that occur in a pair are read into sets again."""
     needed = pairs.select("same").union(pairs.select("pivot")).distinct()
-    first = sets.where("same IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("first_id")).join(needed, "same", "left_semi")
+    first = saved(sets.where("same IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("first_id")).join(needed, "same", "left_semi"), "jaccard-join")
+    first = broadcast_if_small(first, SHARED_IDS)
+    pairs = pairs.join(pairs.groupBy("pivot").agg((F.count("*") > 1).alias("several")), "pivot")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,9 +199,10 @@ def differences(docs: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int
     elements = saved(texts.mapInArrow(run, "same long, elements array<long>"), "jaccard-join")
     both = (pairs.join(elements, "same")
             .join(elements.select(F.col("same").alias("pivot"), F.col("elements").alias("others")), "pivot"))
-    return (both.select("same", "pivot", F.size("elements").alias("size"), F.size("others").alias("pivot_size"),
+    return (both.select("same", "pivot", "several", F.size("elements").alias("size"), F.size("others").alias("pivot_size"),
                         F.concat(F.array_except("elements", "others"), F.array_except("others", "elements")).alias("apart"))
-            .withColumn("similar", few_apart(F.size("apart"), F.col("size") + F.col("pivot_size"), similar)))
+            .select("same", "pivot", "size", "pivot_size", F.when(F.col("several"), F.col("apart")).alias("apart"),
+                    few_apart(F.size("apart"), F.col("size") + F.col("pivot_size"), similar).alias("similar")))
 
 
 def links_beside_pivot(compared: DataFrame, similar: int) -> DataFrame:
@@ -186,7 +213,7 @@ def links_beside_pivot(compared: DataFrame, similar: int) -> DataFrame:
     Elements that only one set of a pivot differs in cannot be shared, which leaves few sets.
     These look for partners by their rarest shared elements: as many as must contain a
     common one, given how many they have to share."""
-    open_pivots = compared.where("NOT similar").select("pivot").distinct()
+    open_pivots = compared.where("NOT similar AND apart IS NOT NULL").select("pivot").distinct()
     members = compared.join(open_pivots, "pivot", "left_semi").withColumn("n_apart", F.size("apart"))
     spread = members.select("pivot", "same", "size", "pivot_size", "n_apart", "similar", F.explode("apart").alias("x"))
     common = spread.groupBy("pivot", "x").agg(F.count("*").alias("n")).where("n > 1")

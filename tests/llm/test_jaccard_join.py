@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from corpus_pipeline import drop_near_copies
@@ -76,7 +77,8 @@ def test_similar_sets_share_a_signature(shingle, similar):
         other = edited(base, random.randint(1, max(1, size // 30)))
         a, b = shingle_sets([" ".join(base), " ".join(other)], shingle)
         if 100 * len(set(a) & set(b)) >= similar * len(set(a) | set(b)) and set(a) != set(b):
-            assert set(signatures(a, similar)) & set(signatures(b, similar))
+            (x, rooms), (y, others) = signatures(a, similar), signatures(b, similar)
+            assert len(set(x) & set(y)) > max(0, min(rooms[np.isin(x, y)].max(), others[np.isin(y, x)].max()))
 
 
 def test_pipeline_drops_copies_with_a_few_edits(spark):
