@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from nightjar.operators import catalogue, envelope
 from nightjar.operators import correlate as C
 from nightjar.operators import identity as I
-from nightjar.sources.schemas import VPN_LOGINS
+from nightjar.plans import operations
+from nightjar.sources.schemas import DETECTION_RULES, SIGNAL_FEED, VPN_LOGINS
 from nightjar.sources.tables import read_table
-from nightjar.streaming import correlation_stream, dedup, identity_stream, signals_stream
+from nightjar.streaming import correlation_stream, dedup, identity_stream, signals_stream, suppression_stream
 from nightjar.streaming.incremental import IncrementalRun
 
 
@@ -97,14 +98,43 @@ def test_correlation_stream_restart_equals_batch(spark, data_dir, scratch):
     src = _feed(scratch, files, 3)
     correlation_stream.run_correlation_stream(spark, str(src), rules_path, state, files_per_trigger=1, close=False)
     src = _feed(scratch, files, 5)
-    run = correlation_stream.run_correlation_stream(spark, str(src), rules_path, state, files_per_trigger=1)
-    got = run.output().select(*C.DETECTION_COLUMNS)
+    correlation_stream.run_correlation_stream(spark, str(src), rules_path, state, files_per_trigger=1)
+    got = correlation_stream.stored_detections(spark, state)
     signals = C.usable_signals(read_table(spark, str(root), "signal_feed"))
     expected = C.detection_table(signals, catalogue.valid_rules(read_table(spark, str(root), "detection_rules")))
     same_rows(got, expected)
     assert got.select("detection_id").distinct().count() == got.count()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_suppression_stream_restart_equals_batch(spark, data_dir, scratch, folder):
+    # The odd copy is shuffled over its whole week, so most signals arrive days late.
+    root = data_dir / folder
+    staged = scratch / "staged"
+    staged.mkdir()
+    files = split_in_order(root / "signal_feed.parquet", staged, 4, "signal_feed")
+    state = str(scratch / "state")
+    for upto in (2, 4):
+        suppression_stream.run_suppression_stream(spark, str(_feed(scratch, files, upto)), state, files_per_trigger=1)
+    got = suppression_stream.kept_signals(spark, state)
+    same_rows(got, operations.signal_repeat_suppression(spark, str(root)))
+    assert got.count() > 50
+
+
+def test_a_signal_from_the_future_closes_no_hour(spark, scratch):
+    # Made up for the test: a sensor clock years ahead, before the signals that complete a detection.
+    at = lambda *t: dt.datetime(2026, 3, 2, *t)
+    rule = ("R", "n", "d", ["PORT_SCAN", "DATA_STAGING"], 15, "T", "HIGH", "HIGH")
+    rules = spark.createDataFrame([tuple(dict(zip(DETECTION_RULES.names, rule)).get(n) for n in DETECTION_RULES.names)], DETECTION_RULES)
+    rules.write.parquet(str(scratch / "rules"))
+    rows = [[(1, at(9), "PORT_SCAN", "10.0.0.1", dt.datetime(2031, 1, 1))], [(2, at(9, 1), "PORT_SCAN", "10.0.0.1", at(9))], [(3, at(11), "DATA_STAGING", "10.0.0.1", at(9, 15))]]
+    for n, batch in enumerate(rows):
+        named = [dict(zip(["signal_id", "ingest_time", "signal_type", "src_ip", "signal_time"], r)) for r in batch]
+        spark.createDataFrame([tuple(r.get(c) for c in SIGNAL_FEED.names) for r in named], SIGNAL_FEED).coalesce(1).write.mode("append").parquet(str(scratch / "feed"))
+        correlation_stream.run_correlation_stream(spark, str(scratch / "feed"), str(scratch / "rules"), str(scratch / "state"), close=n == 2)
+    assert [(r.detected_at, r.evidence_ids) for r in correlation_stream.stored_detections(spark, str(scratch / "state")).collect()] == [(at(9, 15), [2, 3])]
+
+
 # The generated tables hold each vendor feed in time order; the odd copy is shuffled over
 # its whole week, so most logins arrive days late.
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
