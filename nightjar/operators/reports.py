@@ -3,7 +3,7 @@ escalation, asset context and partial rule coverage."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightjar.functions.network import hour_start, utc_date, utc_hour_of_day
@@ -67,14 +67,18 @@ def rule_coverage_gaps(signals: DataFrame, rules: DataFrame) -> DataFrame:
     return out.filter(F.size("missing_types") > 0).select("rule_id", "src_ip", "present_types", "missing_types")
 
 
+def attack_techniques() -> Column:
+    """The distinct techniques that a rule's attack mapping names; empty without any."""
+    attack = F.col("mitre_attack")
+    named = F.concat(F.array(attack["technique"]), F.coalesce(F.transform(attack["techniques"], lambda t: t["id"]), F.array()))
+    return F.array_distinct(F.filter(named, lambda t: t.isNotNull()))
+
+
 def detection_attack_summary(detections: DataFrame, rules: DataFrame) -> DataFrame:
     """Detections and hosts per UTC day, ATT&CK tactic and technique of the detection's rule.
 
     A detection counts once under each technique that its rule names, under a null technique
     if it names none, and under a null tactic too if the rule has no mapping."""
-    attack = F.col("mitre_attack")
-    named = F.concat(F.array(attack["technique"]), F.coalesce(F.transform(attack["techniques"], lambda t: t["id"]), F.array()))
-    mapped = rules.select("rule_id", attack["tactic"].alias("tactic"),
-                          F.explode_outer(F.array_distinct(F.filter(named, lambda t: t.isNotNull()))).alias("technique"))
+    mapped = rules.select("rule_id", F.col("mitre_attack.tactic").alias("tactic"), F.explode_outer(attack_techniques()).alias("technique"))
     return detections.join(mapped, "rule_id").groupBy(utc_date("detected_at").alias("day"), "tactic", "technique").agg(
         F.count(F.lit(1)).alias("detection_count"), F.count_distinct("src_ip").alias("host_count"))

@@ -253,9 +253,9 @@ def data_staging(events: DataFrame) -> DataFrame:
                       "transfer_count", score.alias("staging_score"), sev.alias("severity"))
 
 
-def outbound_spike(events: DataFrame) -> DataFrame:
-    """Internal hosts uploading far more than the fixed baseline (mean 50 MB, deviation
-    25 MB) to external hosts in a 5 min window sliding by 1 min."""
+def upload_windows(events: DataFrame) -> DataFrame:
+    """Traffic of each internal host with external ones in 5 min sliding by 1 min: bytes both
+    ways, their ratio, uploads and destinations."""
     rows = _egress(events).filter(F.col("dest_port").isin(*UPLOAD_PORTS))
     up = F.when(F.col("is_outbound"), F.col("bytes_transferred"))
     down = F.when(F.col("is_outbound") == F.lit(False), F.col("bytes_transferred"))
@@ -268,8 +268,14 @@ def outbound_spike(events: DataFrame) -> DataFrame:
     )
     out = out.withColumn("bytes_uploaded", _nz("_up")).withColumn("bytes_downloaded", _nz("_down"))
     ratio = F.when(F.col("bytes_downloaded") > 0, F.col("bytes_uploaded") / F.col("bytes_downloaded")).otherwise(999.0)
+    return out.withColumn("upload_ratio", ratio.cast("double"))
+
+
+def outbound_spike(events: DataFrame) -> DataFrame:
+    """Internal hosts uploading far more than the fixed baseline (mean 50 MB, deviation
+    25 MB) to external hosts in a 5 min window sliding by 1 min."""
     dev = ((F.col("bytes_uploaded") - F.lit(50_000_000)) / F.lit(25_000_000.0)).cast("double")
-    out = out.withColumn("upload_ratio", ratio.cast("double")).withColumn("deviation_score", dev)
+    out = upload_windows(events).withColumn("deviation_score", dev)
     out = out.filter((F.col("bytes_uploaded") > 1_000_000_000) | (F.col("deviation_score") > 3) |
                      (F.col("upload_ratio") > 10))
     sev = ladder(F.col("bytes_uploaded"), [(">", 2_000_000_000, "CRITICAL"), (">", 1_000_000_000, "HIGH"),

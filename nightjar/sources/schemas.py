@@ -48,6 +48,10 @@ ASSET_INVENTORY = _struct(
     ("asset_ip", S), ("hostname", S), ("role", S), ("criticality", S), ("owner_team", S), ("site", S),
 )
 
+ADDRESS_LEASES = _struct(
+    ("lease_id", L), ("ip_address", S), ("user_name", S), ("hostname", S), ("pool", S), ("lease_start", TS), ("lease_end", TS),
+)
+
 ENTRA_SIGNINS = _struct(
     ("id", S), ("createdDateTime", TS), ("userPrincipalName", S), ("ipAddress", S),
     ("location", _struct(("city", S), ("countryOrRegion", S),
@@ -95,6 +99,7 @@ TABLES = {
     "detection_rules": DETECTION_RULES,
     "allow_list": ALLOW_LIST,
     "asset_inventory": ASSET_INVENTORY,
+    "address_leases": ADDRESS_LEASES,
     "entra_signins": ENTRA_SIGNINS,
     "okta_events": OKTA_EVENTS,
     "vpn_logins": VPN_LOGINS,

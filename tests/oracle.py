@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("net_events", "signal_feed", "detection_rules", "allow_list", "asset_inventory",
-          "entra_signins", "okta_events", "vpn_logins", "ad_logons")
+          "address_leases", "entra_signins", "okta_events", "vpn_logins", "ad_logons")
 
 
 def duck(root: Path, sql: str) -> tuple[list[str], list[tuple]]:
