@@ -205,14 +205,15 @@ def differences(docs: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int
                     few_apart(F.size("apart"), F.col("size") + F.col("pivot_size"), similar).alias("similar")))
 
 
-def links_beside_pivot(compared: DataFrame, similar: int) -> DataFrame:
-    """(a, b): similar sets of one pivot of which at least one is not similar to the pivot.
+def likely_pairs(compared: DataFrame, similar: int) -> DataFrame:
+    """(pivot, a, b): sets of one pivot that may be similar although b is not similar to the pivot.
 
     If u is not similar to the pivot, a similar v shares more than half of its own differences
     (corrected for size) with u, and either shares all of its own but as many as similar sets of its size can differ in.
     Elements that only one set of a pivot differs in cannot be shared, which leaves few sets.
     These look for partners by their rarest shared elements: as many as must contain a
-    common one, given how many they have to share."""
+    common one, given how many they have to share. From their first common element on, both must
+    have enough elements left for that number."""
     open_pivots = compared.where("NOT similar AND apart IS NOT NULL").select("pivot").distinct()
     members = compared.join(open_pivots, "pivot", "left_semi").withColumn("n_apart", F.size("apart"))
     spread = members.select("pivot", "same", "size", "pivot_size", "n_apart", "similar", F.explode("apart").alias("x"))
@@ -224,11 +225,18 @@ def links_beside_pivot(compared: DataFrame, similar: int) -> DataFrame:
                    .withColumn("place", F.row_number().over(own.orderBy("n", "x")))
                    .withColumn("spare", F.count("*").over(own) + 1 - F.col("place"))
                    .where(F.col("spare") >= least)
-                   .select("pivot", "x", "same", "size", "n_apart", "similar", (F.col("spare") > half).alias("probe")), "jaccard-join")
-    probes = shared.where("probe").select("pivot", "x", F.col("same").alias("a"), F.col("size").alias("a_size"), F.col("n_apart").alias("a_apart"))
-    others = shared.where("NOT similar").select("pivot", "x", F.col("same").alias("b"), F.col("size").alias("b_size"), F.col("n_apart").alias("b_apart"))
-    near = few_apart(F.abs(F.col("a_apart") - F.col("b_apart")), F.col("a_size") + F.col("b_size"), similar)
-    maybe = probes.join(others, ["pivot", "x"]).where((F.col("a") != F.col("b")) & near).select("pivot", "a", "b").distinct()
+                   .select("pivot", "x", "same", "size", "n_apart", "similar", "spare", (F.col("spare") > half).alias("probe")), "jaccard-join")
+    side = lambda rows, n: rows.select("pivot", "x", F.col("same").alias(n), *[F.col(c).alias(f"{n}_{c}") for c in ("size", "n_apart", "spare")])
+    sizes = F.col("a_size") + F.col("b_size")
+    near = few_apart(F.abs(F.col("a_n_apart") - F.col("b_n_apart")), sizes, similar)
+    enough = few_apart(F.col("a_n_apart") + F.col("b_n_apart") - 2 * F.least("a_spare", "b_spare"), sizes, similar)
+    return (side(shared.where("probe"), "a").join(side(shared.where("NOT similar"), "b"), ["pivot", "x"])
+            .where((F.col("a") != F.col("b")) & near & enough).select("pivot", "a", "b").distinct())
+
+
+def links_beside_pivot(compared: DataFrame, similar: int) -> DataFrame:
+    """(a, b): similar sets of one pivot of which at least one is not similar to the pivot."""
+    maybe = likely_pairs(compared, similar)
     sides = [compared.select("pivot", F.col("same").alias(n), F.col("size").alias(f"{n}_size"), F.col("apart").alias(f"{n}_apart")) for n in "ab"]
     gap = F.size("a_apart") + F.size("b_apart") - 2 * F.size(F.array_intersect("a_apart", "b_apart"))
     return (maybe.join(sides[0], ["pivot", "a"]).join(sides[1], ["pivot", "b"])

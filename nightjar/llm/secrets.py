@@ -22,13 +22,15 @@ KNOWN_FORMATS = "^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[0-9A-Za-z]{36}$|^xox[abpr
 
 # A credential's name up to the end of its identifier, then a sign and the value. A value in quotes
 # ends with them. Any other ends before a blank, or where separators close it or lead to another name.
-_NAME = rf"(?i)(?:{SECRET_NAMES})[\w.-]*+\\?[\"']?"
+# Each identifier is looked through once, from its start.
+_NAME = rf"(?i)(?<![\w.-])(?=[\w.-]*?(?:{SECRET_NAMES}))[\w.-]++\\?[\"']?"
 _APART = r"&;,'\")\]}><"
 _BARE = rf"[^\s{_APART}]*+(?:[{_APART}]++(?!/?[\w.-]*+\\?[\"']?[:=>])[^\s{_APART}]++)*+"
 _VALUE = rf"(?<=\\[\"'])[^\"'\\]*+|(?<=\")[^\"\\]*+(?:\\.[^\"\\]*+)*+|(?<=')[^'\\]*+(?:\\.[^'\\]*+)*+|{_BARE}"
 ASSIGNED = rf"{_NAME}[:=>]++(?:\\?[\"'])?+({_VALUE})"
-# A quoted value may hold blanks, up to so many words.
-PHRASE_WORDS = 12
+# Values that stand for a secret or merely look random: template variables, examples, UUIDs and commit hashes.
+NO_SECRETS = (r"(?i)^[$%<{\[]|^(your|my|some|insert|enter)[-_ ]|change.?me|example|placeholder|dummy|redacted|x{4}|\*{3}|"
+              r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^[0-9a-f]{40}$")
 
 
 def frequent_words(docs: DataFrame, size: int = 2000) -> list[str]:
@@ -52,8 +54,10 @@ def candidates(docs: DataFrame, path: str, least: int = 16) -> DataFrame:
     ahead = lambda i: ((F.coalesce(F.get(words, i - 1), F.lit("")).rlike("[:=>]$|(?i)bearer$") | F.get(words, i).rlike("^[:=]"))
                        & before(i).rlike(rf"{_NAME}(?: ?[:=>]+)?$"))
     spot = lambda i: F.get(words, i).rlike(run) | (F.get(words, i).rlike("[:=>].") & F.get(words, i).rlike(f"{_NAME}[:=>]")) | ahead(i)
+    # What follows is looked at only where a quote is left open.
+    rest = lambda i: F.when(F.get(words, i).rlike("^[^\"]*\"[^\"]*$|^[^']*'[^']*$"), F.array_join(F.slice(words, i + 2, F.size(words)), " ")).otherwise("")
     around = lambda i: F.struct(i.alias("word"), F.get(words, i).alias("token"), before(i).alias("before"), F.get(words, i + 1).alias("after"),
-                                ahead(i).alias("ahead"), F.array_join(F.slice(words, i + 2, PHRASE_WORDS - 1), " ").alias("later"))
+                                ahead(i).alias("ahead"), rest(i).alias("later"))
     # A name in front of the token counts like one within, and an open quote goes on to its end.
     named = F.concat(F.when(F.col("ahead"), "token=").otherwise(""), "token")
     phrase = F.when(named.rlike(rf"{_NAME}[:=>]+\"[^\"]*$"), F.regexp_extract("later", '^[^"]*"', 0)).when(
@@ -93,11 +97,12 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
 
 def label_findings(found: DataFrame) -> DataFrame:
     """``label`` from formats whose meaning is certain: 1 for published credential formats and
-    for random strings assigned to a credential's name, 0 for plain words and plain
-    numbers, null for all else."""
+    for random strings assigned to a credential's name, 0 for plain words, plain numbers,
+    placeholders, UUIDs and commit hashes, null for all else."""
     random = F.col("candidate").rlike("[0-9]") & F.col("candidate").rlike("[A-Za-z]")
     named = (F.col("named_before") + F.col("named_within")) > 0
-    return found.withColumn("label", F.when(F.col("candidate").rlike(KNOWN_FORMATS) | (random & named), 1.0)
+    return found.withColumn("label", F.when(F.col("candidate").rlike(KNOWN_FORMATS), 1.0)
+                            .when(F.col("candidate").rlike(NO_SECRETS), 0.0).when(random & named, 1.0)
                             .when(F.col("candidate").rlike("^([A-Z]?[a-z]+|[A-Z]+|[0-9]+)$"), 0.0))
 
 
@@ -113,11 +118,18 @@ def train_forest(labelled: DataFrame, per_label: int = 1000, trees: int = 20, de
     return PipelineModel([VectorAssembler(inputCols=FEATURES, outputCol="features"), forest])
 
 
-def scan(docs: DataFrame, path: str) -> DataFrame:
+def scan(docs: DataFrame, path: str, findings: DataFrame | None = None) -> DataFrame:
     """(doc_id, word, part, candidate, score, secret) of every candidate in ``docs``; ``score`` is the
     forest's probability of a real secret, ``secret`` its verdict from 0.5. Where nothing can
-    be learned, labelled candidates keep their label and others are taken as secrets."""
-    found = saved(label_findings(with_features(candidates(docs, path), frequent_words(docs))), "secret-scan")
+    be learned, labelled candidates keep their label and others are taken as secrets.
+
+    ``findings`` (candidate, label) are values that people have judged, 1 for a secret and 0 for none;
+    the forest learns from them, and from certain formats for all other values."""
+    found = label_findings(with_features(candidates(docs, path), frequent_words(docs)))
+    if findings is not None:
+        judged = findings.groupBy("candidate").agg(F.max("label").cast("double").alias("judged"))
+        found = found.join(judged, "candidate", "left").withColumn("label", F.coalesce("judged", "label")).drop("judged")
+    found = saved(found, "secret-scan")
     forest = train_forest(found)
     if forest is None:
         scored = found.withColumn("score", F.coalesce("label", F.lit(1.0)))
