@@ -164,10 +164,10 @@ def test_unusual_uploads_score_high():
 def test_uploads_are_scored_by_earlier_days_only(spark):
     rng = random.Random(6)
     event = lambda day, n: {"src_ip": "10.0.0.1", "dest_ip": "9.9.9.9", "dest_port": 443, "is_outbound": True, "bytes_transferred": n,
-                            "event_time": START + dt.timedelta(days=day, minutes=rng.randint(0, 1400))}
+                            "event_time": START + dt.timedelta(days=day, minutes=rng.randint(10, 1400))}
     rows = [event(d, rng.randint(1, 10**6)) for d in (0, 1, 2, 10) for _ in range(20)]
     score = lambda rows: {r.window_start: r.anomaly_score for r in uploads.upload_anomaly_score(frame(spark, NET_EVENTS, rows)).collect()}
     first, day = score(rows), lambda t: (t - START).days
-    assert all((s is None) == (day(t) in (-1, 0, 10)) for t, s in first.items() if day(t) != 0 or first[t] is None)
+    assert all((s is None) == (day(t) in (0, 10)) for t, s in first.items())
     changed = score([{**r, "bytes_transferred": 7} if r["event_time"] >= START + dt.timedelta(days=2) else r for r in rows])
-    assert {t: s for t, s in changed.items() if day(t) < 1} == {t: s for t, s in first.items() if day(t) < 1}
+    assert {t: s for t, s in changed.items() if day(t) < 2} == {t: s for t, s in first.items() if day(t) < 2}
