@@ -64,7 +64,10 @@ EXCHANGE_GAP_S = 120
 
 
 def timed(events: DataFrame) -> DataFrame:
-    """Events with their event time ``t``; rows without any time are dropped."""
+    """Events with their event time ``t``; rows without any time are dropped. A stream brings
+    ``t`` along, as its watermark is set on that column."""
+    if events.isStreaming:
+        return events.filter(F.col("t").isNotNull())
     return events.withColumn("t", event_time()).filter(F.col("t").isNotNull())
 
 
@@ -154,8 +157,13 @@ def periodic_beacon(events: DataFrame, interval_scope: str = "global") -> DataFr
     rows = beacon_traffic(events).select("src_ip", "dest_ip", "dest_port", "t").withColumn(
         "_port_key", F.coalesce(F.col("dest_port"), F.lit(-1)))
     lag_keys = ["src_ip", "dest_ip"] if interval_scope == "global" else ["src_ip", "dest_ip", "_port_key"]
-    pane_us = BEACON_BUCKET_S * US
     rows = attach_previous(rows, lag_keys, ["t", "_port_key"], ["t"], time_bucket("t", BEACON_BUCKET_S))
+    return regular_contacts(rows, interval_scope)
+
+
+def regular_contacts(rows: DataFrame, interval_scope: str = "global") -> DataFrame:
+    """The windows of ``periodic_beacon`` from contacts that carry the time of the one before in ``prev.t``."""
+    pane_us = BEACON_BUCKET_S * US
     t_us, p_us = micros("t"), micros(F.col("prev")["t"])
     gap = (t_us - p_us).cast("decimal(38,0)")
     internal = F.col("prev").isNotNull() & (F.floor(p_us / pane_us) == F.floor(t_us / pane_us))
@@ -203,7 +211,8 @@ def persistent_destination(events: DataFrame) -> DataFrame:
     ).filter(F.col("connection_count") >= 5)
     hosts = roll_up(rows, ["dest_ip"], "t", 600, 60, partials=[], merges=[], dim="src_ip",
                     finals=[F.count("src_ip").alias("internal_hosts_contacting")])
-    out = stats.join(hosts.drop("window_end"), ["dest_ip", "window_start"]).filter(
+    window = "window" if events.isStreaming else "window_start"
+    out = stats.join(hosts.select("dest_ip", window, "internal_hosts_contacting"), ["dest_ip", window]).filter(
         F.col("internal_hosts_contacting") < 5)
     sev = ladder(F.col("connection_count"), [(">=", 20, "CRITICAL"), (">=", 10, "HIGH")], "MEDIUM")
     return out.select("src_ip", "window_start", "window_end", "dest_ip", "dest_port", "connection_count",
@@ -214,10 +223,14 @@ def persistent_destination(events: DataFrame) -> DataFrame:
 def command_exchange(events: DataFrame) -> DataFrame:
     """Sessions (gap over 2 min splits) of small requests and larger replies between an
     internal host and an external peer, per (src_ip, dest_ip, dest_port)."""
-    rows = exchange_traffic(events).select("src_ip", "dest_ip", "dest_port", "t", "bytes_sent", "bytes_received") \
-        .withColumn("_port_key", F.coalesce(F.col("dest_port"), F.lit(-1)))
-    rows = sessionize(rows, list(EXCHANGE_KEYS), "t", EXCHANGE_GAP_S, SESSION_BUCKET_S)
-    out = rows.groupBy("src_ip", "dest_ip", "dest_port", "session_start").agg(
+    rows = exchange_traffic(events).select("src_ip", "dest_ip", "dest_port", "t", "bytes_sent", "bytes_received")
+    if events.isStreaming:
+        session = F.session_window("t", f"{EXCHANGE_GAP_S} seconds")
+    else:
+        rows = rows.withColumn("_port_key", F.coalesce(F.col("dest_port"), F.lit(-1)))
+        rows = sessionize(rows, list(EXCHANGE_KEYS), "t", EXCHANGE_GAP_S, SESSION_BUCKET_S)
+        session = F.col("session_start")
+    out = rows.groupBy("src_ip", "dest_ip", "dest_port", session).agg(
         F.count(F.lit(1)).alias("exchange_count"),
         F.avg("bytes_sent").alias("avg_request_size"),
         F.avg("bytes_received").alias("avg_response_size"),
@@ -225,6 +238,8 @@ def command_exchange(events: DataFrame) -> DataFrame:
         F.sum("bytes_received").alias("total_received"),
         F.max("t").alias("_last"),
     )
+    if events.isStreaming:
+        out = out.withColumn("session_start", F.col("session_window.start"))
     out = out.withColumn("response_ratio", F.col("total_received") / F.col("total_sent"))
     out = out.filter((F.col("exchange_count") >= 3) & (F.col("avg_request_size") < 500) &
                      (F.col("avg_response_size") > 2 * F.col("avg_request_size")) & (F.col("response_ratio") > 3))
@@ -335,15 +350,16 @@ def dns_query_burst(events: DataFrame, approx: bool = False) -> DataFrame:
 
 def high_entropy_dns(events: DataFrame) -> DataFrame:
     """Internal hosts sending ten or more DNS queries whose first label has 24 or more
-    characters and entropy of at least 3.5 bits, in 5 min sliding by 1 min."""
+    characters and entropy of at least 3.5 bits, in 5 min sliding by 1 min. Entropies are
+    added as decimals, so that the mean is the same in any order of rows."""
     rows = _dns_rows(events).withColumn("_ll", dns.left_label(F.lower("query")))
     rows = rows.filter(F.length("_ll") >= 24).withColumn("_e", dns.shannon_entropy("_ll")).filter(F.col("_e") >= 3.5)
-    out = roll_up(rows, ["src_ip"], "t", 300, 60, partials=[count_rows(), F.sum("_e").alias("_se")],
+    out = roll_up(rows, ["src_ip"], "t", 300, 60, partials=[count_rows(), F.sum(F.col("_e").cast("decimal(18,14)")).alias("_se")],
                   finals=[F.sum("_n").alias("suspicious_query_count"), F.sum("_se").alias("_se")])
     out = out.filter(F.col("suspicious_query_count") >= 10)
     sev = F.when(F.col("suspicious_query_count") >= 20, "CRITICAL").otherwise("HIGH")
     return out.select("src_ip", "window_start", "window_end", "suspicious_query_count",
-                      (F.col("_se") / F.col("suspicious_query_count")).alias("avg_entropy"), sev.alias("severity"))
+                      (F.col("_se").cast("double") / F.col("suspicious_query_count")).alias("avg_entropy"), sev.alias("severity"))
 
 
 def encoded_tunneling(events: DataFrame) -> DataFrame:

@@ -1,126 +1,137 @@
 """The eighteen signals computed continuously over a stream of network events.
 
-Events are landed per micro-batch and the signals are emitted once their window has
-closed under a six-hour event-time watermark, so rows up to six hours late still count
-and every signal is written exactly once (see ``nightjar.streaming.incremental``).
+The signal functions are those of the batch job. On a stream Spark keeps their panes, windows and
+exchange sessions as state and appends a signal once the watermark has passed its window. The time since
+a pair's previous contact, which beacon timing needs however long ago that was, is keyed state of its own.
 
-Windowed signals look back at most ``LOOKBACK_S`` before a window's end. Two signals
-depend on older history, which is carried per key from one micro-batch to the next
-instead of being re-read:
-
-- periodic beacon timing measures the gap to the previous contact of the same
-  (source, destination), however old: the carry keeps the last contact time per pair;
-- command-exchange sessions may have begun long before the look-back: the carry keeps,
-  per (source, destination, port), the last exchange time and the start of its session,
-  and the rows of sessions still open at the look-back start are read back as context.
-"""
+Events arrive at most six hours after their event time, so none is dropped as late. The watermark follows
+the earlier of an event's own time and its arrival, so an event stamped in the future closes no window early."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from nightjar.functions.network import event_time, micros
 from nightjar.operators import envelope
 from nightjar.operators import signals as S
-from nightjar.operators.sequence import sessionize
 from nightjar.sources.schemas import NET_EVENTS
+from nightjar.sources.sinks import read_stored
 from nightjar.sources.tables import stream_files
-from nightjar.streaming.incremental import T_US, IncrementalRun, Step, run_stream
-
-US = 1_000_000
-# Rows may arrive this long after their event time.
-ALLOWED_LATENESS_S = 6 * 3600
-# Longest window of any signal (persistent destination, diversity, tunnelling, rare
-# sources, post-download beacons: 10 minutes).
-LOOKBACK_S = 600
-
-def _fake_contacts(carry: DataFrame) -> DataFrame:
-    """Last beacon contacts before the look-back as event rows holding only the pair and time."""
-    rows = carry.filter(F.col("kind") == "beacon")
-    cols = [F.col("src_ip"), F.col("dest_ip"), F.timestamp_micros("last_us").alias("event_time")]
-    present = {"src_ip", "dest_ip", "event_time"}
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in NET_EVENTS.fields
-             if f.name in envelope.SIGNAL_INPUT_COLUMNS and f.name not in present]
-    return rows.select(*cols, *nulls).select(*envelope.SIGNAL_INPUT_COLUMNS)
-
-
-def _open_session_rows(step: Step) -> DataFrame | None:
-    """Rows before the look-back start of exchange sessions that may still be open there."""
-    gap_us = S.EXCHANGE_GAP_S * US
-    open_ = step.carry.filter((F.col("kind") == "session") & (F.col("last_us") >= F.lit(step.lo - gap_us)))
-    first = open_.agg(F.min("start_us")).first()[0]
-    if first is None:
-        return None
-    hist = step.history(int(first))
-    if hist is None:
-        return None
-    hist = hist.filter(F.col(T_US) < F.lit(step.lo)).withColumn("t", event_time()) \
-        .withColumn("_port_key", F.coalesce(F.col("dest_port"), F.lit(-1)))
-    keys = open_.select(*S.EXCHANGE_KEYS, "start_us")
-    ctx = S.exchange_traffic(hist).join(keys, list(S.EXCHANGE_KEYS)).filter(F.col(T_US) >= F.col("start_us"))
-    return ctx.select(*envelope.SIGNAL_INPUT_COLUMNS)
-
-
-def emit_signals(step: Step) -> DataFrame:
-    rows = step.rows.select(*envelope.SIGNAL_INPUT_COLUMNS)
-    if step.carry is not None:
-        rows = rows.unionByName(_fake_contacts(step.carry))
-        ctx = _open_session_rows(step)
-        if ctx is not None:
-            rows = rows.unionByName(ctx)
-    return envelope.all_signals(step.keep(envelope.signal_inputs(rows, persist=False)), persist=False)
-
-
-def carry_signals(prev: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """New carry from the previous one and the landed rows between the two look-back starts."""
-    ev = rows.withColumn("t", event_time())
-    beacon = S.beacon_traffic(ev).groupBy("src_ip", "dest_ip").agg(micros(F.max("t")).alias("last_us"))
-    ex = S.exchange_traffic(ev).select("src_ip", "dest_ip", F.coalesce(F.col("dest_port"), F.lit(-1))
-                                       .alias("_port_key"), "t", F.lit(None).cast("long").alias("_given"))
-    if prev is not None:
-        beacon = beacon.unionByName(prev.filter(F.col("kind") == "beacon").select("src_ip", "dest_ip", "last_us"))
-        old = prev.filter(F.col("kind") == "session").select(
-            "src_ip", "dest_ip", "_port_key", F.timestamp_micros("last_us").alias("t"),
-            F.col("start_us").alias("_given"))
-        ex = ex.unionByName(old)
-    beacon = beacon.groupBy("src_ip", "dest_ip").agg(F.max("last_us").alias("last_us"))
-    keys = list(S.EXCHANGE_KEYS)
-    ex = sessionize(ex, keys, "t", S.EXCHANGE_GAP_S, S.SESSION_BUCKET_S, out="_sess")
-    # A carried row is the first of its key; the session it opens began at the carried start.
-    last = ex.groupBy(*keys).agg(
-        F.max_by(F.struct(micros("t").alias("last_us"), micros("_sess").alias("start_us")), F.col("t")).alias("s"),
-        F.max(F.when(F.col("_given").isNotNull(), micros("t"))).alias("_ct"), F.max("_given").alias("_g"))
-    start = F.when(F.col("s.start_us") == F.col("_ct"), F.col("_g")).otherwise(F.col("s.start_us"))
-    fixed = last.select(*keys, F.col("s.last_us").alias("last_us"), start.alias("start_us"))
-    sess = fixed.select(F.lit("session").alias("kind"), *keys, "last_us", "start_us")
-    beacon = beacon.select(F.lit("beacon").alias("kind"), "src_ip", "dest_ip", F.lit(None).cast("int").alias(
-        "_port_key"), "last_us", F.lit(None).cast("long").alias("start_us"))
-    return beacon.unionByName(sess)
-
-
-def signals_run(spark: SparkSession, state_dir: str) -> IncrementalRun:
-    """The incremental run that computes the signal envelope from landed events."""
-    return IncrementalRun(
-        spark, state_dir, time=event_time(), delay_us=ALLOWED_LATENESS_S * US, lookback_us=LOOKBACK_S * US,
-        emit=emit_signals, result_time="window_end", carry=carry_signals)
-
-
-def event_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                 files_per_trigger: int | None = None) -> DataFrame:
-    """Network event files in ``folder`` whose names match ``pattern``, as a stream in file
-    arrival order, pruned to the columns the signals read."""
-    return stream_files(spark, NET_EVENTS, folder, pattern, files_per_trigger) \
-        .select(*envelope.SIGNAL_INPUT_COLUMNS)
+from nightjar.streaming.keyed import start_available, stateful_session
+
+# One minute more than events may be late, as the watermark excludes its own time.
+ALLOWED_LATENESS = "361 minutes"
+# Before and after every event.
+START, END = dt.datetime(1, 1, 2), dt.datetime(9000, 1, 1)
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+MINUTE_US = 60_000_000
+# End marks leave every column but the times empty.
+MARKS = T.StructType([T.StructField(f.name, f.dataType) for f in NET_EVENTS.fields])
+CONTACTS = "src_ip string, dest_ip string, port int, t timestamp, before_us long"
+SIGNAL_ROWS = ("signal_type string, src_ip string, dest_ip string, dest_port int, severity string, window_start timestamp, "
+               "window_end timestamp, signal_time timestamp, attributes string")
+
+
+class PreviousContact(StatefulProcessor):
+    """Contacts of one host pair in order of time, each with the time of the one before.
+
+    Contacts wait in entries of a minute until the watermark passes them; after that only the time of
+    the last one stays."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getMapState("waiting", "minute long", "times array<long>, ports array<int>")
+        self.last = handle.getValueState("last", "time_us long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        new: dict[int, list[tuple[int, int]]] = {}
+        for row in rows:
+            new.setdefault((row.time_us - 1) // MINUTE_US, []).append((row.time_us, row.port))
+        for minute, contacts in new.items():
+            self._wait(minute, self._of(minute) + contacts)
+        yield from ()
+
+    def _of(self, minute: int) -> list[tuple[int, int]]:
+        return list(zip(*self.waiting.getValue((minute,)))) if self.waiting.containsKey((minute,)) else []
+
+    def _wait(self, minute: int, contacts: list[tuple[int, int]]) -> None:
+        self.waiting.updateValue((minute,), tuple(list(x) for x in zip(*contacts)))
+        # A timer fires once the watermark is later than its time, and a contact is due when the watermark reaches it.
+        self.handle.registerTimer((min(contacts)[0] - 1) // 1000)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        minute = expiredTimerInfo.getExpiryTimeInMs() * 1000 // MINUTE_US
+        watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
+        contacts = sorted(self._of(minute))
+        due = [c for c in contacts if c[0] <= watermark_us]
+        if not due:
+            return
+        before = self.last.get()[0] if self.last.exists() else None
+        for time_us, port in due:
+            yield Row(src_ip=key[0], dest_ip=key[1], port=port, t=EPOCH + dt.timedelta(microseconds=time_us), before_us=before)
+            before = time_us
+        self.last.update((before,))
+        if len(due) < len(contacts):
+            self._wait(minute, contacts[len(due):])
+        else:
+            self.waiting.removeKey((minute,))
+
+
+def periodic_beacon(events: DataFrame) -> DataFrame:
+    """The batch signal, with the previous contact of each host pair taken from keyed state."""
+    port = F.coalesce("dest_port", F.lit(-1)).alias("port")
+    contacts = (S.beacon_traffic(events).select("src_ip", "dest_ip", port, micros("t").alias("time_us"), "t")
+                .groupBy("src_ip", "dest_ip")
+                .transformWithState(PreviousContact(), CONTACTS, "Append", "EventTime", eventTimeColumnName="t"))
+    before = F.when(F.col("before_us").isNotNull(), F.struct(F.timestamp_micros("before_us").alias("t")))
+    return S.regular_contacts(contacts.withColumns({"dest_port": F.when(F.col("port") >= 0, F.col("port")), "prev": before}))
+
+
+def signal_rows(events: DataFrame) -> DataFrame:
+    """All eighteen signals of a stream of events with the columns that signals read and ``ingest_time``."""
+    times = events.withColumns({"t": event_time(), "seen": F.least(event_time(), "ingest_time")})
+    # Filters stay above the metrics, so that every signal's watermark follows all events.
+    timely = times.withWatermark("t", ALLOWED_LATENESS).observe("events", F.max("t").alias("latest"))
+    signals = {**S.SIGNALS, "PERIODIC_BEACON": periodic_beacon}
+    parts = [envelope.envelope(name, signal(timely)) for name, signal in signals.items()]
+    # Spark follows the slowest watermark of a query. This part has no rows and only adds that of ``seen``.
+    clock = times.withWatermark("seen", ALLOWED_LATENESS).where(F.col("seen") < F.lit(START))
+    parts.append(clock.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in parts[0].schema]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def run_signals_stream(spark: SparkSession, folder: str, state_dir: str, pattern: str = "*.parquet",
-                       files_per_trigger: int | None = None, close: bool = True) -> IncrementalRun:
-    """Process what the source holds now from the checkpoint in ``state_dir``; with
-    ``close`` also emit the windows still open (the input is complete)."""
-    run = signals_run(spark, state_dir)
-    query = run_stream(event_stream(spark, folder, pattern, files_per_trigger), run, f"{state_dir}/checkpoint")
-    query.awaitTermination()
-    if close:
-        run.close()
-    return run
+                       files_per_trigger: int | None = None, close: bool = True) -> None:
+    """Process the event files that the source holds now, from the checkpoint in ``state_dir`` on.
+
+    ``close`` says that the input is complete: it moves the watermark past every event, which appends
+    what is still open. Later events are then too late."""
+    end = f"{state_dir}/end"
+
+    def mark_end(*times: dt.datetime) -> None:
+        marks = [tuple({"event_time": t, "ingest_time": t}.get(f.name) for f in NET_EVENTS.fields) for t in times]
+        spark.createDataFrame(marks, MARKS).coalesce(1).write.mode("append").parquet(end)
+
+    def run() -> None:
+        events = stream_files(spark, NET_EVENTS, folder, pattern, files_per_trigger).union(stream_files(spark, NET_EVENTS, end))
+        start_available(signal_rows(events), f"{state_dir}/signals", f"{state_dir}/checkpoint")
+
+    with stateful_session(spark):
+        mark_end()
+        run()
+        if close:
+            # An event of no host far in the future.
+            mark_end(END)
+            run()
+
+
+def stored_signals(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The signals appended so far."""
+    return read_stored(spark, f"{state_dir}/signals", SIGNAL_ROWS)

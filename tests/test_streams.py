@@ -11,18 +11,17 @@ import tempfile
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from nightjar.operators import catalogue, envelope
 from nightjar.operators import correlate as C
 from nightjar.operators import identity as I
 from nightjar.plans import operations
-from nightjar.sources.schemas import DETECTION_RULES, SIGNAL_FEED, VPN_LOGINS
+from nightjar.sources.schemas import DETECTION_RULES, NET_EVENTS, SIGNAL_FEED, VPN_LOGINS
 from nightjar.sources.tables import read_table
 from nightjar.streaming import correlation_stream, dedup, identity_stream, signals_stream, suppression_stream
-from nightjar.streaming.incremental import IncrementalRun
 
 
 def split_in_order(table: Path, out: Path, parts: int, prefix: str) -> list[Path]:
@@ -72,20 +71,22 @@ def test_signals_stream_restart_equals_batch(spark, data_dir, scratch):
     staged = scratch / "staged"
     staged.mkdir()
     files = split_in_order(root / "net_events.parquet", staged, 3, "net_events")
+    # Made up for the test: an event stamped two days after its arrival, which must not make later ones late.
+    events = pq.read_table(files[0])
+    ahead = events.slice(0, 1).to_pylist()[0]
+    ahead["event_time"] = ahead["ingest_time"] + dt.timedelta(days=2)
+    pq.write_table(pa.concat_tables([events, pa.Table.from_pylist([ahead], events.schema)]), files[0])
+    os.utime(files[0], (1_000_000, 1_000_000))
     state = str(scratch / "state")
     src = _feed(scratch, files, 2)
     signals_stream.run_signals_stream(spark, str(src), state, files_per_trigger=1, close=False)
     src = _feed(scratch, files, 3)
-    run = signals_stream.run_signals_stream(spark, str(src), state, files_per_trigger=1)
-    got = run.output().select(*envelope.ENVELOPE_COLUMNS)
-    expected = envelope.all_signals(read_table(spark, str(root), "net_events"))
-    same_rows(got, expected)
-    assert len([c for c in run.commits() if c.kind == "batch"]) == 3
-    # A micro-batch that the source replays after a failure is skipped.
-    before = got.count()
-    run.process(spark.read.parquet(str(files[0])).select(*envelope.SIGNAL_INPUT_COLUMNS), 0)
-    run.close()
-    assert run.output().count() == before
+    early = signals_stream.stored_signals(spark, state).count()
+    signals_stream.run_signals_stream(spark, str(src), state, files_per_trigger=1)
+    got = signals_stream.stored_signals(spark, state)
+    same_rows(got, envelope.all_signals(spark.read.schema(NET_EVENTS).parquet(str(src))))
+    # Signals appear while the stream runs, not only at its end.
+    assert 0 < early < got.count()
 
 
 def test_correlation_stream_restart_equals_batch(spark, data_dir, scratch):
@@ -159,15 +160,6 @@ def test_identity_stream_restart_equals_batch(spark, data_dir, scratch, folder):
     same_rows(got, expected)
 
 
-def test_micro_batch_without_usable_rows(spark, scratch):
-    run = IncrementalRun(spark, str(scratch / "state"), time=F.col("t"), delay_us=0, lookback_us=0,
-                         emit=lambda step: step.rows.select("t"), result_time="t")
-    for n, t in enumerate([None, dt.datetime(2026, 1, 5), None]):
-        run.process(spark.createDataFrame([(t,)], "t timestamp"), n)
-    run.close()
-    assert run.output().count() == 1
-
-
 def test_late_login_corrects_stored_travel(spark, scratch):
     # Made up for the test: a login in Tokyo between two in Paris arrives eight hours late.
     schema = I.normalize_vpn(spark.createDataFrame([], VPN_LOGINS)).schema
