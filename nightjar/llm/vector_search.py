@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightjar.llm.corpus import saved, table
@@ -41,10 +41,13 @@ def search(vectors: DataFrame, is_query, k: int = 20, pivots: int = 32) -> DataF
     """(query_id, rank, vec_id, score): the ``k`` highest inner products of each query row
     with all other rows, ties to the smaller id; fewer if there are fewer rows.
 
-    ``vectors`` has ``vec_id`` and ``vector``; ``is_query`` is a condition on them. Large cells
-    and large sets of queries are split in blocks, so no task holds more than
-    ``CELL_ROWS`` vectors and ``QUERY_ROWS`` queries on average, however many are alike."""
+    ``vectors`` has ``vec_id`` and ``vector``; ``is_query`` is a condition on them. There are
+    ``pivots`` cells, or more where a cell would hold over ``CELL_ROWS`` vectors on average. Large
+    cells are split in chunks and their queries in blocks, so no task holds more than ``CELL_ROWS``
+    vectors and ``QUERY_ROWS`` queries on average, however many are alike. A vector is copied only
+    for the blocks of queries that need its cell, and not at all if none does."""
     spark = vectors.sparkSession
+    pivots = max(pivots, vectors.count() // CELL_ROWS)
     chosen = vectors.select("vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots)
     centres = [r.vector for r in vectors.join(F.broadcast(chosen), "vec_id", "left_semi").orderBy("vec_id").limit(pivots).collect()]
     if not centres:
@@ -63,15 +66,12 @@ def search(vectors: DataFrame, is_query, k: int = 20, pivots: int = 32) -> DataF
     nearest = Window.partitionBy("cell").orderBy("far")
     near = (placed.select("cell", "far").withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1)
             .select("cell", "far").collect())
-    cells = {r["cell"]: r for r in placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("far").alias("radius")).collect()}
-    blocks = max(1, -(-placed.where("is_query").count() // QUERY_ROWS))
-    chunks = {c: -(-r["n"] // CELL_ROWS) for c, r in cells.items()}
-    ids = np.array(sorted(cells))
-    radius = np.array([cells[c]["radius"] for c in ids])
+    cells = placed.groupBy("cell").agg(F.max("far").alias("radius")).orderBy("cell").collect()
+    ids, radius = np.array([r["cell"] for r in cells]), np.array([r["radius"] for r in cells])
     close_cell, close_far = np.array([r["cell"] for r in near]), np.array([r["far"] for r in near])
 
     def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each query once for every chunk of every cell that may hold one of its best."""
+        """Each query once for every cell that may hold one of its best."""
         for whole in frames:
             for at in range(0, len(whole), 1000):
                 frame = whole.iloc[at:at + 1000]
@@ -82,10 +82,7 @@ def search(vectors: DataFrame, is_query, k: int = 20, pivots: int = 32) -> DataF
                 least = np.sort(sure, 1)[:, -(k + 1)] if sure.shape[1] > k else np.full(len(q), -np.inf)
                 slack = 1e-9 * (1 + np.abs(to[:, ids]) + size * radius)
                 row, cell = np.nonzero(to[:, ids] + size * radius + slack >= least[:, None])
-                sent = frame.iloc[row][["vec_id", "vector"]].assign(cell=ids[cell].astype(np.int32), least=least[row] - 1e-6)
-                times = np.array([chunks[c] for c in sent["cell"]])
-                sent = sent.iloc[np.repeat(np.arange(len(sent)), times)]
-                yield sent.assign(chunk=np.concatenate([np.arange(n) for n in times] or [[]]).astype(np.int32))
+                yield frame.iloc[row][["vec_id", "vector"]].assign(cell=ids[cell].astype(np.int32), least=least[row] - 1e-6)
 
     def solve(data: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found: list[pd.DataFrame] = []
@@ -106,12 +103,20 @@ def search(vectors: DataFrame, is_query, k: int = 20, pivots: int = 32) -> DataF
             found.append(pd.DataFrame({"query_id": some["vec_id"].to_numpy()[row], "vec_id": own[col], "score": value.astype(np.int64)}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
 
-    stock = F.create_map(*[F.lit(int(x)) for pair in chunks.items() for x in pair])
-    block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int")
-    data = (placed.select("vec_id", "vector", "cell", F.pmod(F.xxhash64("vec_id"), stock[F.col("cell")]).cast("int").alias("chunk"),
-                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")))
-    queries = (placed.where("is_query").select("vec_id", "vector")
-               .mapInPandas(route, "vec_id long, vector array<long>, cell int, least double, chunk int").withColumn("block", block))
+    sent = saved(placed.where("is_query").select("vec_id", "vector")
+                 .mapInPandas(route, "vec_id long, vector array<long>, cell int, least double"), "vector-search-queries")
+    # One row a cell, as many as there are pivots.
+    split = F.broadcast(placed.groupBy("cell").agg(F.ceil(F.count("*") / CELL_ROWS).alias("chunks"))
+                        .join(sent.groupBy("cell").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("blocks")), "cell"))
+
+    def part(of: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id", F.lit(of)), F.col(of))
+
+    def every(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(of) - 1))
+
+    data = placed.join(split, "cell").select("vec_id", "vector", "cell", part("chunks").alias("chunk"), every("blocks").alias("block"))
+    queries = sent.join(split, "cell").select("vec_id", "vector", "cell", "least", every("chunks").alias("chunk"), part("blocks").alias("block"))
     key = ["cell", "chunk", "block"]
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (data.groupBy(*key).cogroup(queries.groupBy(*key)).applyInPandas(solve, "query_id long, vec_id long, score long")

@@ -144,7 +144,10 @@ def test_classifier_on_unseen_texts(spark, label):
     assert all(0 <= r.score <= 1 for r in classify(odd, model, ["doc_id"]).collect())
 
 
-def test_vector_search_equals_brute_force(spark):
+@pytest.mark.parametrize("cell_rows,query_rows", [(20_000, 20_000), (60, 7)])
+def test_vector_search_equals_brute_force(spark, monkeypatch, cell_rows, query_rows):
+    monkeypatch.setattr("nightjar.llm.vector_search.CELL_ROWS", cell_rows)
+    monkeypatch.setattr("nightjar.llm.vector_search.QUERY_ROWS", query_rows)
     rng = np.random.default_rng(3)
     vectors = [rng.normal(0, 0.2, 8).tolist() for _ in range(300)] + [[0.5] * 8] * 150
     rows = [(i, v, "x") for i, v in enumerate(vectors)] + [(900, None, ""), (901, [None] * 8, ""), (902, [float("nan")] * 8, ""), (903, [float("inf")] * 8, "")]
