@@ -43,7 +43,8 @@ def publish_signals(signals: DataFrame, topic: KafkaTopic | FileTopic) -> None:
         (records.write.format("kafka").option("kafka.bootstrap.servers", topic.servers)
          .option("topic", topic.topic).options(**topic.options).save())
     else:
-        records.write.mode("append").json(topic.path)
+        # Envelopes repeat their field names in every record, which compression takes away.
+        records.write.mode("append").option("compression", "gzip").json(topic.path)
 
 
 def _parse(records: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from nightjar.operators import reference_sql
 from nightjar.plans import correlation, pipelines, signals
-from nightjar.sources.schemas import TABLES
+from nightjar.sources.schemas import SIGNAL_ENVELOPE, TABLES
 from nightjar.sources.sinks import write_and_read
 from nightjar.sources.tables import read_table
+from nightjar.streaming import topics
 from oracle import assert_same, duck
 
 SIGNAL_QUERIES = {
@@ -114,3 +115,11 @@ def test_jobs_run_on_a_quiet_input(spark, data_dir, tmp_path):
 def test_rule_ids_stay_text(spark, tmp_path):
     rows = spark.createDataFrame([("001", 1)], "rule_id string, n int")
     assert write_and_read(rows, str(tmp_path / "t"), ["rule_id"]).first().rule_id == "001"
+
+
+def test_file_topic_is_compressed(spark, tmp_path):
+    row = ("PORT_SCAN", "10.0.0.5", None, None, "HIGH", None, None, None, "{}")
+    topic = topics.FileTopic(str(tmp_path / "topic"))
+    topics.publish_signals(spark.createDataFrame([row], SIGNAL_ENVELOPE), topic)
+    assert list((tmp_path / "topic").glob("*.gz")) and not list((tmp_path / "topic").glob("*.json"))
+    assert [tuple(r) for r in topics.read_signals(spark, topic).collect()] == [row]
