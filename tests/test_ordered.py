@@ -6,7 +6,9 @@ from collections import defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from nightjar.operators import correlate as C
 from nightjar.plans import correlation
 
 
@@ -49,3 +51,11 @@ def test_ordered_chains_match_loop(spark, data_dir, folder):
     rows = [tuple(r) for r in got.collect()]
     assert len(rows) == len(set(rows))
     assert set(rows) == brute_force_chains(root)
+
+
+def test_few_signals_are_copied_for_looking_back(spark):
+    # Made up: one signal a minute, and a rule span of ten minutes.
+    minutes = spark.range(1600).selectExpr("id * 60000000L AS _t", "600000000L AS _w_us")
+    copies = C._with_lookback(minutes)
+    assert copies.where(C.HOME).count() == 1600
+    assert copies.where(~F.col(C.HOME)).count() == 100
