@@ -1,6 +1,6 @@
 """What an analyst needs beside a detection: evidence, advice, the machine and who was using it.
 
-Address leases say which user held an address when. They are joined by address (or user) and UTC day,
+Address leases say which user held an address when. They are joined by address and UTC day,
 each lease once for every day that it touches, so no task sorts the whole history of an address."""
 
 from __future__ import annotations
@@ -64,21 +64,30 @@ def analyst_cases(signals: DataFrame, rules: DataFrame, assets: DataFrame, lease
             .join(C.broadcast_if_small(machines, MAX_BROADCAST_ASSETS), "src_ip", "left").select(*CASE_COLUMNS))
 
 
+def hourly_signals(signals: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys`` and hour, the signals of that hour and the next: all that an hour after any login in it can hold."""
+    hours = F.array(F.floor(F.col("at_us") / HOUR_US), F.floor(F.col("at_us") / HOUR_US) - 1)
+    return (signals.withColumn("hour", F.explode(hours)).groupBy(*keys, "hour")
+            .agg(F.collect_list(F.struct("at_us", "signal_type")).alias("signals")))
+
+
 def travel_then_network(travel: DataFrame, leases: DataFrame, signals: DataFrame) -> DataFrame:
     """Signals of a user's addresses within an hour after an impossible-travel login.
 
     The login's own address counts for the whole hour, a leased one while the lease is valid. Each signal
-    counts once for a login and address, however many leases overlap."""
-    logins = travel.select("user_id", "current_time", "current_ip", F.col("severity").alias("login_severity"),
-                           micros("current_time").alias("from_us")).withColumn("to_us", F.col("from_us") + HOUR_US)
-    own = logins.select(*TRAVEL_KEYS, F.col("current_ip").alias("host_ip"), "from_us", "to_us")
-    held = leases_by_day(leases, latest_us(travel, "current_time") + HOUR_US).withColumnRenamed("user_name", "user_id")
-    leased = (logins.withColumn("day", F.explode(numbered(F.col("from_us"), F.col("to_us"), DAY_US))).join(held, ["user_id", "day"])
-              .select(*TRAVEL_KEYS, F.col("ip_address").alias("host_ip"), F.greatest("from_us", "start_us").alias("from_us"),
-                      F.least("to_us", F.col("end_us") - 1).alias("to_us")))
-    spans = own.union(leased).where("from_us <= to_us").distinct().withColumn("hour", F.explode(numbered(F.col("from_us"), F.col("to_us"), HOUR_US)))
-    seen = signals.select(F.col("src_ip").alias("host_ip"), "signal_id", "signal_type", "signal_time", micros("signal_time").alias("at_us"))
-    seen = seen.withColumn("hour", F.floor(F.col("at_us") / HOUR_US))
-    return (spans.join(seen, ["host_ip", "hour"]).where("at_us BETWEEN from_us AND to_us").groupBy(*TRAVEL_KEYS, "host_ip")
-            .agg(F.count_distinct("signal_id").alias("signal_count"), F.array_sort(F.collect_set("signal_type")).alias("signal_types"),
-                 F.min("signal_time").alias("first_signal_time")))
+    counts once for a login and address, however many leases overlap. Signals find their users before they meet
+    the logins, so an account with many logins and many leases multiplies only the rows that are returned."""
+    logins = (travel.select("user_id", "current_time", "current_ip", F.col("severity").alias("login_severity")).distinct()
+              .withColumn("from_us", micros("current_time")).withColumn("hour", F.floor(F.col("from_us") / HOUR_US)))
+    seen = signals.select(F.col("src_ip").alias("host_ip"), "signal_id", "signal_type", micros("signal_time").alias("at_us"))
+    held = leases_by_day(leases.where("user_name IS NOT NULL"), latest_us(signals, "signal_time")).withColumnRenamed("ip_address", "host_ip")
+    leased = (seen.withColumn("day", F.floor(F.col("at_us") / DAY_US)).join(held, ["host_ip", "day"])
+              .where("start_us <= at_us AND at_us < end_us").select(F.col("user_name").alias("user_id"), *seen.columns).distinct())
+    own = logins.withColumn("host_ip", F.col("current_ip")).join(hourly_signals(seen, ["host_ip"]), ["host_ip", "hour"])
+    other = logins.join(hourly_signals(leased, ["user_id", "host_ip"]), ["user_id", "hour"]).where("NOT host_ip <=> current_ip")
+    found = own.unionByName(other).withColumn("signals", F.filter(
+        "signals", lambda s: (s["at_us"] >= F.col("from_us")) & (s["at_us"] <= F.col("from_us") + HOUR_US)))
+    return found.where(F.size("signals") > 0).select(
+        *TRAVEL_KEYS, "host_ip", F.size("signals").cast("long").alias("signal_count"),
+        F.array_sort(F.array_distinct("signals.signal_type")).alias("signal_types"),
+        F.timestamp_micros(F.array_min("signals.at_us")).alias("first_signal_time"))

@@ -171,3 +171,10 @@ def test_uploads_are_scored_by_earlier_days_only(spark):
     assert all((s is None) == (day(t) in (0, 10)) for t, s in first.items())
     changed = score([{**r, "bytes_transferred": 7} if r["event_time"] >= START + dt.timedelta(days=2) else r for r in rows])
     assert {t: s for t, s in changed.items() if day(t) < 2} == {t: s for t, s in first.items() if day(t) < 2}
+
+
+def test_logins_of_a_busy_account_meet_one_row_for_each_address_and_hour(spark):
+    # A made-up account whose address has a signal every minute for two hours.
+    signals = spark.createDataFrame([("u", m * 60_000_000, "A") for m in range(120)], "user_id string, at_us long, signal_type string")
+    got = {r.hour: len(r.signals) for r in K.hourly_signals(signals, ["user_id"]).collect()}
+    assert got == {-1: 60, 0: 120, 1: 60}
