@@ -1,31 +1,21 @@
 """The signal envelope: every signal's rows in one schema, metrics packed as JSON.
 
-One pruned scan of the events feeds all eighteen signals: the columns any signal reads
-are selected once, rows no signal can use are dropped, and that projection is persisted
-so each signal plan reads it instead of the source files.
+Each signal scans the events for itself, with its own columns and filters pushed into the
+Parquet files, so no copy of the events takes memory or disk.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightjar.functions.network import event_time
 from nightjar.operators import signals as S
 
 ENVELOPE_COLUMNS = ["signal_type", "src_ip", "dest_ip", "dest_port", "severity", "window_start", "window_end",
                     "signal_time", "attributes"]
 _FIXED = {"src_ip", "dest_ip", "dest_port", "severity", "window_start", "window_end"}
-# Columns any signal reads.
-SIGNAL_INPUT_COLUMNS = [
-    "event_time", "ts", "log_type", "src_ip", "dest_ip", "dest_port", "protocol", "service", "dest_role", "action",
-    "direction", "is_outbound", "bytes_transferred", "bytes_sent", "bytes_received", "connection_count", "query",
-    "query_type", "host", "server_name", "filename", "mime_type", "reputation", "first_seen_days",
-    "internal_hosts_contacting",
-]
 
 
 def envelope(signal_type: str, rows: DataFrame) -> DataFrame:
@@ -40,15 +30,6 @@ def envelope(signal_type: str, rows: DataFrame) -> DataFrame:
                        F.col("window_end").alias("signal_time"), attrs.alias("attributes"))
 
 
-def signal_inputs(events: DataFrame, persist: bool = True) -> DataFrame:
-    """The pruned projection of the events that the signals read, persisted once."""
-    rows = events.select(*SIGNAL_INPUT_COLUMNS).filter(event_time().isNotNull())
-    return rows.persist(StorageLevel.MEMORY_AND_DISK) if persist else rows
-
-
-def all_signals(events: DataFrame, persist: bool = True) -> DataFrame:
-    """Union of the eighteen signals in the envelope. ``persist`` keeps the pruned input
-    cached for the session; a caller running many small batches passes False."""
-    inputs = signal_inputs(events, persist)
-    parts = [envelope(name, fn(inputs)) for name, fn in S.SIGNALS.items()]
-    return reduce(DataFrame.unionByName, parts)
+def all_signals(events: DataFrame) -> DataFrame:
+    """Union of the eighteen signals in the envelope."""
+    return reduce(DataFrame.unionByName, [envelope(name, fn(events)) for name, fn in S.SIGNALS.items()])

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nightjar.operators.windows import count_rows, roll_up
+from nightjar.operators.windows import busy_rows, count_rows, roll_up
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("t", T.TimestampType()),
                        T.StructField("v", T.IntegerType())])
@@ -71,3 +71,23 @@ def test_hop_with_equal_slide_is_tumbling(spark):
     a = sorted((r.k, r.window_start, r.n) for r in hop.collect())
     b = sorted((r.k, r.window.start, r["count"]) for r in tumble.collect())
     assert a == b
+
+
+def test_hopping_windows_take_one_shuffle(spark, capsys):
+    df = spark.createDataFrame(_rows(6), SCHEMA)
+    roll_up(df, ["k"], "t", 60, 10, partials=[count_rows()], merges=[F.sum("_n").alias("_n")], dim="v",
+            finals=[F.sum("_n").alias("n")]).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+
+@pytest.mark.parametrize("at_least,within_s", [(2, 1), (3, 20), (5, 60)])
+def test_busy_rows_are_those_with_enough_others_nearby(spark, at_least, within_s):
+    rows = _rows(7, 150)
+    got = busy_rows(spark.createDataFrame(rows, SCHEMA), ["k"], "t", at_least, within_s).collect()
+    span = dt.timedelta(seconds=within_s)
+
+    def busy(k, t) -> bool:
+        near = [u for j, u, _ in rows if j == k and abs(u - t) <= span]
+        return any(sum(a <= u <= a + span for u in near) >= at_least for a in near if a <= t)
+
+    assert sorted(map(repr, map(tuple, got))) == sorted(repr(r) for r in rows if busy(r[0], r[1]))
