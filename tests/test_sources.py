@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 
+from nightjar.sources.ingest import one_delivery
 from nightjar.sources.schemas import TABLES
 from nightjar.sources.sinks import write_json
 from nightjar.sources.tables import read_events_json, read_table, read_table_json
@@ -63,3 +64,10 @@ def test_event_arrays_objects_and_bad_lines(spark, scratch):
     assert [r._bad for r in kept if r._bad is not None] == ["{not json"]
     assert len(kept) == 4
     assert set(TABLES["net_events"].fieldNames()) <= set(lines.columns)
+
+
+def test_one_row_for_each_event(spark):
+    # Made-up events: delivered once, twice, and without an id.
+    rows = [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (None, "d"), (None, "d")]
+    got = one_delivery(spark.createDataFrame(rows, "event_id long, comment string")).collect()
+    assert Counter(map(tuple, got)) == Counter(set(rows))
