@@ -6,7 +6,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from nightjar.operators import signals as S
 from nightjar.operators.sequence import attach_previous
+from nightjar.sources.schemas import NET_EVENTS
 
 
 def test_previous_row_across_buckets(spark, capsys):
@@ -18,3 +20,8 @@ def test_previous_row_across_buckets(spark, capsys):
     assert {(r.k, r.t): r.prev and r.prev.t for r in df.collect()} == want
     df.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_beacon_timing_inside_windows_needs_no_join(spark, capsys):
+    S.periodic_beacon(spark.createDataFrame([], NET_EVENTS), "window").explain()
+    assert "Join" not in capsys.readouterr().out
