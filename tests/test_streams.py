@@ -231,3 +231,15 @@ def test_signals_stream_job_equals_batch_on_odd_tables(spark, data_dir):
     root = str(data_dir / "odd")
     expected = envelope.all_signals(read_table(spark, root, "net_events"))
     same_rows(streams.signals_stream_run(spark, root), expected)
+
+
+def test_signals_stream_keeps_few_state_stores(spark, data_dir, scratch):
+    # Every store takes disk even when empty, so neither signals nor shuffle partitions may multiply them.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        signals_stream.run_signals_stream(spark, str(data_dir / "sf0.001"), str(scratch), pattern="net_events.parquet", close=False)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stores = [p for p in scratch.glob("checkpoint/*/state/*/*") if p.name.isdigit()]
+    assert 0 < len(stores) <= 5 * 2 * spark.sparkContext.defaultParallelism
