@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import zlib
 
 import numpy as np
@@ -14,6 +15,8 @@ from nightjar.operators.signals import timed, upload_windows
 
 WINDOWS_AN_HOUR = 60
 DAYS_BACK = 7
+# Days of one host that are scored together; those before them are copied there.
+BLOCK_DAYS = 28
 FEATURES = ["bytes_uploaded", "upload_ratio", "unique_destinations", "hour_of_day"]
 SCORED = "src_ip string, window_start timestamp, window_end timestamp, bytes_uploaded long, upload_ratio double, unique_destinations long, hour_of_day int"
 
@@ -57,49 +60,57 @@ def isolation_scores(learned: np.ndarray, rows: np.ndarray, seed: int, trees: in
     All trees grow together, one level at a time. A cut takes a random feature that still varies in its node,
     at a random place between the node's extremes. Rows outside these count with the nearer side."""
     draw, size = np.random.default_rng(seed), min(sample, len(learned))
-    picked = learned[draw.random((trees, len(learned))).argpartition(size - 1, 1)[:, :size]]
-    tree = np.arange(trees)[:, None]
-    levels = int(np.ceil(np.log2(max(size, 2)))) + 1
-    at, to = np.zeros((trees, size), np.int64), np.zeros((trees, len(rows)), np.int64)
-    depth, open_rows = np.zeros(to.shape), np.ones(to.shape, bool)
+    picked = learned[draw.random((trees, len(learned))).argpartition(size - 1, 1)[:, :size]].reshape(trees * size, -1)
+    levels, features = int(np.ceil(np.log2(max(size, 2)))) + 1, rows.shape[1]
+    values, points = rows.ravel(), np.arange(len(picked)) * features
+    # Nodes of a level are numbered through all trees. Only rows that have not reached a leaf go on.
+    at, to = np.repeat(np.arange(trees), size), np.repeat(np.arange(trees), len(rows))
+    row, open_rows = np.tile(np.arange(len(rows)) * features, trees), np.arange(len(to))
+    depth, depths = np.zeros(len(to)), expected_depth(np.arange(size + 1))
     for level in range(levels + 1):
-        nodes = 2**level
-        count = np.zeros((trees, nodes), np.int64)
-        np.add.at(count, (tree, at), 1)
-        low, high = np.full((trees, nodes, rows.shape[1]), np.inf), np.full((trees, nodes, rows.shape[1]), -np.inf)
-        np.minimum.at(low, (tree, at), picked)
-        np.maximum.at(high, (tree, at), picked)
-        varies = high > low
-        feature = (draw.random(varies.shape) * varies).argmax(2)
-        chosen = np.take_along_axis(low, feature[..., None], 2)[..., 0], np.take_along_axis(high, feature[..., None], 2)[..., 0]
-        leaf = ~varies.any(2) | (level == levels)
-        with np.errstate(invalid="ignore"):
-            cut = np.where(leaf, np.inf, chosen[0] + draw.random(count.shape) * (chosen[1] - chosen[0]))
-        ends = open_rows & leaf[tree, to]
-        depth[ends] = level + expected_depth(count[tree, to][ends])
-        open_rows &= ~ends
-        at = 2 * at + (np.take_along_axis(picked, feature[tree, at][..., None], 2)[..., 0] > cut[tree, at])
-        to = 2 * to + (rows[np.arange(len(rows)), feature[tree, to]] > cut[tree, to])
-    return 2.0 ** -(depth.mean(0) / max(float(expected_depth(np.array(size))), 1.0))
+        nodes = trees * 2**level
+        count, order = np.bincount(at, minlength=nodes), at.astype(np.min_scalar_type(nodes)).argsort(kind="stable")
+        held = np.flatnonzero(count)
+        first = np.concatenate([[0], np.cumsum(count[held])[:-1]])
+        low, high = (f.reduceat(picked[order], first) for f in (np.minimum, np.maximum))
+        varies, nth = high > low, np.arange(len(held))
+        feature, leaf, cut = np.zeros(nodes, np.int64), np.ones(nodes, bool), np.full(nodes, np.inf)
+        feature[held] = chosen = (draw.random((nodes, features))[held] * varies).argmax(1)
+        leaf[held] = closed = ~varies.any(1) | (level == levels)
+        lowest = low[nth, chosen]
+        cut[held] = np.where(closed, np.inf, lowest + draw.random(nodes)[held] * (high[nth, chosen] - lowest))
+        ends = leaf[to]
+        depth[open_rows[ends]] = level + depths[count[to[ends]]]
+        to, row, open_rows = to[~ends], row[~ends], open_rows[~ends]
+        at = 2 * at + (picked.ravel()[points + feature[at]] > cut[at])
+        to = 2 * to + (values[row + feature[to]] > cut[to])
+    return 2.0 ** -(depth.reshape(trees, -1).mean(0) / max(float(depths[size]), 1.0))
+
+
+def by_blocks(windows: DataFrame) -> DataFrame:
+    """``windows`` with the number of their ``day``, in the ``block`` of days that holds it, and copied to the next one
+    if a day there looks back on them."""
+    day = F.unix_date("date")
+    blocks = F.sequence(F.floor(day / BLOCK_DAYS), F.floor((day + DAYS_BACK) / BLOCK_DAYS))
+    return windows.withColumn("day", day).withColumn("block", F.explode(blocks)).drop("date")
 
 
 def upload_anomaly_score(events: DataFrame) -> DataFrame:
     """Every upload window with a score from the host's own windows of the seven dates before; null without any.
 
-    A group holds eight days of one host at most, however long the table is."""
+    A group holds some weeks of one host and the seven days before them, however long the table is."""
     windows = _windows(events).select("src_ip", "window_start", "window_end", *FEATURES, "date")
-    copies = F.explode(F.sequence(F.lit(0), F.lit(DAYS_BACK)))
-    dated = windows.withColumn("later", copies).withColumn("model_date", F.date_add("date", F.col("later")))
-    scored_dates = windows.select("src_ip", F.col("date").alias("model_date")).distinct()
 
     def score(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        own, before = rows[rows["later"] == 0].sort_values("window_start"), rows[rows["later"] > 0].sort_values("window_start")
-        own = own.assign(anomaly_score=None)
-        if len(before) and len(own):
-            learned, asked = (r[FEATURES].to_numpy(float) for r in (before, own))
-            own["anomaly_score"] = isolation_scores(learned, asked, zlib.crc32(f"{key[0]} {key[1]}".encode()))
-        return own[["src_ip", "window_start", "window_end", *FEATURES, "anomaly_score"]].astype({"anomaly_score": float})
-
-    return (dated.join(scored_dates, ["src_ip", "model_date"], "left_semi").groupBy("src_ip", "model_date")
-            .applyInPandas(score, f"{SCORED}, anomaly_score double")
+        rows = rows.sort_values("window_start")
+        days, values, scores = rows["day"].to_numpy(), rows[FEATURES].to_numpy(float), np.full(len(rows), np.nan)
+        own = days // BLOCK_DAYS == key[1]
+        for day in np.unique(days[own]):
+            before, first, last = np.searchsorted(days, [day - DAYS_BACK, day, day + 1])
+            if before < first:
+                date = dt.date(1970, 1, 1) + dt.timedelta(days=int(day))
+                scores[first:last] = isolation_scores(values[before:first], values[first:last], zlib.crc32(f"{key[0]} {date}".encode()))
+        return rows.assign(anomaly_score=scores).loc[own, ["src_ip", "window_start", "window_end", *FEATURES, "anomaly_score"]]
+
+    return (by_blocks(windows).groupBy("src_ip", "block").applyInPandas(score, f"{SCORED}, anomaly_score double")
             .withColumn("anomaly_score", F.when(~F.isnan("anomaly_score"), F.col("anomaly_score"))))

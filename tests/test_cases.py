@@ -178,3 +178,12 @@ def test_logins_of_a_busy_account_meet_one_row_for_each_address_and_hour(spark):
     signals = spark.createDataFrame([("u", m * 60_000_000, "A") for m in range(120)], "user_id string, at_us long, signal_type string")
     got = {r.hour: len(r.signals) for r in K.hourly_signals(signals, ["user_id"]).collect()}
     assert got == {-1: 60, 0: 120, 1: 60}
+
+
+def test_few_upload_windows_are_copied_for_the_days_after(spark):
+    from nightjar.operators import uploads
+
+    days = spark.range(56).select(F.date_add(F.lit("2026-01-01"), F.col("id").cast("int")).alias("date"))
+    copied = uploads.by_blocks(days)
+    assert copied.select("day").distinct().count() == 56
+    assert copied.count() <= 56 + 3 * uploads.DAYS_BACK
