@@ -19,12 +19,6 @@ from nightjar.sources.sinks import write_and_read, write_table
 from nightjar.sources.tables import read_table
 
 
-def _numbered_signals(events: DataFrame, out: str) -> DataFrame:
-    """All signals of ``events``, written with their ids so that every later step sees the same ones."""
-    signals = write_signals(events, f"{out}/signals")
-    return write_and_read(signals.withColumn("signal_id", F.monotonically_increasing_id()), f"{out}/numbered")
-
-
 def analyst_case_run(spark: SparkSession, root: str) -> DataFrame:
     """From raw events to analyst cases: clean events, signals without allow-listed hosts, detections, context.
     Writes the quarantine, clean events, signals and cases; returns the cases."""
@@ -32,9 +26,9 @@ def analyst_case_run(spark: SparkSession, root: str) -> DataFrame:
     events = read_table(spark, root, "net_events")
     write_table(ingest.quarantined_events(events), f"{out}/quarantine")
     clean = write_and_read(ingest.clean_events(events), f"{out}/events", ["event_date"])
-    signals = _numbered_signals(clean.withColumn("ts", F.lit(None).cast("timestamp")), out)
-    allowed = suppression.allowlist_suppression(signals, read_table(spark, root, "allow_list")).select("signal_id")
-    found = cases.analyst_cases(signals.join(allowed, "signal_id", "left_semi").where("src_ip IS NOT NULL"),
+    signals = write_signals(clean.withColumn("ts", F.lit(None).cast("timestamp")), f"{out}/signals", numbered=True)
+    signals = suppression.without_allowed(signals, read_table(spark, root, "allow_list"))
+    found = cases.analyst_cases(signals.where("src_ip IS NOT NULL"),
                                 *[read_table(spark, root, t) for t in ("detection_rules", "asset_inventory", "address_leases")])
     return write_and_read(found, f"{out}/cases")
 
@@ -65,7 +59,7 @@ def intrusion_spread(spark: SparkSession, root: str) -> DataFrame:
 def indicator_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Hosts that contacted the same address or tunnel domain, or downloaded the same file, as a detected host."""
     out, events = run_dir(spark, "indicator_sweep"), read_table(spark, root, "net_events")
-    signals = _numbered_signals(events, out).where("src_ip IS NOT NULL")
+    signals = write_signals(events, f"{out}/signals", numbered=True).where("src_ip IS NOT NULL")
     rules = catalogue.valid_rules(read_table(spark, root, "detection_rules"))
     return spread.indicator_sweep(write_and_read(spread.detection_indicators(signals, rules, events), f"{out}/indicators"), events)
 

@@ -30,10 +30,13 @@ def network_event_ingest(spark: SparkSession, root: str) -> DataFrame:
     return write_and_read(ingest.clean_events(events), f"{out}/events", ["event_date"]).select(*ingest.CLEAN_COLUMNS)
 
 
-def write_signals(events: DataFrame, path: str) -> DataFrame:
-    """All eighteen signals in the envelope, written partitioned by type and UTC date."""
+def write_signals(events: DataFrame, path: str, numbered: bool = False) -> DataFrame:
+    """All eighteen signals in the envelope, written partitioned by type and UTC date. ``numbered`` writes a
+    ``signal_id`` with each, so that every later step sees the same one."""
     rows = envelope.all_signals(events).withColumn("signal_date", utc_date("signal_time"))
-    return write_and_read(rows, path, ["signal_type", "signal_date"]).select(*envelope.ENVELOPE_COLUMNS)
+    if numbered:
+        rows = rows.withColumn("signal_id", F.monotonically_increasing_id())
+    return write_and_read(rows, path, ["signal_type", "signal_date"]).select(*envelope.ENVELOPE_COLUMNS, *["signal_id"] * numbered)
 
 
 def signals_batch_run(spark: SparkSession, root: str) -> DataFrame:
