@@ -7,8 +7,9 @@ some parts must agree, and the subsets of parts that may agree are the signature
 Sets that share a signature are compared with one pivot each, not with one another: the
 member that shares most signatures with others. Two sets that are similar to their pivot are
 connected through it. Any other similar pair must share most of its differences from the
-pivot, which a second join on those few elements finds. So no link is lost, and a group of
-copies never turns into all its pairs."""
+pivot, which a second join on those few elements finds. That join only pairs sets which the
+links to pivots leave in different groups. So no two groups that a link connects stay apart, and
+a group of copies never turns into all its pairs."""
 
 from __future__ import annotations
 
@@ -172,11 +173,11 @@ def pivot_pairs(rows: DataFrame) -> DataFrame:
     group = Window.partitionBy("signature")
     members = saved(rows.withColumns({"low": F.min("same").over(group), "high": F.max("same").over(group), "n": F.count("*").over(group)})
                     .where("low <> high").select("signature", "same", "room", "n").distinct(), "jaccard-join")
-    commonest = Window.partitionBy("same", F.col("signature").bitwiseAND(F.lit(63))).orderBy(F.desc("n"))
+    band = Window.partitionBy("same", F.col("signature").bitwiseAND(F.lit(63)))
     # Counts equally common ones together, so that equal signatures are treated alike.
-    members = saved(members.withColumn("place", F.count("*").over(commonest)).where("place > room").select("signature", "same", "n"), "jaccard-join")
-    weight = members.groupBy("same").agg(F.sum("n").alias("weight"))
-    pivots = (members.join(weight, "same").groupBy("signature").agg(F.max(F.struct("weight", "same")).alias("top"))
+    members = saved(members.withColumns({"place": F.count("*").over(band.orderBy(F.desc("n"))), "weight": F.sum("n").over(band)})
+                    .where("place > room").select("signature", "same", "weight"), "jaccard-join")
+    pivots = (members.groupBy("signature").agg(F.max(F.struct("weight", "same")).alias("top"))
               .select("signature", F.col("top.same").alias("pivot")))
     return members.join(pivots, "signature").where("same <> pivot").select("same", "pivot").distinct()
 
@@ -205,19 +206,24 @@ def differences(docs: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int
                     few_apart(F.size("apart"), F.col("size") + F.col("pivot_size"), similar).alias("similar")))
 
 
-def likely_pairs(compared: DataFrame, similar: int) -> DataFrame:
-    """(pivot, a, b): sets of one pivot that may be similar although b is not similar to the pivot.
+def likely_pairs(compared: DataFrame, labels: DataFrame, similar: int) -> DataFrame:
+    """(pivot, a, b, a_label, b_label): sets of one pivot that may be similar although no links to pivots connect them.
+    ``labels`` has the group (same, label) that these links put each set in.
 
+    Sets of one group need no further link, so neither groups that are alone with a pivot nor elements that only one
+    group differs in matter. Of two sets of different groups at least one, b, is not similar to the pivot.
     If u is not similar to the pivot, a similar v shares more than half of its own differences
     (corrected for size) with u, and either shares all of its own but as many as similar sets of its size can differ in.
-    Elements that only one set of a pivot differs in cannot be shared, which leaves few sets.
-    These look for partners by their rarest shared elements: as many as must contain a
+    Sets look for partners by their rarest shared elements: as many as must contain a
     common one, given how many they have to share. From their first common element on, both must
     have enough elements left for that number."""
-    open_pivots = compared.where("NOT similar AND apart IS NOT NULL").select("pivot").distinct()
-    members = compared.join(open_pivots, "pivot", "left_semi").withColumn("n_apart", F.size("apart"))
-    spread = members.select("pivot", "same", "size", "pivot_size", "n_apart", "similar", F.explode("apart").alias("x"))
-    common = spread.groupBy("pivot", "x").agg(F.count("*").alias("n")).where("n > 1")
+    several = F.min("label") < F.max("label")
+    named = compared.where("apart IS NOT NULL").select("pivot", "same").join(labels, "same")
+    open_pivots = named.groupBy("pivot").agg(several.alias("several")).where("several").select("pivot")
+    named = saved(named.join(open_pivots, "pivot", "left_semi"), "jaccard-join")
+    members = compared.join(broadcast_if_small(named, SHARED_IDS), ["pivot", "same"]).withColumn("n_apart", F.size("apart"))
+    spread = members.select("pivot", "same", "label", "size", "pivot_size", "n_apart", "similar", F.explode("apart").alias("x"))
+    common = spread.groupBy("pivot", "x").agg(F.count("*").alias("n"), several.alias("several")).where("several").drop("several")
     own = Window.partitionBy("pivot", "same")
     least = F.greatest(F.col("n_apart") - F.floor(F.col("size") * (100 - similar) / similar + 1e-9), F.lit(1))
     half = F.floor((F.col("n_apart") + (F.col("pivot_size") - F.col("size")) * (100 - similar) / (100 + similar)) / 2 + 1e-9)
@@ -225,22 +231,31 @@ def likely_pairs(compared: DataFrame, similar: int) -> DataFrame:
                    .withColumn("place", F.row_number().over(own.orderBy("n", "x")))
                    .withColumn("spare", F.count("*").over(own) + 1 - F.col("place"))
                    .where(F.col("spare") >= least)
-                   .select("pivot", "x", "same", "size", "n_apart", "similar", "spare", (F.col("spare") > half).alias("probe")), "jaccard-join")
-    side = lambda rows, n: rows.select("pivot", "x", F.col("same").alias(n), *[F.col(c).alias(f"{n}_{c}") for c in ("size", "n_apart", "spare")])
+                   .select("pivot", "x", "same", "label", "size", "n_apart", "similar", "spare", (F.col("spare") > half).alias("probe")), "jaccard-join")
+    side = lambda rows, n: rows.select("pivot", "x", F.col("same").alias(n), *[F.col(c).alias(f"{n}_{c}") for c in ("label", "size", "n_apart", "spare")])
     sizes = F.col("a_size") + F.col("b_size")
     near = few_apart(F.abs(F.col("a_n_apart") - F.col("b_n_apart")), sizes, similar)
     enough = few_apart(F.col("a_n_apart") + F.col("b_n_apart") - 2 * F.least("a_spare", "b_spare"), sizes, similar)
     return (side(shared.where("probe"), "a").join(side(shared.where("NOT similar"), "b"), ["pivot", "x"])
-            .where((F.col("a") != F.col("b")) & near & enough).select("pivot", "a", "b").distinct())
+            .where((F.col("a_label") != F.col("b_label")) & near & enough).select("pivot", "a", "b", "a_label", "b_label").distinct())
 
 
-def links_beside_pivot(compared: DataFrame, similar: int) -> DataFrame:
-    """(a, b): similar sets of one pivot of which at least one is not similar to the pivot."""
-    maybe = likely_pairs(compared, similar)
+def links_beside_pivot(compared: DataFrame, labels: DataFrame, similar: int) -> DataFrame:
+    """(a, b): different groups of ``labels`` that hold similar sets of one pivot."""
+    maybe = likely_pairs(compared, labels, similar)
     sides = [compared.select("pivot", F.col("same").alias(n), F.col("size").alias(f"{n}_size"), F.col("apart").alias(f"{n}_apart")) for n in "ab"]
     gap = F.size("a_apart") + F.size("b_apart") - 2 * F.size(F.array_intersect("a_apart", "b_apart"))
     return (maybe.join(sides[0], ["pivot", "a"]).join(sides[1], ["pivot", "b"])
-            .where(few_apart(gap, F.col("a_size") + F.col("b_size"), similar)).select("a", "b").distinct())
+            .where(few_apart(gap, F.col("a_size") + F.col("b_size"), similar))
+            .select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).distinct())
+
+
+def relabelled(labels: DataFrame, node: str, links: DataFrame) -> DataFrame:
+    """``labels`` (same, label) with the smallest label that ``links`` between values of the column ``node`` lead to."""
+    linked = links.select("a").union(links.select("b")).distinct().withColumnsRenamed({"a": node})
+    joined = components(labels.join(linked, node, "left_semi").select(F.col(node).alias("node"), "label").distinct(), links)
+    return (labels.join(joined.select(F.col("node").alias(node), F.col("label").alias("least")), node, "left")
+            .select("same", F.coalesce("least", "label").alias("label")))
 
 
 def similar_groups(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR) -> DataFrame:
@@ -251,14 +266,11 @@ def similar_groups(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMIL
     sets = saved(described(docs, shingle), "jaccard-join")
     pairs = saved(pivot_pairs(signature_rows(docs, shingle, similar)), "jaccard-join")
     compared = saved(differences(docs, sets, pairs, shingle, similar), "jaccard-join")
-    links = compared.where("similar").select(F.col("same").alias("a"), F.col("pivot").alias("b")).union(links_beside_pivot(compared, similar))
-    links = saved(links, "jaccard-join")
-    linked = links.select("a").union(links.select("b")).distinct().withColumnsRenamed({"a": "same"})
-    first = sets.where("same IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("first_id"))
-    joined = components(first.join(linked, "same").select(F.col("same").alias("node"), F.col("first_id").alias("label")), links)
-    groups = first.join(joined.withColumnsRenamed({"node": "same"}), "same", "left").select("same", F.coalesce("label", "first_id").alias("group"))
+    first = sets.where("same IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("label"))
+    labels = saved(relabelled(first, "same", compared.where("similar").select(F.col("same").alias("a"), F.col("pivot").alias("b"))), "jaccard-join")
+    groups = relabelled(labels, "label", saved(links_beside_pivot(compared, labels, similar), "jaccard-join"))
     return (sets.select("doc_id", "n_shingles", "same").join(groups, "same", "left")
-            .select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id")))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import drop_near_copies
-from nightjar.llm.jaccard_join import one_of_each_group, shingle_sets, signatures, similar_groups
+from nightjar.llm.jaccard_join import likely_pairs, one_of_each_group, shingle_sets, signatures, similar_groups
 from nightjar.llm.line_dedup import without_repeated_lines
 
 
@@ -81,6 +81,16 @@ def test_similar_sets_share_a_signature(shingle, similar):
             assert len(set(x) & set(y)) > max(0, min(rooms[np.isin(x, y)].max(), others[np.isin(y, x)].max()))
 
 
+def test_only_sets_of_different_groups_are_compared(spark):
+    # Made-up sets 1 to 21 that differ from their pivot 0 in the same ten elements; links to other pivots connect all but the last.
+    compared = spark.createDataFrame([(i, 0, 20, 20, list(range(10)), False) for i in range(1, 22)],
+                                     "same long, pivot long, size int, pivot_size int, apart array<long>, similar boolean")
+    labels = spark.createDataFrame([(i, 21 if i == 21 else 1) for i in range(22)], "same long, label long")
+    found = {(r.a, r.b) for r in likely_pairs(compared, labels, 80).collect()}
+    assert found == {(i, 21) for i in range(1, 21)} | {(21, i) for i in range(1, 21)}
+    assert likely_pairs(compared.where("same < 21"), labels, 80).count() == 0
+
+
 def test_pipeline_drops_copies_with_a_few_edits(spark):
     base = [f"w{i}" for i in range(104)]
     third = [*base[:30], "third", *base[31:70], "third", *base[71:]]
