@@ -25,3 +25,10 @@ def test_previous_row_across_buckets(spark, capsys):
 def test_beacon_timing_inside_windows_needs_no_join(spark, capsys):
     S.periodic_beacon(spark.createDataFrame([], NET_EVENTS), "window").explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_beacon_timing_inside_windows_orders_repeated_contacts_only(spark, capsys):
+    S.periodic_beacon(spark.createDataFrame([], NET_EVENTS), "window").explain()
+    plan = capsys.readouterr().out
+    # Steps further down the plan run first.
+    assert plan.rindex("_run_us") > plan.rindex("lag(")
