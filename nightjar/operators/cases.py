@@ -56,7 +56,8 @@ def analyst_cases(signals: DataFrame, rules: DataFrame, assets: DataFrame, lease
     the machine behind the address and its user at that time."""
     evidence = F.array_sort(F.collect_list(F.struct("signal_time", "signal_type", F.col("attributes").alias("severity"))))
     # Of a signal's attributes the evidence shows the severity only.
-    found = C.correlate_rolling(signals.withColumn("attributes", F.col("severity")), rules, extracts=[evidence.alias("evidence")])
+    signals = C.signals_of_complete_hosts(signals, rules).withColumn("attributes", F.col("severity"))
+    found = C.correlate_rolling(signals, rules, extracts=[evidence.alias("evidence")])
     advice = rules.select("rule_id", F.col("mitre_attack.tactic").alias("attack_tactic"), F.array_sort(attack_techniques()).alias("attack_techniques"),
                           "recommended_actions", "false_positive_considerations")
     machines = assets.select(F.col("asset_ip").alias("src_ip"), "hostname", "role", "criticality", "owner_team")

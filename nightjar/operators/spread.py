@@ -47,12 +47,19 @@ def indicator(kind: str, value: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
 
 
+def naming_signals(signals: DataFrame) -> DataFrame:
+    """Signals that name an address or a tunnel domain or count downloaded files, without their other attributes."""
+    return (signals.select("signal_id", "signal_type", "src_ip", "dest_ip", "window_start", F.get_json_object("attributes", "$.tunnel_domain").alias("tunnel_domain"))
+            .where("dest_ip IS NOT NULL OR tunnel_domain IS NOT NULL OR signal_type = 'EXECUTABLE_FILE_DOWNLOAD'"))
+
+
 def detection_indicators(signals: DataFrame, rules: DataFrame, events: DataFrame) -> DataFrame:
     """Distinct (kind, value, src_ip): addresses, tunnel domains and downloaded files in the evidence of each host's detections."""
+    signals = C.signals_of_complete_hosts(signals, rules)
     found = C.correlate_rolling(signals, rules, extracts=[F.collect_set("signal_id").alias("evidence_ids")])
-    evidence = signals.join(found.select(F.explode("evidence_ids").alias("signal_id")).distinct(), "signal_id", "left_semi")
+    evidence = naming_signals(signals).join(found.select(F.explode("evidence_ids").alias("signal_id")).distinct(), "signal_id", "left_semi")
     named = evidence.select("src_ip", F.explode(F.array(
-        indicator("address", F.col("dest_ip")), indicator("domain", F.get_json_object("attributes", "$.tunnel_domain")))).alias("i")).select("i.*", "src_ip")
+        indicator("address", F.col("dest_ip")), indicator("domain", F.col("tunnel_domain")))).alias("i")).select("i.*", "src_ip")
     at = micros("t")
     files = downloads(events).select("src_ip", "filename", F.timestamp_micros(at - F.pmod(at, F.lit(DOWNLOAD_WINDOW_US))).alias("window_start"))
     files = files.join(evidence.where("signal_type = 'EXECUTABLE_FILE_DOWNLOAD'").select("src_ip", "window_start"), ["src_ip", "window_start"], "left_semi")

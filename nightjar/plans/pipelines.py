@@ -71,7 +71,7 @@ def events_to_detections(spark: SparkSession, root: str) -> DataFrame:
     signals = signals.filter(F.col("src_ip").isNotNull() & F.col("signal_time").isNotNull()) \
         .withColumn("signal_id", F.monotonically_increasing_id())
     rules = catalogue.valid_rules(read_table(spark, root, "detection_rules"))
-    det = C.correlate_rolling(signals, rules)
+    det = C.correlate_rolling(C.signals_of_complete_hosts(signals, rules), rules)
     return write_and_read(det, f"{out}/detections", ["rule_id"]).select(
         "rule_id", "src_ip", "detected_at", "first_signal_time", "signal_count", "detection_type", "severity",
         "confidence")

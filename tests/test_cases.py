@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightjar.operators import cases as K
+from nightjar.operators import correlate as C
 from nightjar.operators import reference_sql, spread, triage, uploads
 from nightjar.plans import cases
 from nightjar.sources.schemas import ADDRESS_LEASES, ASSET_INVENTORY, DETECTION_RULES, NET_EVENTS
@@ -142,6 +143,26 @@ def test_sweep_finds_other_hosts_by_address_domain_and_file(spark):
                      ("domain", "evil.example", "10.0.0.2", 1, at(900), at(900), False), ("file", "a.exe", "10.0.0.3", 1, at(1), at(1), True)}
 
 
+def test_only_signals_of_hosts_with_all_types_of_a_rule_are_correlated(spark):
+    rng = random.Random(8)
+    # Made-up hosts: all send the common type, a few send the rare ones too.
+    lists = {"R1": ["COMMON", "RARE"], "R2": ["RARE", "ODD", "ODD"], "R3": ["COMMON", "NEVER"]}
+    rules = frame(spark, DETECTION_RULES, [{"rule_id": k, "required_signals": v, "time_window_minutes": 30} for k, v in lists.items()])
+    types = {h: ["COMMON"] + ["RARE"] * (h % 5 == 0) + ["ODD"] * (h % 3 == 0) for h in range(40)}
+    rows = [(f"10.0.0.{h}", None, rng.choice(types[h]), START + dt.timedelta(minutes=rng.randint(0, 400)), "{}") for h in types for _ in range(30)]
+    signals = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "signal_id long, src_ip string, dest_ip string, signal_type string, signal_time timestamp, attributes string")
+    seen = defaultdict(set)
+    for src, _, kind, *_ in rows:
+        seen[src].add(kind)
+    kept = C.signals_of_complete_hosts(signals, rules)
+    assert kept.columns == signals.columns
+    assert {r.signal_id for r in kept.collect()} == {
+        i for i, (src, _, kind, *_) in enumerate(rows) if any(kind in v and set(v) <= seen[src] for v in lists.values())}
+    assert 0 < kept.count() < len(rows) / 3
+    found = lambda s: sorted(map(str, C.correlate_rolling(s, rules, extracts=[F.array_sort(F.collect_set("signal_id")).alias("ids")]).collect()))
+    assert found(kept) == found(signals) != []
+
+
 def test_every_indicator_of_a_detection_is_seen_at_its_own_host(spark, data_dir):
     found = cases.indicator_sweep(spark, str(data_dir / "sf0.01"))
     assert found.columns == ["kind", "value", "src_ip", "event_count", "first_seen", "last_seen", "detected"]
